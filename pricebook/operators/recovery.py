@@ -274,7 +274,8 @@ def splice_recovered(price_responses: DataFrame) -> DataFrame:
     fails = failure_records(price_responses, "prices")
     recovered = recovered_rows(price_responses, fails)
 
-    g = grouped.join(located, ["run_id", *ANCHOR_POS], "left")
+    loc = located.select(*[F.col(c).alias(f"_l_{c}") for c in ["run_id", *ANCHOR_POS]], "status")
+    g = grouped.join(loc, _eq_null_safe(grouped, ["run_id", *ANCHOR_POS], "_l_"), "left")
     status = F.when(F.col("anchor_seq").isNull(), "none").otherwise(F.col("status"))
     g = g.select("run_id", "seq", "group_no", *ANCHOR_POS, status.alias("anchor_status"))
     rec = recovered.join(g, ["run_id", "seq"])
