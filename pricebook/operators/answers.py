@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.jsontext import is_answer
+from pricebook.session import new_run_dir
 
 LATEST_ORDER = ("fetched_at", "response_id")
 
@@ -45,6 +46,18 @@ def latest_per_key(
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*")
 
 
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the session's shared folder and read it back.
+
+    Used where one parsed table feeds many branches of a job: the branches read
+    the written table instead of parsing answer bodies again, and the lineage is
+    cut there, so a lost executor costs a re-read, not a re-parse.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def once_per_response(df: DataFrame) -> DataFrame:
     """Drop copies of rows that landed twice (whole-row equality)."""
     return df.distinct()

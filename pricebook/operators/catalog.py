@@ -81,8 +81,8 @@ def combos_from_answers(answers: DataFrame, keep: list[str] | None = None) -> Da
         *keep,
         F.col("drug_id").alias("concept_id"),
         "drug_name",
-        F.explode("rows").alias("_r"),
-    )
+        F.explode_outer("rows").alias("_r"),
+    ).where(F.col("_r").isNotNull())
     return rows.select(
         *keep,
         "concept_id",

@@ -302,8 +302,19 @@ def price_outcome() -> Column:
 
 
 def explode_rows(df: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per element of ``rows``, with ``keep`` columns in front."""
-    return df.select(*keep, F.explode("rows").alias("_r")).select(*keep, "_r.*")
+    """One row per element of ``rows``, with ``keep`` columns in front.
+
+    ``explode_outer`` plus a null filter on its output, rather than ``explode``:
+    for an inner explode the optimizer infers a ``size(rows) > 0`` filter and
+    pushes it (with the whole JSON parse behind ``rows``) below the projection,
+    so every body would be parsed twice. A filter on the generator's output
+    cannot be pushed below it.
+    """
+    return (
+        df.select(*keep, F.explode_outer("rows").alias("_r"))
+        .where(F.col("_r").isNotNull())
+        .select(*keep, "_r.*")
+    )
 
 
 # ---------------------------------------------------------------------------- adj

@@ -13,12 +13,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebook.operators.answers import is_exception, latest_per_key
+from pricebook.operators.answers import latest_per_key, with_answer_flag
 from pricebook.operators.flatten import adj_attempts, explode_rows, price_attempts
 from pricebook.operators.ordering import SEQ_BUCKET, broadcast_if_small, number_rows, seq_bucket
 from pricebook.schemas import PHASE_KEYS, PRICE_COLUMNS
 
 ANCHOR_POS = ["anchor_seq", "anchor_result_pos", "anchor_offer_pos"]
+
+
+def parsed_prices(attempts: DataFrame) -> DataFrame:
+    """Price attempts parsed once (``price_attempts``); parsed input passes through.
+
+    Every operator below accepts either landed price attempts or their parsed
+    form, so a job can parse once, checkpoint the compact parsed table (no
+    bodies) and derive all its steps from it.
+    """
+    return attempts if "rows" in attempts.columns else price_attempts(attempts)
+
+
+def _answer_flagged(attempts: DataFrame) -> DataFrame:
+    return attempts if "is_answer" in attempts.columns else with_answer_flag(attempts)
 MATCH_COLUMNS = ["drug_id", "drug_name", "qty", "pharmacy_id", "pharmacy_name", "type", "price"]
 
 
@@ -32,8 +46,8 @@ def failure_records(responses: DataFrame, phase: str) -> DataFrame:
     attempts 1 and 2 are aggregated, so the shuffle carries a few narrow rows.
     """
     keys = PHASE_KEYS[phase]
-    exc = responses.where(
-        F.col("attempt").isin(1, 2) & is_exception(F.col("error"), F.col("body"))
+    exc = _answer_flagged(responses).where(
+        F.col("attempt").isin(1, 2) & ~F.col("is_answer")
     ).select("run_id", "seq", "attempt", "response_id", "error", *keys)
     grouped = exc.groupBy("run_id", "seq", *keys).agg(
         F.max((F.col("attempt") == 1).cast("int")).alias("_a1"),
@@ -66,7 +80,7 @@ def run_output(price_responses: DataFrame, attempts: tuple[int, ...] = (1, 2)) -
 
     Columns: run_id, seq, attempt, response_id and the price-book columns.
     """
-    parsed = price_attempts(price_responses.where(F.col("attempt").isin(*attempts)))
+    parsed = parsed_prices(price_responses).where(F.col("attempt").isin(*attempts))
     good = parsed.where("is_answer")
     keep = ["run_id", "seq", "attempt", "response_id", "drug_id", "drug_name", "qty"]
     return explode_rows(good, keep).select(
@@ -76,7 +90,7 @@ def run_output(price_responses: DataFrame, attempts: tuple[int, ...] = (1, 2)) -
 
 def _first_try_successes(price_responses: DataFrame) -> DataFrame:
     """Per (run_id, seq): the last row of its first-try answer that yields rows."""
-    parsed = price_attempts(price_responses.where(F.col("attempt") == 1))
+    parsed = parsed_prices(price_responses).where(F.col("attempt") == 1)
     ok = parsed.where(
         F.col("is_answer") & F.col("dead_reason").isNull() & (F.size("rows") > 0)
     )
@@ -122,6 +136,7 @@ def carry_last_success(price_responses: DataFrame) -> DataFrame:
     anchor_offer_pos, anchor_pharmacy_id, anchor_type, anchor_price and, for
     matching, anchor_drug_id, anchor_drug_name, anchor_qty, anchor_pharmacy_name.
     """
+    price_responses = parsed_prices(price_responses)
     fails = failure_records(price_responses, "prices").select(
         "run_id", "seq", "drug_id", "drug_name", "qty"
     )
@@ -216,7 +231,10 @@ def latest_deferred(responses: DataFrame, failures: DataFrame, phase: str) -> Da
     third = responses.where(F.col("attempt") == 3).join(
         failures.select("run_id", "seq"), ["run_id", "seq"], "left_semi"
     )
-    parsed = price_attempts(third) if phase == "prices" else adj_attempts(third)
+    if "dead_reason" in third.columns:
+        parsed = third
+    else:
+        parsed = price_attempts(third) if phase == "prices" else adj_attempts(third)
     payload = ["response_id", "fetched_at", "is_answer", "dead_reason"]
     if phase == "prices":
         payload += ["rows"]
@@ -267,6 +285,7 @@ def splice_recovered(price_responses: DataFrame) -> DataFrame:
     all rows; groups at one place keep group order, rows within a group go by
     (seq, result_pos, offer_pos). Rows are then numbered per run (row_no).
     """
+    price_responses = parsed_prices(price_responses)
     output = run_output(price_responses)
     anchored = carry_last_success(price_responses)
     grouped = group_failures(anchored)
@@ -323,7 +342,7 @@ def drop_replayed_rows(price_responses: DataFrame) -> DataFrame:
     of R is dropped, with all its copies, when a replay row equals it on the
     seven price columns (null-safe).
     """
-    parsed = price_attempts(price_responses).where("is_answer")
+    parsed = parsed_prices(price_responses).where("is_answer")
     keep = ["run_id", "seq", "attempt", "response_id", "drug_id", "drug_name", "qty"]
     rows = explode_rows(parsed, keep).select(
         "run_id", "seq", "response_id", *PRICE_COLUMNS

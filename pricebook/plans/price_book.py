@@ -70,12 +70,15 @@ def round_price(spark: SparkSession, landing_dir: str) -> DataFrame:
     answers = responses.where(is_answer(F.col("error"), F.col("body"))).select(
         "response_id", F.from_json("body", PRICE_BODY).alias("_p")
     )
+    # Outer generators plus filters on their output: an inner posexplode would
+    # make the optimizer push a size() filter, and the JSON parse with it, below
+    # the projection.
     results = answers.select(
-        "response_id", F.posexplode("_p.data.apiV4Prices.results").alias("result_pos", "_r")
-    )
+        "response_id", F.posexplode_outer("_p.data.apiV4Prices.results").alias("result_pos", "_r")
+    ).where(F.col("result_pos").isNotNull())
     offers = results.select(
-        "response_id", "result_pos", F.posexplode("_r.prices").alias("offer_pos", "_o")
-    )
+        "response_id", "result_pos", F.posexplode_outer("_r.prices").alias("offer_pos", "_o")
+    ).where(F.col("offer_pos").isNotNull())
     return offers.select(
         "response_id",
         F.col("result_pos").cast("int").alias("result_pos"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pricebook.operators import catalog as cat
 from pricebook.operators import prices as pr
 from pricebook.operators import recovery as rc
-from pricebook.operators.answers import is_exception
+from pricebook.operators.answers import is_exception, materialize
+from pricebook.operators.flatten import price_attempts
 from pricebook.operators.ordering import batch_of, number_rows, seq_bucket
 from pricebook.operators.outcomes import dead_letter_report as dead_letters_of
 from pricebook.operators.outcomes import split_outcomes as outcomes_of
@@ -58,24 +59,31 @@ def failure_records(spark: SparkSession, landing_dir: str, out_dir: str | None =
     )
 
 
+def parsed_price_attempts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Price attempts parsed once and checkpointed, for jobs with many branches."""
+    parsed = price_attempts(Landing(spark, landing_dir).price_responses)
+    return materialize(parsed, "parsed_price_attempts")
+
+
 def carry_last_success(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rc.carry_last_success(Landing(spark, landing_dir).price_responses).select(*ANCHOR_OUT)
+    parsed = parsed_price_attempts(spark, landing_dir)
+    return rc.carry_last_success(parsed).select(*ANCHOR_OUT)
 
 
 def group_failures(spark: SparkSession, landing_dir: str) -> DataFrame:
-    anchored = rc.carry_last_success(Landing(spark, landing_dir).price_responses)
+    anchored = rc.carry_last_success(parsed_price_attempts(spark, landing_dir))
     return rc.group_failures(anchored).select(
         "run_id", "group_no", "member_no", "seq", "drug_id", "drug_name", "qty", *rc.ANCHOR_POS
     )
 
 
 def locate_anchors(spark: SparkSession, landing_dir: str) -> DataFrame:
-    responses = Landing(spark, landing_dir).price_responses
+    responses = parsed_price_attempts(spark, landing_dir)
     return rc.locate_anchors(rc.carry_last_success(responses), rc.run_output(responses))
 
 
 def splice_recovered(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rc.splice_recovered(Landing(spark, landing_dir).price_responses)
+    return rc.splice_recovered(parsed_price_attempts(spark, landing_dir))
 
 
 def merge_retry_round(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -93,8 +101,9 @@ def merge_retry_round(spark: SparkSession, landing_dir: str) -> DataFrame:
 def failure_log_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One ERROR log message per failed price or adj request, naming anchor, keys and error."""
     landing = Landing(spark, landing_dir)
-    anchored = rc.carry_last_success(landing.price_responses)
-    fails = rc.failure_records(landing.price_responses, "prices").join(
+    parsed = parsed_price_attempts(spark, landing_dir)
+    anchored = rc.carry_last_success(parsed)
+    fails = rc.failure_records(parsed, "prices").join(
         anchored.select("run_id", "seq", "anchor_seq"), ["run_id", "seq"], "left"
     )
     prices = fails.select(
@@ -126,7 +135,7 @@ def repair_price_failures(spark: SparkSession, landing_dir: str, out_dir: str |
     request.
     """
     out = out_dir or new_run_dir(spark, "repair_price_failures")
-    responses = Landing(spark, landing_dir).price_responses
+    responses = parsed_price_attempts(spark, landing_dir)
     repaired = rc.splice_recovered(responses)
     write_new_version(repaired, f"{out}/prices_repaired")
     outcome = rc.merge_retry_round(responses, "prices")
@@ -145,7 +154,7 @@ def repair_price_failures(spark: SparkSession, landing_dir: str, out_dir: str |
 
 
 def drop_replayed_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rc.drop_replayed_rows(Landing(spark, landing_dir).price_responses)
+    return rc.drop_replayed_rows(parsed_price_attempts(spark, landing_dir))
 
 
 # ------------------------------------------------------------------ pending work

@@ -105,9 +105,10 @@ def extract_listing_names(listing_pages: DataFrame) -> DataFrame:
     Only pages with status 200 are read; repeated names are all kept.
     """
     pages = listing_pages.where(F.col("status") == 200).select("page_id", "html")
-    return pages.select(
-        "page_id", F.posexplode(span_names(F.col("html"))).alias("pos", "drug_name")
+    names = pages.select(
+        "page_id", F.posexplode_outer(span_names(F.col("html"))).alias("pos", "drug_name")
     )
+    return names.where(F.col("pos").isNotNull())
 
 
 def skipped_pages(listing_pages: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",  # names keep their outer spaces
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -60,6 +62,8 @@ def write_stage_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> No
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

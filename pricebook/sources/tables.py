@@ -21,10 +21,21 @@ def landed_schema(name: str) -> StructType:
 
 
 def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """One landed table with its declared columns and types."""
+    """One landed table with its declared columns and types.
+
+    A table that arrives as fewer scan partitions than the cluster has cores
+    (a single large file with one row group) is spread over all cores first,
+    since parsing answer bodies is the expensive step and cannot be split
+    inside a row group. Tables landed as many files keep their scan partitions
+    and are not shuffled.
+    """
     df = spark.read.parquet(f"{landing_dir.rstrip('/')}/{name}.parquet")
     schema = landed_schema(name)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 @dataclass(frozen=True)

@@ -92,12 +92,15 @@ def test_stage_csv_round_trip_keeps_text(spark, scratch_dir):
     rows = [
         ('Name, "quoted"\nline', 1, 30, 5, "G1", "009031", "NA", "COUPON", 0, 1),
         ("Née", 2, None, None, None, None, "None", "COUPON", None, None),
+        ("  Outer spaces\u00a0 ", 3, 1, 2, " G ", "0", "", "COUPON", 1, 0),
     ]
     df = spark.createDataFrame(rows, ADJ_ROW_DDL)
     path = os.path.join(scratch_dir, "adj.csv")
     write_stage_csv(df, path)
     back = read_stage_csv(spark, path, ADJ_ROW_DDL)
-    assert sorted(collect(back), key=repr) == sorted(collect(df), key=repr)
+    # An empty field reads back as null, also for empty text.
+    want = [tuple(None if v == "" else v for v in r) for r in collect(df)]
+    assert sorted(collect(back), key=repr) == sorted(want, key=repr)
     with pytest.raises(FileNotFoundError):
         read_stage_csv(spark, os.path.join(scratch_dir, "missing.csv"), ADJ_ROW_DDL)
 
