@@ -67,7 +67,7 @@ def latest_combo_answers(combo_responses: DataFrame) -> DataFrame:
     """The latest answer of each combo request (key drug_id, drug_name), parsed."""
     attempts = combo_attempts(combo_responses).where("is_answer")
     payload = LANDING_COLS + [
-        "has_errors", "has_coupon", "matched_key", "matched_by", "equivalents_ok",
+        "qty", "pharmacy_id", "has_errors", "has_coupon", "matched_key", "matched_by", "equivalents_ok",
         "dead_reason", "rows",
     ]
     return latest_per_key(attempts, ["drug_id", "drug_name"], payload)

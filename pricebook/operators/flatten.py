@@ -132,7 +132,7 @@ def combo_attempts(attempts: DataFrame) -> DataFrame:
     (array of drug_id, generic_status, form, dosage, qtys, form_pos, dosage_pos).
     A null coupon is a valid answer with no rows.
     """
-    df = _base(attempts, ["drug_id", "drug_name"], COUPON_BODY)
+    df = _base(attempts, ["drug_id", "drug_name", "qty", "pharmacy_id"], COUPON_BODY)
     has_err, err_msg = _errors("_p")
     coupon = F.col("_p.data.coupon")
     detail = coupon.getField("_analytics").getField("drug_detail")
@@ -141,6 +141,8 @@ def combo_attempts(attempts: DataFrame) -> DataFrame:
         *LANDING_COLS,
         "drug_id",
         "drug_name",
+        "qty",
+        "pharmacy_id",
         "is_answer",
         has_err.alias("has_errors"),
         err_msg.alias("err_msg"),
@@ -164,6 +166,8 @@ def combo_attempts(attempts: DataFrame) -> DataFrame:
         *LANDING_COLS,
         "drug_id",
         "drug_name",
+        "qty",
+        "pharmacy_id",
         "is_answer",
         "has_errors",
         "err_msg",
