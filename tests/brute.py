@@ -445,3 +445,133 @@ def request_log_rows(sf: str) -> pd.DataFrame:
     return pd.DataFrame(
         [k + (json.dumps({"drug_id": k[0], "drug_name": k[1], "qty": k[2]}),) for k in keys],
         columns=["drug_id", "drug_name", "qty", "params"])
+
+
+# ------------------------------------------------------------ repair round
+
+def _key(v):
+    """Sort key with nulls first."""
+    return (v is not None, v if v is not None else 0)
+
+
+def run_output(sf: str) -> dict:
+    """run_id -> rows of attempt-1/2 answers, as dicts."""
+    out: dict = {}
+    for r in answer_rows(sf, attempts=(1, 2)):
+        out.setdefault(r["run_id"], []).append(r)
+    return out
+
+
+def splice_recovered(sf: str) -> pd.DataFrame:
+    cols = ["drug_id", "drug_name", "qty", "pharmacy_id", "pharmacy_name", "type", "price"]
+    carry = records(carry_last_success(sf))
+    outputs = run_output(sf)
+    rows = once(records(load(sf, "price_responses")))
+    third = {}
+    for r in rows:
+        if r["attempt"] == 3:
+            k = (r["run_id"], r["seq"])
+            if k not in third or (r["fetched_at"], r["response_id"]) > (
+                    third[k]["fetched_at"], third[k]["response_id"]):
+                third[k] = r
+    by_seq = {(r["run_id"], r["seq"], r["attempt"]): r for r in rows}
+    out = []
+    for run in sorted({r["run_id"] for r in rows}):
+        orig = sorted(outputs.get(run, []), key=lambda r: (_key(r["seq"]), _key(r["result_pos"]),
+                                                           _key(r["offer_pos"]), r["response_id"]))
+        fails = sorted([c for c in carry if c["run_id"] == run], key=lambda c: c["seq"])
+        groups: dict = {}
+        for c in fails:
+            a = (c["anchor_seq"], c["anchor_result_pos"], c["anchor_offer_pos"])
+            groups.setdefault(a, []).append(c)
+        order = sorted(groups, key=lambda a: min(c["seq"] for c in groups[a]))
+        placed = {"none": [], "end": [], "after": {}}
+        for a in order:
+            members = groups[a]
+            if a[0] is None:
+                status = "none"
+            else:
+                anchor_req = by_seq[(run, a[0], 1)]
+                arow = [r for r in orig if r["seq"] == a[0] and r["attempt"] == 1][-1]
+                key = tuple(arow[c] for c in cols)
+                n = sum(1 for r in orig if None not in key and key[3] != 0
+                        and tuple(r[c] for c in cols) == key)
+                status = "missing" if n == 0 else "unique" if n == 1 else "ambiguous"
+                del anchor_req
+            rec = []
+            for c in members:
+                t = third.get((run, c["seq"]))
+                if t is not None and is_answer(t):
+                    got = price_rows_of(t)
+                    rec += [(c["seq"], row[5], row[6], status) for row in sorted(
+                        got, key=lambda g: (_key(g[5]), _key(g[6])))]
+            if status == "none":
+                placed["none"] += rec
+            elif status == "unique":
+                placed["after"].setdefault(a, []).extend(rec)
+            else:
+                placed["end"] += rec
+        seq_out = [(s, 3, rp, op, True, st) for s, rp, op, st in placed["none"]]
+        for r in orig:
+            seq_out.append((r["seq"], r["attempt"], r["result_pos"], r["offer_pos"], False, None))
+            a = (r["seq"], r["result_pos"], r["offer_pos"])
+            if r["attempt"] == 1 and a in placed["after"]:
+                seq_out += [(s, 3, rp, op, True, st) for s, rp, op, st in placed["after"].pop(a)]
+        seq_out += [(s, 3, rp, op, True, st) for s, rp, op, st in placed["end"]]
+        out += [(run, i + 1) + row for i, row in enumerate(seq_out)]
+    return pd.DataFrame(out, columns=["run_id", "row_no", "seq", "attempt", "result_pos", "offer_pos",
+                                      "is_recovered", "anchor_status"])
+
+
+def last_written_row(sf: str) -> pd.DataFrame:
+    out = []
+    for run, rows in run_output(sf).items():
+        r = max(rows, key=lambda r: (_key(r["seq"]), _key(r["result_pos"]), _key(r["offer_pos"])))
+        out.append((run, r["seq"], r["drug_id"], r["drug_name"], r["qty"], r["pharmacy_id"],
+                    r["pharmacy_name"], r["type"], r["price"]))
+    return pd.DataFrame(out, columns=["run_id", "seq", "drug_id", "drug_name", "qty", "pharmacy_id",
+                                      "pharmacy_name", "type", "price"])
+
+
+def combos_exploded_in_order(sf: str) -> list[tuple]:
+    rows = []
+    for r in latest(records(load(sf, "combo_responses")), ["drug_id", "drug_name"]).values():
+        status, _, _, got = combo_answer(r)
+        if status != "ok":
+            continue
+        for c in got:
+            qs = c[6] if c[6] else [None]
+            for q_pos, q in enumerate(qs):
+                rows.append((r["seq"],) + c[:6] + (q,) + c[7:] + ((q_pos if c[6] else None),))
+    rows.sort(key=lambda t: tuple(_key(v) for v in (t[0], t[1], t[3], t[8], t[9], t[10])))
+    return rows
+
+
+def export_in_source_order(sf: str) -> pd.DataFrame:
+    rows = combos_exploded_in_order(sf)
+    return pd.DataFrame([(i + 1,) + t[1:] for i, t in enumerate(rows)], columns=[
+        "row_no", "concept_id", "drug_id", "drug_name", "generic_status", "form", "dosage", "qty",
+        "form_pos", "dosage_pos", "qty_pos"])
+
+
+def restart_price_phase(sf: str) -> pd.DataFrame:
+    work = [(t[2], t[3], t[7]) for t in combos_exploded_in_order(sf) if t[7] is not None]
+    info = last_request(sf)
+    stopped = [run for run, (phase, completed, _) in info.items() if phase == "prices" and not completed]
+    cols = ["seq", "drug_id", "drug_name", "qty", "batch_no"]
+    if not stopped:
+        return pd.DataFrame([], columns=cols)
+    run = max(stopped)
+    params = info[run][2]
+    if params is not None:
+        cursor = (params.get("drug_id"), params.get("drug_name"), params.get("qty"))
+    else:
+        lw = records(last_written_row(sf))
+        lw = [r for r in lw if r["run_id"] == run]
+        cursor = (lw[0]["drug_id"], lw[0]["drug_name"], lw[0]["qty"]) if lw else None
+    cut = 0
+    if cursor is not None and None not in cursor:
+        hits = [i + 1 for i, w in enumerate(work) if w == cursor]
+        cut = max(hits) if hits else 0
+    return pd.DataFrame([(i + 1,) + w + ((i - cut) // 100,) for i, w in enumerate(work) if i + 1 > cut],
+                        columns=cols)

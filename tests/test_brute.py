@@ -75,3 +75,20 @@ def test_stream_and_append_equal_every_answer(spark, sf):
 
 def test_upsert_equals_load_prices(spark, sf):
     assert_same_rows(price_book.upsert_price_book(spark, sf).toPandas(), brute.load_prices(sf))
+
+
+def test_splice_recovered(spark, sf):
+    assert_same_rows(recovery.splice_recovered(spark, sf).toPandas(), brute.splice_recovered(sf))
+
+
+def test_last_written_row(spark, sf):
+    assert_same_rows(recovery.last_written_row(spark, sf).toPandas(), brute.last_written_row(sf))
+
+
+def test_export_in_source_order(spark, sf):
+    assert_same_rows(catalog.export_in_source_order(spark, sf).toPandas(),
+                     brute.export_in_source_order(sf))
+
+
+def test_restart_price_phase(spark, sf):
+    assert_same_rows(recovery.restart_price_phase(spark, sf).toPandas(), brute.restart_price_phase(sf))
