@@ -24,7 +24,7 @@ def load(sf: str, name: str) -> pd.DataFrame:
 
 
 def records(df: pd.DataFrame) -> list[dict]:
-    return df.to_dict("records")
+    return df.astype(object).where(pd.notna(df), None).to_dict("records")
 
 
 def parse_object(body):
@@ -575,3 +575,120 @@ def restart_price_phase(sf: str) -> pd.DataFrame:
         cut = max(hits) if hits else 0
     return pd.DataFrame([(i + 1,) + w + ((i - cut) // 100,) for i, w in enumerate(work) if i + 1 > cut],
                         columns=cols)
+
+
+# ------------------------------------------------------------ completeness
+
+def info_rows(sf: str) -> list[tuple]:
+    """(drug_name, drug_id, image_url) of load_drug_info rows."""
+    out = []
+    for name, r in latest(records(load(sf, "info_responses")), ["drug_name"]).items():
+        body = parse_object(r["body"])
+        if has_errors(body) or info_dead(body):
+            continue
+        dc = body["data"]["drugConcept"]
+        choice = obj(dc["choices"][dc["selected_index"]]) or {}
+        show = (obj(choice.get("display_info")) or {}).get("has_images") is True
+        src = (obj(choice.get("image_transparent")) or {}).get("src") if show else None
+        out.append((name[0], choice.get("id") if is_int(choice.get("id")) else None, src))
+    return out
+
+
+def stage_completeness(sf: str, listed: list[str]) -> pd.DataFrame:
+    work = {
+        "info": {(n,) for n in listed if n is not None},
+        "combos": {(i, n) for n, i, _ in info_rows(sf)},
+        "prices": {(t[2], t[3], t[7]) for t in combos_exploded_in_order(sf) if t[7] is not None},
+        "adj": {tuple(r[c] for c in KEYS["adj"]) for r in records(load_prices(sf))
+                if r["type"] == "COUPON" and r["pharmacy_id"] is not None},
+    }
+    out = []
+    for phase, table in TABLES.items():
+        tried, ok = set(), set()
+        for r in records(load(sf, table)):
+            k = tuple(r[c] for c in KEYS[phase])
+            tried.add(k)
+            if is_answer(r):
+                ok.add(k)
+        w = work[phase]
+        done = len(w & ok)
+        failed = len((w & tried) - ok)
+        pending = len(w - tried)
+        out.append((phase, len(w), done, failed, pending, len(tried - w), failed + pending == 0))
+    return pd.DataFrame(out, columns=["phase", "expected", "done", "failed", "pending", "extra",
+                                      "complete"])
+
+
+def stage_row_counts(sf: str) -> pd.DataFrame:
+    book = records(load_prices(sf))
+    coupons = [r for r in book if r["type"] == "COUPON"]
+    codes = {}
+    for k, r in latest(records(load(sf, "adj_responses")), KEYS["adj"]).items():
+        if not adj_dead(parse_object(r["body"])):
+            codes[k] = True
+    adj = sum(1 for r in coupons if r["pharmacy_id"] is None or tuple(r[c] for c in KEYS["adj"]) in codes)
+    errors = sum(1 for r in latest(records(load(sf, "info_responses")), ["drug_name"]).values()
+                 if has_errors(parse_object(r["body"])))
+    combos = flatten_combos(sf)
+    return pd.DataFrame([
+        ("info", len(info_rows(sf))), ("info_errors", errors), ("combos", len(combos)),
+        ("combos_exploded", len(combos_exploded_in_order(sf))), ("prices", len(book)), ("adj", adj),
+    ], columns=["table_name", "row_count"])
+
+
+def check_cursor(sf: str) -> pd.DataFrame:
+    work = {(t[2], t[3], t[7]) for t in combos_exploded_in_order(sf)}
+    out = []
+    for run, (phase, completed, params) in last_request(sf).items():
+        if phase == "prices" and params is not None:
+            key = (params.get("drug_id"), params.get("drug_name"), params.get("qty"))
+            out.append((run,) + key + (None not in key and key in work,))
+    return pd.DataFrame(out, columns=["run_id", "drug_id", "drug_name", "qty", "valid"])
+
+
+def asset_manifest(sf: str) -> pd.DataFrame:
+    urls = sorted({u for _, _, u in info_rows(sf) if u is not None})
+    names = {u: u.rsplit("/", 1)[-1] for u in urls}
+    counts: dict = {}
+    for n in names.values():
+        counts[n] = counts.get(n, 0) + 1
+    return pd.DataFrame([(u, names[u], counts[names[u]]) for u in urls],
+                        columns=["url", "file_name", "n_same_name"])
+
+
+def download_images(sf: str) -> pd.DataFrame:
+    blobs = records(load(sf, "image_blobs"))
+    out = []
+    for m in records(asset_manifest(sf)):
+        u, name = m["url"], m["file_name"]
+        ok = [b for b in blobs if b["url"] == u and b["status"] == 200]
+        best = max(ok, key=lambda b: (b["fetched_at"], b["blob_id"])) if ok else None
+        content = bytes(best["content"]) if best else None
+        out.append((u, name, best is not None, content, len(content) if content is not None else None))
+    return pd.DataFrame(out, columns=["url", "file_name", "stored", "content", "n_bytes"])
+
+
+def build_price_book_adj(sf: str) -> pd.DataFrame:
+    work = {(t[2], t[3], t[7]) for t in combos_exploded_in_order(sf) if t[7] is not None}
+    book = [r for r in records(load_prices(sf)) if (r["drug_id"], r["drug_name"], r["qty"]) in work]
+    codes = {}
+    for k, r in latest(records(load(sf, "adj_responses")), KEYS["adj"]).items():
+        body = parse_object(r["body"])
+        if not adj_dead(body):
+            info = obj((obj(body["data"].get("coupon")) or {}).get("adjudication_info")) or {}
+            codes[k] = tuple(info.get(c) or None for c in ("group_id", "bin", "pcn"))
+    out = []
+    for r in book:
+        if r["type"] != "COUPON":
+            continue
+        k = tuple(r[c] for c in KEYS["adj"])
+        if r["pharmacy_id"] is None:
+            c = (None, None, None)
+        elif k in codes:
+            c = codes[k]
+        else:
+            continue
+        out.append((r["drug_name"], r["drug_id"], r["qty"], r["pharmacy_id"]) + c +
+                   (r["type"], r["result_pos"], r["offer_pos"]))
+    return pd.DataFrame(out, columns=["drug_name", "drug_id", "qty", "pharmacy_id", "group_id", "bin",
+                                      "pcn", "type", "result_pos", "offer_pos"])

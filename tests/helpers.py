@@ -23,6 +23,8 @@ def duckdb_frame(sf_dir: str, sql: str) -> pd.DataFrame:
 def norm(v):
     if v is None:
         return None
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         seq = v.tolist() if hasattr(v, "tolist") else v
         if isinstance(seq, list):

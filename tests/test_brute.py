@@ -92,3 +92,37 @@ def test_export_in_source_order(spark, sf):
 
 def test_restart_price_phase(spark, sf):
     assert_same_rows(recovery.restart_price_phase(spark, sf).toPandas(), brute.restart_price_phase(sf))
+
+
+def test_stage_completeness(spark, sf):
+    from pricebook.sources.listing import listing_span_names
+
+    pages = brute.records(brute.load(sf, "listing_pages"))
+    listed = [n for p in pages if p["status"] == 200 for n in listing_span_names(p["html"])]
+    from pricebook.plans import monitoring
+
+    assert_same_rows(monitoring.stage_completeness(spark, sf).toPandas(),
+                     brute.stage_completeness(sf, listed))
+
+
+def test_stage_row_counts(spark, sf):
+    from pricebook.plans import monitoring
+
+    assert_same_rows(monitoring.stage_row_counts(spark, sf).toPandas(), brute.stage_row_counts(sf))
+
+
+def test_check_cursor(spark, sf):
+    assert_same_rows(recovery.check_cursor(spark, sf).toPandas(), brute.check_cursor(sf))
+
+
+def test_asset_manifest(spark, sf):
+    assert_same_rows(assets.asset_manifest(spark, sf).toPandas(), brute.asset_manifest(sf))
+
+
+def test_download_images(spark, sf):
+    assert_same_rows(assets.download_images(spark, sf).toPandas(), brute.download_images(sf))
+
+
+def test_build_price_book(spark, sf):
+    got = price_book.build_price_book(spark, sf).toPandas()
+    assert_same_rows(got, brute.build_price_book_adj(sf))
