@@ -56,8 +56,3 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def once_per_response(df: DataFrame) -> DataFrame:
-    """Drop copies of rows that landed twice (whole-row equality)."""
-    return df.distinct()

@@ -27,6 +27,8 @@ from pricebook.schemas import (
 )
 
 LANDING_COLS = ["response_id", "run_id", "seq", "attempt", "fetched_at", "status", "error"]
+# What a chosen answer carries forward (status and error are fixed for answers).
+ANSWER_COLS = ["response_id", "run_id", "seq", "attempt", "fetched_at"]
 
 
 def _errors(parsed: str) -> tuple[Column, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.numbers import coerce_numeric, fill_id, keep_non_numeric, normalize_id
 from pricebook.operators.answers import latest_per_key
 from pricebook.operators.flatten import (
-    LANDING_COLS,
+    ANSWER_COLS,
     adj_attempts,
     explode_rows,
     price_attempts,
@@ -22,7 +22,7 @@ ADJ_KEY = PHASE_KEYS["adj"]
 def latest_price_answers(price_responses: DataFrame) -> DataFrame:
     """The latest answer of each price request (drug_id, drug_name, qty), parsed."""
     attempts = price_attempts(price_responses).where("is_answer")
-    payload = LANDING_COLS + ["has_errors", "is_placeholder", "dead_reason", "rows"]
+    payload = ANSWER_COLS + ["has_errors", "is_placeholder", "dead_reason", "rows"]
     return latest_per_key(attempts, PRICE_KEY, payload)
 
 
@@ -77,7 +77,7 @@ def coupon_rows(book: DataFrame) -> DataFrame:
 def latest_adj_answers(adj_responses: DataFrame) -> DataFrame:
     """The latest answer of each routing-code request, parsed."""
     attempts = adj_attempts(adj_responses).where("is_answer")
-    payload = LANDING_COLS + ["has_errors", "dead_reason", "group_id", "bin", "pcn"]
+    payload = ANSWER_COLS + ["has_errors", "dead_reason", "group_id", "bin", "pcn"]
     return latest_per_key(attempts, ADJ_KEY, payload)
 
 
@@ -87,13 +87,6 @@ def flatten_adjudication(adj_responses: DataFrame) -> DataFrame:
     return latest.where(F.col("dead_reason").isNull()).select(*ADJ_COLUMNS)
 
 
-def adj_dead_letters(adj_responses: DataFrame) -> DataFrame:
-    latest = latest_adj_answers(adj_responses)
-    return latest.where(F.col("dead_reason").isNotNull()).select(
-        *ADJ_KEY, "response_id", F.col("dead_reason").alias("reason")
-    )
-
-
 def missing_pharmacy_codes(book: DataFrame) -> DataFrame:
     """Blank code rows for COUPON rows without a pharmacy (they make no request)."""
     return coupon_rows(book).where(F.col("pharmacy_id").isNull()).select(
@@ -122,13 +115,6 @@ def adjudicate(book: DataFrame, adj_responses: DataFrame) -> DataFrame:
     return missing_pharmacy_codes(book).unionByName(answered.select(*ADJ_ROW_COLUMNS))
 
 
-def pending_adjudication(book: DataFrame, adj_responses: DataFrame) -> DataFrame:
-    """COUPON rows with a pharmacy whose routing-code request has no answer yet."""
-    coupons = coupon_rows(book).where(F.col("pharmacy_id").isNotNull())
-    answered = latest_adj_answers(adj_responses).select(*ADJ_KEY)
-    return coupons.join(answered, ADJ_KEY, "left_anti")
-
-
 def coerce_price_text(df: DataFrame, text_col: str = "price_text") -> DataFrame:
     """Add price_num (the text as a decimal number) and price_kept (text that is not one).
 

@@ -21,6 +21,17 @@ COMBO_QUANTITY = 30
 COMBO_PHARMACY = 3
 
 
+def listing_requests(prefixes: DataFrame, base_url: str) -> DataFrame:
+    """One catalogue listing request per prefix (the letters a to z in a full crawl).
+
+    ``prefixes`` has a ``prefix`` column; the request key is the prefix and the
+    URL is ``base_url`` followed by it.
+    """
+    return prefixes.select(
+        F.col("prefix").alias("request_key"), F.concat(F.lit(base_url), F.col("prefix")).alias("url")
+    )
+
+
 def combo_work_list(info: DataFrame) -> DataFrame:
     """drug_name and concept id of each info row, duplicates and null ids kept."""
     return info.select("drug_name", "drug_id")

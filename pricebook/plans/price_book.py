@@ -251,7 +251,9 @@ def upsert_price_book(
     """
     table = table_dir or f"{new_run_dir(spark, 'upsert_price_book')}/prices"
     responses = Landing(spark, landing_dir).price_responses
-    cut = F.lit(cutoff.strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
+    # Landed times are UTC wall-clock values; the cutoff goes through the same
+    # conversion as the column, so the comparison holds in any session time zone.
+    cut = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").cast("timestamp")
     base = pr.price_book(responses.where(F.col("fetched_at") < cut))
     write_new_version(base, table)
     update_latest = pr.latest_price_answers(responses.where(F.col("fetched_at") >= cut))
