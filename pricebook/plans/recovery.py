@@ -184,8 +184,11 @@ def assign_batches(spark: SparkSession, landing_dir: str, size: int = 100) -> Da
     """Pending routing-code work in key order, ranked and cut into batches of ``size``."""
     pending = pending_work(spark, landing_dir)
     order = [F.col(c).asc_nulls_first() for c in ["drug_id", "qty", "pharmacy_id", "drug_name", "type"]]
+    # One bucket per (drug_id, qty): a hot drug spreads over its quantities. Bucket
+    # offsets are summed per drug-id range first, so no task holds every bucket.
     bucket = F.struct("drug_id", "qty")
-    ranked = number_rows(pending, [], order, bucket, name="rank")
+    ranked = number_rows(pending, [], order, bucket, name="rank",
+                         coarse=lambda b: F.floor(b.getField("drug_id") / F.lit(1024)))
     return ranked.select(*pr.ADJ_KEY, "rank", batch_of(F.col("rank"), size).alias("batch_no"))
 
 
@@ -264,7 +267,8 @@ def _adj_work(price_responses: DataFrame) -> DataFrame:
         (F.col("type") == "COUPON") & F.col("pharmacy_id").isNotNull()
     )
     order = [F.col(c) for c in ["response_id", "result_pos", "offer_pos"]]
-    numbered = number_rows(rows, [], order, seq_bucket("response_id"), name="seq")
+    numbered = number_rows(rows, [], order, seq_bucket("response_id"), name="seq",
+                           coarse=lambda b: F.floor(b / F.lit(4096)))
     return numbered.select("seq", *pr.ADJ_KEY)
 
 

@@ -123,3 +123,12 @@ def test_number_rows_across_buckets_and_batches(spark):
     assert [r for _, r in got] == list(range(1, 251))
     batches = numbered.groupBy(batch_of(F.col("row_no")).alias("b")).count().orderBy("b")
     assert collect(batches) == [(0, 100), (1, 100), (2, 50)]
+
+
+def test_number_rows_two_level_offsets(spark):
+    df = spark.range(0, 1000).select(
+        (F.col("id") % 37).alias("a"), (F.col("id") * 13 % 1000).alias("b"), F.lit(1).alias("p"))
+    numbered = number_rows(df, [], [F.col("a"), F.col("b")], F.struct("a", F.floor(F.col("b") / 100)),
+                           coarse=lambda s: F.floor(s.getField("a") / 4))
+    got = collect(numbered.orderBy("a", "b").select("row_no"))
+    assert [r[0] for r in got] == list(range(1, 1001))
