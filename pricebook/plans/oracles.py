@@ -301,7 +301,27 @@ FROM req r LEFT JOIN l
  AND r.qty IS NOT DISTINCT FROM l.qty
 """
 
+COUPON_SAVINGS = _PRICE_CTES + """
+SELECT drug_id, drug_name, qty,
+       min(price) FILTER (WHERE type = 'COUPON') AS best_coupon,
+       min(price) FILTER (WHERE type = 'CASH') AS best_cash,
+       (min(price) FILTER (WHERE type = 'CASH') - min(price) FILTER (WHERE type = 'COUPON'))::DECIMAL(13,2) AS saving,
+       count(DISTINCT pharmacy_id) FILTER (WHERE type = 'COUPON') AS coupon_pharmacies
+FROM book WHERE pharmacy_id IS NOT NULL
+GROUP BY drug_id, drug_name, qty
+"""
+
+PHARMACY_COVERAGE = _PRICE_CTES + """
+SELECT pharmacy_id, max(pharmacy_name) AS pharmacy_name, type, count(*) AS n_offers,
+       count(DISTINCT (drug_id, drug_name, qty)) AS n_requests,
+       min(price) AS min_price, max(price) AS max_price
+FROM book WHERE pharmacy_id IS NOT NULL
+GROUP BY pharmacy_id, type
+"""
+
 ORACLES: dict[str, str] = {
+    "coupon_savings": COUPON_SAVINGS,
+    "pharmacy_coverage": PHARMACY_COVERAGE,
     "load_prices": LOAD_PRICES,
     "flatten_prices": FLATTEN_PRICES,
     "price_placeholders": PRICE_PLACEHOLDERS,

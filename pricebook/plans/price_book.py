@@ -259,3 +259,38 @@ def upsert_price_book(
     update_latest = pr.latest_price_answers(responses.where(F.col("fetched_at") >= cut))
     write_new_version(merge_price_book(read_current(spark, table), update_latest), table)
     return read_current(spark, table)
+
+
+# ------------------------------------------------------------------ analysis
+
+def coupon_savings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per drug and quantity: the cheapest coupon and cash prices and the saving.
+
+    saving is best_cash - best_coupon when both exist. Aggregates are combined
+    map-side, so a drug priced many times stays cheap to summarise.
+    """
+    book = price_book(spark, landing_dir).where(F.col("pharmacy_id").isNotNull())
+    coupon = F.col("type") == "COUPON"
+    out = book.groupBy(*PRICE_KEY).agg(
+        F.min(F.when(coupon, F.col("price"))).alias("best_coupon"),
+        F.min(F.when(F.col("type") == "CASH", F.col("price"))).alias("best_cash"),
+        F.count_distinct(F.when(coupon, F.col("pharmacy_id"))).alias("coupon_pharmacies"),
+    )
+    return out.select(
+        *PRICE_KEY, "best_coupon", "best_cash",
+        (F.col("best_cash") - F.col("best_coupon")).cast("decimal(13,2)").alias("saving"),
+        "coupon_pharmacies",
+    )
+
+
+def pharmacy_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per pharmacy and offer type: offers, distinct drugs and quantities, price range."""
+    book = price_book(spark, landing_dir).where(F.col("pharmacy_id").isNotNull())
+    return book.groupBy("pharmacy_id", "type").agg(
+        F.max("pharmacy_name").alias("pharmacy_name"),
+        F.count(F.lit(1)).alias("n_offers"),
+        F.count_distinct("drug_id", "drug_name", "qty").alias("n_requests"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ).select("pharmacy_id", "pharmacy_name", "type", "n_offers", "n_requests", "min_price",
+             "max_price")

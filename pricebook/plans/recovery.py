@@ -309,3 +309,15 @@ def ambiguous_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.count("drug_id").alias("n_ids")
     )
     return per_name.where(F.col("n_ids") >= 2)
+
+
+def retry_effectiveness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per phase and run: failure records and what the deferred retry made of them."""
+    outcomes = merge_retry_round(spark, landing_dir)
+    return outcomes.groupBy("phase", "run_id").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.count_if(F.col("outcome") == "recovered").alias("recovered"),
+        F.count_if(F.col("outcome") == "dead_letter").alias("dead_letter"),
+        F.count_if(F.col("outcome") == "failed").alias("failed"),
+        F.sum("recovered_rows").cast("bigint").alias("recovered_rows"),
+    )

@@ -126,3 +126,15 @@ def test_download_images(spark, sf):
 def test_build_price_book(spark, sf):
     got = price_book.build_price_book(spark, sf).toPandas()
     assert_same_rows(got, brute.build_price_book_adj(sf))
+
+
+def test_retry_effectiveness(spark, sf):
+    import pandas as pd
+
+    m = brute.merge_retry_round(sf)
+    want = m.groupby(["phase", "run_id"]).apply(lambda g: pd.Series({
+        "failures": len(g), "recovered": int((g.outcome == "recovered").sum()),
+        "dead_letter": int((g.outcome == "dead_letter").sum()),
+        "failed": int((g.outcome == "failed").sum()), "recovered_rows": int(g.recovered_rows.sum()),
+    }), include_groups=False).reset_index()
+    assert_same_rows(recovery.retry_effectiveness(spark, sf).toPandas(), want)
