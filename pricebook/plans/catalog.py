@@ -19,15 +19,10 @@ from pricebook.operators.worklists import info_requests as info_request_vars
 from pricebook.schemas import COMBO_COLUMNS, COMBO_EXPLODED_COLUMNS, INFO_COLUMNS
 from pricebook.session import new_run_dir
 from pricebook.sources.listing import extract_listing_names, skipped_pages
-from pricebook.sources.stage_files import read_current, write_new_version
+from pricebook.sources.stage_files import read_current, save_table, write_new_version
 from pricebook.sources.tables import Landing
 
 
-def _save(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ------------------------------------------------------------------ listing names
 
 def scrape_listing_names(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,8 +32,8 @@ def scrape_listing_names(spark: SparkSession, landing_dir: str, out_dir: str | N
     """
     out = out_dir or new_run_dir(spark, "scrape_listing_names")
     pages = Landing(spark, landing_dir).listing_pages
-    _save(skipped_pages(pages), f"{out}/skipped_pages")
-    return _save(extract_listing_names(pages), f"{out}/names")
+    save_table(skipped_pages(pages), f"{out}/skipped_pages")
+    return save_table(extract_listing_names(pages), f"{out}/names")
 
 
 def listed_names(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -60,20 +55,20 @@ def load_drug_info(spark: SparkSession, landing_dir: str, out_dir: str | None =
     """info (descriptions stripped of tags), info_errors and the info dead letters."""
     out = out_dir or new_run_dir(spark, "load_drug_info")
     responses = Landing(spark, landing_dir).info_responses
-    latest = _save(cat.latest_info_answers(responses), f"{out}/_latest_info_answers")
+    latest = save_table(cat.latest_info_answers(responses), f"{out}/_latest_info_answers")
     good = latest.where(~F.col("has_errors") & F.col("dead_reason").isNull())
-    _save(
+    save_table(
         latest.where("has_errors").select("drug_name", F.lit(True).alias("error"), "err_msg"),
         f"{out}/info_errors",
     )
-    _save(
+    save_table(
         latest.where(~F.col("has_errors") & F.col("dead_reason").isNotNull()).select(
             F.lit("info").alias("phase"), "response_id", "drug_name",
             F.col("dead_reason").alias("reason"),
         ),
         f"{out}/dead_letters",
     )
-    return _save(cat.clean_info(good.select(*INFO_COLUMNS)), f"{out}/info")
+    return save_table(cat.clean_info(good.select(*INFO_COLUMNS)), f"{out}/info")
 
 
 def strip_html_tags_of_descriptions(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -136,16 +131,16 @@ def load_combos(spark: SparkSession, landing_dir: str, out_dir: str | None = Non
     """combos (qtys as an array), combos_exploded and the combo dead letters."""
     out = out_dir or new_run_dir(spark, "load_combos")
     responses = Landing(spark, landing_dir).combo_responses
-    latest = _save(cat.latest_combo_answers(responses), f"{out}/_latest_combo_answers")
-    _save(
+    latest = save_table(cat.latest_combo_answers(responses), f"{out}/_latest_combo_answers")
+    save_table(
         latest.where(F.col("dead_reason").isNotNull()).select(
             F.lit("combos").alias("phase"), "response_id", "drug_id", "drug_name",
             F.col("dead_reason").alias("reason"),
         ),
         f"{out}/dead_letters",
     )
-    combos = _save(cat.combos_from_answers(latest).select(*COMBO_COLUMNS), f"{out}/combos")
-    return _save(
+    combos = save_table(cat.combos_from_answers(latest).select(*COMBO_COLUMNS), f"{out}/combos")
+    return save_table(
         cat.explode_quantities(combos).select(*COMBO_EXPLODED_COLUMNS), f"{out}/combos_exploded"
     )
 
@@ -183,20 +178,20 @@ def build_catalog(spark: SparkSession, landing_dir: str, out_dir: str | None = N
     names = scrape_listing_names(spark, landing_dir, f"{out}/listing")
     listed = names.where(F.col("drug_name").isNotNull()).select("drug_name").distinct()
     info_all = load_drug_info(spark, landing_dir, f"{out}/info_stage")
-    info = _save(info_all.join(listed, "drug_name", "left_semi"), f"{out}/info")
+    info = save_table(info_all.join(listed, "drug_name", "left_semi"), f"{out}/info")
     errors = spark.read.parquet(f"{out}/info_stage/info_errors")
-    _save(errors.join(listed, "drug_name", "left_semi"), f"{out}/info_errors")
+    save_table(errors.join(listed, "drug_name", "left_semi"), f"{out}/info_errors")
     exploded = load_combos(spark, landing_dir, f"{out}/combo_stage")
     combos = spark.read.parquet(f"{out}/combo_stage/combos")
     members = info.where(F.col("drug_id").isNotNull()).select(
         F.col("drug_id").alias("concept_id"), "drug_name"
     ).distinct()
-    _save(combos.join(members, ["concept_id", "drug_name"], "left_semi"), f"{out}/combos")
+    save_table(combos.join(members, ["concept_id", "drug_name"], "left_semi"), f"{out}/combos")
     requests = landing.combo_responses.select(
         F.col("drug_id").alias("concept_id"), "drug_name"
     ).distinct()
-    _save(requests.join(members, ["concept_id", "drug_name"], "left_anti"), f"{out}/orphan_combo_requests")
-    return _save(
+    save_table(requests.join(members, ["concept_id", "drug_name"], "left_anti"), f"{out}/orphan_combo_requests")
+    return save_table(
         exploded.join(members, ["concept_id", "drug_name"], "left_semi").select(
             *COMBO_EXPLODED_COLUMNS
         ),

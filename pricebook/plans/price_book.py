@@ -14,17 +14,17 @@ from pricebook.operators import prices as pr
 from pricebook.operators import worklists as wl
 from pricebook.schemas import ADJ_ROW_COLUMNS, PRICE_BODY, PRICE_COLUMNS
 from pricebook.session import new_run_dir
-from pricebook.sources.stage_files import append_parquet, read_current, write_new_version
+from pricebook.sources.stage_files import (
+    append_parquet,
+    read_current,
+    save_table,
+    write_new_version,
+)
 from pricebook.sources.tables import Landing
 
 PRICE_KEY = pr.PRICE_KEY
 
 
-def _save(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ------------------------------------------------------------------------ prices
 
 def flatten_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -44,15 +44,15 @@ def load_prices(spark: SparkSession, landing_dir: str, out_dir: str | None = Non
     """The price book (offer rows or placeholder per request) and its dead letters."""
     out = out_dir or new_run_dir(spark, "load_prices")
     responses = Landing(spark, landing_dir).price_responses
-    latest = _save(pr.latest_price_answers(responses), f"{out}/_latest_price_answers")
-    _save(
+    latest = save_table(pr.latest_price_answers(responses), f"{out}/_latest_price_answers")
+    save_table(
         latest.where(F.col("dead_reason").isNotNull()).select(
             F.lit("prices").alias("phase"), "response_id", *PRICE_KEY,
             F.col("dead_reason").alias("reason"),
         ),
         f"{out}/dead_letters",
     )
-    return _save(pr.price_rows(latest), f"{out}/prices")
+    return save_table(pr.price_rows(latest), f"{out}/prices")
 
 
 def coupon_price_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -116,8 +116,8 @@ def load_adjudication(spark: SparkSession, landing_dir: str, out_dir: str | None
 
 
 def _adjudicate_and_write(book: DataFrame, adj_responses: DataFrame, out: str) -> DataFrame:
-    latest = _save(pr.latest_adj_answers(adj_responses), f"{out}/_latest_adj_answers")
-    _save(
+    latest = save_table(pr.latest_adj_answers(adj_responses), f"{out}/_latest_adj_answers")
+    save_table(
         latest.where(F.col("dead_reason").isNotNull()).select(
             F.lit("adj").alias("phase"), "response_id", *pr.ADJ_KEY,
             F.col("dead_reason").alias("reason"),
@@ -125,11 +125,11 @@ def _adjudicate_and_write(book: DataFrame, adj_responses: DataFrame, out: str) -
         f"{out}/dead_letters",
     )
     coupons = pr.coupon_rows(book).where(F.col("pharmacy_id").isNotNull())
-    _save(coupons.join(latest.select(*pr.ADJ_KEY), pr.ADJ_KEY, "left_anti"), f"{out}/pending")
+    save_table(coupons.join(latest.select(*pr.ADJ_KEY), pr.ADJ_KEY, "left_anti"), f"{out}/pending")
     codes = latest.where(F.col("dead_reason").isNull()).select(*pr.ADJ_KEY, "group_id", "bin", "pcn")
     answered = coupons.join(codes, pr.ADJ_KEY, "inner").select(*ADJ_ROW_COLUMNS)
     adj = pr.missing_pharmacy_codes(book).unionByName(answered)
-    return _save(adj, f"{out}/adj")
+    return save_table(adj, f"{out}/adj")
 
 
 def build_price_book(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -144,20 +144,20 @@ def build_price_book(spark: SparkSession, landing_dir: str, out_dir: str | None
     work = cat.combos_exploded(landing.combo_responses).where(F.col("qty").isNotNull()).select(
         "drug_id", "drug_name", "qty"
     ).distinct()
-    work = _save(work, f"{out}/price_work_keys")
+    work = save_table(work, f"{out}/price_work_keys")
     responses = landing.price_responses
     outside = responses.select(*PRICE_KEY).distinct().join(work, PRICE_KEY, "left_anti")
-    _save(outside, f"{out}/price_requests_outside_work_list")
+    save_table(outside, f"{out}/price_requests_outside_work_list")
     latest = pr.latest_price_answers(responses.join(work, PRICE_KEY, "left_semi"))
-    latest = _save(latest, f"{out}/_latest_price_answers")
-    _save(
+    latest = save_table(latest, f"{out}/_latest_price_answers")
+    save_table(
         latest.where(F.col("dead_reason").isNotNull()).select(
             F.lit("prices").alias("phase"), "response_id", *PRICE_KEY,
             F.col("dead_reason").alias("reason"),
         ),
         f"{out}/price_dead_letters",
     )
-    book = _save(pr.price_rows(latest), f"{out}/prices")
+    book = save_table(pr.price_rows(latest), f"{out}/prices")
     return _adjudicate_and_write(book, landing.adj_responses, f"{out}/adj_stage")
 
 

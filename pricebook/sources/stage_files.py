@@ -119,6 +119,16 @@ def union_csv_directory(spark: SparkSession, folder: str, schema: str | StructTy
     return out.select([F.col(n).cast(types[n]) for n in struct.fieldNames()])
 
 
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return it read back.
+
+    Later steps then start from committed files instead of the lineage that
+    produced them. An existing path is an error, never overwritten.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append_parquet(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet stage table without touching earlier files."""
     df.write.mode("append").parquet(path)

@@ -138,3 +138,70 @@ def test_retry_effectiveness(spark, sf):
         "failed": int((g.outcome == "failed").sum()), "recovered_rows": int(g.recovered_rows.sum()),
     }), include_groups=False).reset_index()
     assert_same_rows(recovery.retry_effectiveness(spark, sf).toPandas(), want)
+
+
+def test_explode_quantities(spark, sf):
+    import pandas as pd
+
+    rows = [t[1:] for t in brute.combos_exploded_in_order(sf)]
+    want = pd.DataFrame(rows, columns=["concept_id", "drug_id", "drug_name", "generic_status", "form",
+                                       "dosage", "qty", "form_pos", "dosage_pos", "qty_pos"])
+    assert_same_rows(catalog.explode_quantities(spark, sf).toPandas(), want)
+    assert_same_rows(catalog.load_combos(spark, sf).toPandas(), want)
+
+
+def test_price_requests(spark, sf):
+    import pandas as pd
+
+    rows = [t[1:] for t in brute.combos_exploded_in_order(sf) if t[7] is not None]
+    want = pd.DataFrame([(c, fp, dp, qp, d, n, q, float(q), True, "{}", "POPULARITY", "DESKTOP")
+                         for c, d, n, _g, _f, _do, q, fp, dp, qp in rows],
+                        columns=["concept_id", "form_pos", "dosage_pos", "qty_pos", "drug_id", "drug",
+                                 "quantity", "quantity_float", "include_drug_notices",
+                                 "attribution_params", "sort_type", "platform"])
+    assert_same_rows(price_book.price_requests(spark, sf).toPandas(), want)
+
+
+def test_build_catalog(spark, sf):
+    import pandas as pd
+    from pricebook.sources.listing import listing_span_names
+
+    pages = brute.records(brute.load(sf, "listing_pages"))
+    listed = {n for p in pages if p["status"] == 200 for n in listing_span_names(p["html"])}
+    members = {(i, n) for n, i, _ in brute.info_rows(sf) if n in listed and i is not None}
+    rows = [t[1:] for t in brute.combos_exploded_in_order(sf) if (t[1], t[3]) in members]
+    want = pd.DataFrame(rows, columns=["concept_id", "drug_id", "drug_name", "generic_status", "form",
+                                       "dosage", "qty", "form_pos", "dosage_pos", "qty_pos"])
+    assert_same_rows(catalog.build_catalog(spark, sf).toPandas(), want)
+
+
+def test_info_requests(spark, sf):
+    import pandas as pd
+    from pricebook.sources.listing import listing_span_names
+    from test_functions import python_slug
+
+    pages = brute.records(brute.load(sf, "listing_pages"))
+    listed = sorted({n for p in pages if p["status"] == 200 for n in listing_span_names(p["html"])
+                     if n is not None})
+    want = pd.DataFrame([(n, python_slug(n), None, None) for n in listed],
+                        columns=["drug_name", "drug", "form", "dosage"])
+    assert_same_rows(catalog.info_requests(spark, sf).toPandas(), want)
+
+
+def test_coupon_requests(spark, sf):
+    import pandas as pd
+
+    combos = [("combos", n, i, 30, 3, "DESKTOP", None, None) for n, i, _ in brute.info_rows(sf)]
+    book = brute.records(brute.load_prices(sf))
+    adj = [("adj", r["drug_name"], r["drug_id"], r["qty"], r["pharmacy_id"], "DESKTOP", r["result_pos"],
+            r["offer_pos"]) for r in book if r["type"] == "COUPON" and r["pharmacy_id"] is not None]
+    want = pd.DataFrame(combos + adj, columns=["phase", "drug_name", "drug_id", "quantity", "pharmacy_id",
+                                               "platform", "result_pos", "offer_pos"])
+    assert_same_rows(price_book.coupon_requests(spark, sf).toPandas(), want)
+
+
+def test_rewrite_stage_equals_cleaned_info(spark, sf):
+    from helpers import duckdb_frame
+    from pricebook.plans.oracles import LOAD_DRUG_INFO
+
+    assert_same_rows(catalog.rewrite_stage(spark, sf).toPandas(), duckdb_frame(sf, LOAD_DRUG_INFO))
