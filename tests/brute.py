@@ -692,3 +692,48 @@ def build_price_book_adj(sf: str) -> pd.DataFrame:
                    (r["type"], r["result_pos"], r["offer_pos"]))
     return pd.DataFrame(out, columns=["drug_name", "drug_id", "qty", "pharmacy_id", "group_id", "bin",
                                       "pcn", "type", "result_pos", "offer_pos"])
+
+
+LINE = re.compile(r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}),(\d{3}) - ([A-Z]+) - (.*)$")
+
+
+def parse_run_log(sf: str) -> pd.DataFrame:
+    import datetime as dt
+
+    out = []
+    for r in records(load(sf, "run_log")):
+        m = LINE.match(r["line"])
+        ts = level = None
+        message = r["line"]
+        if m:
+            ts = dt.datetime.strptime(f"{m[1]} {m[2]}.{m[3]}000", "%Y-%m-%d %H:%M:%S.%f")
+            level, message = m[4], m[5]
+        is_req = message.startswith(PREFIX)
+        fields = [None] * 5
+        if is_req:
+            try:
+                params = json.loads(message[len(PREFIX):])
+            except ValueError:
+                params = None
+            if isinstance(params, dict):
+                fields = [params.get("drug_name"), params.get("drug_id"), params.get("qty"),
+                          params.get("pharmacy_id"), params.get("type")]
+        out.append((r["run_id"], r["phase"], r["line_no"], ts, level, message, is_req, *fields))
+    return pd.DataFrame(out, columns=["run_id", "phase", "line_no", "ts", "level", "message",
+                                      "is_request", "drug_name", "drug_id", "qty", "pharmacy_id", "type"])
+
+
+def adj_answers(sf: str) -> pd.DataFrame:
+    out = []
+    for r in once(records(load(sf, "adj_responses"))):
+        if not is_answer(r):
+            continue
+        body = parse_object(r["body"])
+        if adj_dead(body):
+            continue
+        info = obj((obj(body["data"].get("coupon")) or {}).get("adjudication_info")) or {}
+        out.append((r["response_id"], r["run_id"], r["seq"], r["attempt"], r["drug_id"], r["drug_name"],
+                    r["qty"], r["pharmacy_id"], r["type"]) +
+                   tuple(info.get(c) or None for c in ("group_id", "bin", "pcn")))
+    return pd.DataFrame(out, columns=["response_id", "run_id", "seq", "attempt", "drug_id", "drug_name",
+                                      "qty", "pharmacy_id", "type", "group_id", "bin", "pcn"])

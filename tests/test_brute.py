@@ -205,3 +205,16 @@ def test_rewrite_stage_equals_cleaned_info(spark, sf):
     from pricebook.plans.oracles import LOAD_DRUG_INFO
 
     assert_same_rows(catalog.rewrite_stage(spark, sf).toPandas(), duckdb_frame(sf, LOAD_DRUG_INFO))
+
+
+def test_parse_run_log(spark, sf):
+    from pricebook.plans import monitoring
+
+    assert_same_rows(monitoring.parse_run_log(spark, sf).toPandas(), brute.parse_run_log(sf))
+
+
+def test_stream_adj_answers(spark, sf, scratch_dir):
+    from pricebook.plans import streams
+
+    got = streams.stream_adj_answers(spark, sf, scratch_dir).toPandas()
+    assert_same_rows(got, brute.adj_answers(sf))
