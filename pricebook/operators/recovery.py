@@ -178,11 +178,15 @@ def group_failures(anchored: DataFrame) -> DataFrame:
     )
     g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in ["run_id", *ANCHOR_POS, "_group_no"]])
     members = anchored.join(g, _eq_null_safe(anchored, ["run_id", *ANCHOR_POS], "_g_"))
-    in_group = Window.partitionBy("run_id", "_g__group_no").orderBy("seq")
-    return members.select(
+    # A long outage after one success puts every failure in one group, so members
+    # are numbered in seq buckets rather than with a window over the group.
+    members = members.withColumnRenamed("_g__group_no", "_group_no")
+    numbered = number_rows(members, ["run_id", "_group_no"], [F.col("seq")], seq_bucket("seq"),
+                           name="_member_no")
+    return numbered.select(
         *anchored.columns,
-        F.col("_g__group_no").cast("int").alias("group_no"),
-        F.row_number().over(in_group).cast("int").alias("member_no"),
+        F.col("_group_no").cast("int").alias("group_no"),
+        F.col("_member_no").cast("int").alias("member_no"),
     )
 
 
@@ -353,9 +357,13 @@ def drop_replayed_rows(price_responses: DataFrame) -> DataFrame:
     ).where(F.col("next_run").isNotNull())
     req = ["seq", "drug_id", "drug_name", "qty"]
     answered = parsed.select(F.col("run_id").alias("prev_run"), *req).distinct()
+    # One row per crawler run: broadcast after a size check, so the join never
+    # shuffles answer rows by run (one run may hold a third of them).
+    next_of = broadcast_if_small(
+        nxt.select(F.col("run_id").alias("prev_run"), F.col("next_run").alias("run_id"))
+    )
     replay = (
-        rows.join(nxt.select(F.col("run_id").alias("prev_run"), F.col("next_run").alias("run_id")),
-                  "run_id")
+        rows.join(next_of, "run_id")
         .join(answered, ["prev_run", *req], "left_semi")
         .select(F.col("prev_run").alias("run_id"), *MATCH_COLUMNS)
         .distinct()
