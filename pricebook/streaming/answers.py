@@ -27,7 +27,7 @@ from pricebook.operators.flatten import (
 )
 from pricebook.operators.runlog import run_progress
 from pricebook.schemas import INFO_COLUMNS, PHASE_KEYS, PRICE_COLUMNS
-from pricebook.sources.stage_files import path_exists
+from pricebook.sources.stage_files import path_exists, read_current, write_new_version
 from pricebook.sources.tables import landed_schema
 
 PRICE_KEY = PHASE_KEYS["prices"]
@@ -220,7 +220,10 @@ def stream_price_book_upsert(
     A streaming aggregation keeps, per request key, the answer with the greatest
     (fetched_at, response_id) in the state store; a late row with an older
     fetched_at loses against the stored answer and never replaces it. A newer
-    dead letter becomes the key's answer and removes its rows.
+    dead letter becomes the key's answer and removes its rows. Each micro-batch
+    appends the keys it changed; after catching up, the changes are merged by key
+    into a new version of the book, so merging costs one pass per run, not one
+    rewrite of the book per micro-batch.
     """
     attempts = landed_stream(spark, landing_dir, "price_responses")
     answers = price_attempts(attempts).where("is_answer")
@@ -231,7 +234,10 @@ def stream_price_book_upsert(
     run_until_caught_up(
         newest, out_dir, checkpoint_dir, lambda b: {"latest_answers": b}, output_mode="update"
     )
-    return current_price_book(spark, out_dir)
+    # Merge the change table into a new version of the book in one step; readers of
+    # the previous version are not disturbed.
+    write_new_version(current_price_book(spark, out_dir), f"{out_dir}/price_book")
+    return read_current(spark, f"{out_dir}/price_book")
 
 
 # ------------------------------------------------------------------ run progress
