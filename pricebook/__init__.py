@@ -15,4 +15,13 @@ Layout:
   streaming/  incremental versions of the loaders on Structured Streaming
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run on executors (the listing-page parser, JSON text
+# helpers, fetch helpers) travel with the task by value, so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
