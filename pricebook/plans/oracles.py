@@ -319,7 +319,50 @@ FROM book WHERE pharmacy_id IS NOT NULL
 GROUP BY pharmacy_id, type
 """
 
+PRICE_CHANGES = f"""
+WITH a AS (SELECT DISTINCT * FROM price_responses WHERE {_ANSWER}),
+api AS (
+  SELECT response_id, run_id, drug_id, drug_name, qty, json_extract(body, '$.data.apiV4Prices') AS api
+  FROM a
+),
+results AS (
+  SELECT response_id, run_id, drug_id, drug_name, qty, unnest(rs) AS result
+  FROM (SELECT *, json_extract(api, '$.results[*]') AS rs FROM api
+        WHERE json_type(api) = 'OBJECT' AND json_type(api, '$.results') = 'ARRAY')
+),
+offers AS (
+  SELECT response_id, run_id, drug_id, drug_name, qty, result, unnest(os) AS offer
+  FROM (SELECT *, json_extract(result, '$.prices[*]') AS os FROM results
+        WHERE json_type(result, '$.pharmacy') = 'OBJECT' AND json_type(result, '$.prices') = 'ARRAY')
+),
+dead AS (
+  SELECT response_id FROM api WHERE api IS NULL OR json_type(api) <> 'OBJECT'
+  UNION
+  SELECT response_id FROM results
+  WHERE json_type(result, '$.pharmacy') = 'OBJECT'
+    AND coalesce(json_type(result, '$.prices'), 'NULL') <> 'ARRAY'
+  UNION
+  SELECT response_id FROM offers
+  WHERE json_extract_string(offer, '$.type') IN ('COUPON', 'CASH', 'GOLD')
+    AND coalesce(json_type(offer, '$.price'), 'NULL') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+),
+per_run AS (
+  SELECT drug_id, drug_name, qty, run_id,
+         min(printf('%.2f', json_extract(offer, '$.price')::DOUBLE)::DECIMAL(12,2)) AS best_coupon
+  FROM offers
+  WHERE json_extract_string(offer, '$.type') = 'COUPON'
+    AND response_id NOT IN (SELECT response_id FROM dead)
+  GROUP BY drug_id, drug_name, qty, run_id
+)
+SELECT drug_id, drug_name, qty, run_id, best_coupon,
+       lag(best_coupon) OVER w AS previous_coupon,
+       (best_coupon - lag(best_coupon) OVER w)::DECIMAL(13,2) AS change
+FROM per_run
+WINDOW w AS (PARTITION BY drug_id, drug_name, qty ORDER BY run_id)
+"""
+
 ORACLES: dict[str, str] = {
+    "price_changes": PRICE_CHANGES,
     "coupon_savings": COUPON_SAVINGS,
     "pharmacy_coverage": PHARMACY_COVERAGE,
     "load_prices": LOAD_PRICES,

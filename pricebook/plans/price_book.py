@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook.functions.numbers import round_price as round_to_cents
@@ -294,3 +294,23 @@ def pharmacy_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.max("price").alias("max_price"),
     ).select("pharmacy_id", "pharmacy_name", "type", "n_offers", "n_requests", "min_price",
              "max_price")
+
+
+def price_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per request and crawler run: the cheapest coupon price of that run's answers,
+    the previous run's price for the same request and the change between them.
+
+    Every answer counts, not only the latest, so re-priced requests show their
+    history. The window runs per request key over its runs only (a handful of
+    rows), never over a whole run.
+    """
+    rows = pr.answer_price_rows(Landing(spark, landing_dir).price_responses)
+    coupons = rows.where((F.col("type") == "COUPON") & F.col("price").isNotNull())
+    per_run = coupons.groupBy(*PRICE_KEY, "run_id").agg(F.min("price").alias("best_coupon"))
+    history = Window.partitionBy(*PRICE_KEY).orderBy("run_id")
+    prev = F.lag("best_coupon").over(history)
+    return per_run.select(
+        *PRICE_KEY, "run_id", "best_coupon",
+        prev.alias("previous_coupon"),
+        (F.col("best_coupon") - prev).cast("decimal(13,2)").alias("change"),
+    )
