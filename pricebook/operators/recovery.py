@@ -159,6 +159,11 @@ def carry_last_success(price_responses: DataFrame) -> DataFrame:
         F.col("_last.row.pharmacy_name").alias("anchor_pharmacy_name"),
     )
     tagged = fails.join(anchors, ["run_id", "seq"], "left")
+    # Only anchor rows are needed from the (large) table of first-try successes:
+    # a semi join with the few anchor keys on the build side, which adaptive
+    # execution broadcasts once their measured size is small, selects them.
+    wanted = tagged.select("run_id", "anchor_seq").distinct()
+    rows = rows.join(wanted, ["run_id", "anchor_seq"], "left_semi")
     return tagged.join(rows, ["run_id", "anchor_seq"], "left").select(
         "run_id", "seq", "drug_id", "drug_name", "qty", "anchor_seq", "anchor_result_pos",
         "anchor_offer_pos", "anchor_pharmacy_id", "anchor_type", "anchor_price",
@@ -213,13 +218,18 @@ def locate_anchors(anchored: DataFrame, output: DataFrame) -> DataFrame:
         F.col("anchor_type").alias("type"),
         F.col("anchor_price").alias("price"),
     ).distinct()
-    candidates = output.where(F.col("pharmacy_id") != 0).select(
-        "run_id", *MATCH_COLUMNS, F.lit(1).alias("_hit")
-    )
-    matched = anchors.join(candidates, ["run_id", *MATCH_COLUMNS], "left")
-    counted = matched.groupBy("run_id", *ANCHOR_POS).agg(
-        F.count("_hit").alias("match_count")
-    )
+    candidates = output.where(F.col("pharmacy_id") != 0).select("run_id", *MATCH_COLUMNS)
+    # Anchors are few and sit on the build side of an inner join, which adaptive
+    # execution broadcasts by their measured size, so the run output is scanned
+    # rather than shuffled; counts are then attached back to the anchors.
+    hits = candidates.join(anchors, ["run_id", *MATCH_COLUMNS], "inner")
+    per_anchor = hits.groupBy("run_id", *ANCHOR_POS).agg(F.count(F.lit(1)).alias("_n"))
+    a = anchors.select("run_id", *ANCHOR_POS).distinct()
+    counted = a.join(
+        per_anchor.select(*[F.col(c).alias(f"_h_{c}") for c in ["run_id", *ANCHOR_POS]], "_n"),
+        _eq_null_safe(a, ["run_id", *ANCHOR_POS], "_h_"),
+        "left",
+    ).select("run_id", *ANCHOR_POS, F.coalesce("_n", F.lit(0)).cast("bigint").alias("match_count"))
     status = (
         F.when(F.col("match_count") == 0, "missing")
         .when(F.col("match_count") == 1, "unique")
@@ -393,11 +403,19 @@ def rows_after_cursor(
     row is ``seq - cursor_seq``.
     """
     pick = F.min if occurrence == "first" else F.max
-    c = cursors.select("run_id", "has_cursor", *[F.col(k).alias(f"_c_{k}") for k in keys])
-    cond = F.col("has_cursor")
+    c = cursors.where("has_cursor").select(
+        "run_id", *[F.col(k).alias(f"_c_{k}") for k in keys]
+    )
+    cond = F.lit(True)
     for k in keys:
         cond = cond & (work[k] == F.col(f"_c_{k}"))
-    hits = c.join(work, cond, "left").groupBy("run_id").agg(pick(work["seq"]).alias("_cut"))
-    cut = hits.select("run_id", F.coalesce("_cut", F.lit(0)).cast("bigint").alias("cursor_seq"))
+    # The cursor table (one row per stopped run) is the build side of an inner
+    # join; adaptive execution broadcasts it by its measured size.
+    hits = work.join(c, cond, "inner").groupBy("run_id").agg(
+        pick(work["seq"]).alias("_cut")
+    )
+    cut = cursors.select("run_id").distinct().join(hits, "run_id", "left").select(
+        "run_id", F.coalesce("_cut", F.lit(0)).cast("bigint").alias("cursor_seq")
+    )
     cut = broadcast_if_small(cut)
     return cut.join(work, work["seq"] > cut["cursor_seq"], "inner")

@@ -296,7 +296,11 @@ def check_cursor(spark: SparkSession, landing_dir: str) -> DataFrame:
     cursors = last_request_params(landing.run_log).where(
         (F.col("phase") == "prices") & F.col("has_cursor")
     ).select("run_id", *keys)
-    hit = cursors.join(work, keys, "left_semi").select("run_id", F.lit(True).alias("valid"))
+    # Cursors (one per stopped run) are the build side; adaptive execution
+    # broadcasts them by measured size, so the work list is scanned once.
+    hit = work.join(cursors, keys, "inner").select(
+        "run_id", F.lit(True).alias("valid")
+    ).distinct()
     return cursors.join(hit, "run_id", "left").select(
         "run_id", *keys, F.coalesce("valid", F.lit(False)).alias("valid")
     )
