@@ -737,3 +737,31 @@ def adj_answers(sf: str) -> pd.DataFrame:
                    tuple(info.get(c) or None for c in ("group_id", "bin", "pcn")))
     return pd.DataFrame(out, columns=["response_id", "run_id", "seq", "attempt", "drug_id", "drug_name",
                                       "qty", "pharmacy_id", "type", "group_id", "bin", "pcn"])
+
+
+def info_answers(sf: str) -> pd.DataFrame:
+    out = []
+    for r in once(records(load(sf, "info_responses"))):
+        if not is_answer(r):
+            continue
+        body = parse_object(r["body"])
+        head = (r["response_id"], r["run_id"], r["seq"], r["attempt"], r["drug_name"])
+        if has_errors(body):
+            first = obj(body["errors"][0]) or {}
+            out.append(head + (True, first.get("message")) + (None,) * 6)
+            continue
+        if info_dead(body):
+            continue
+        dc = body["data"]["drugConcept"]
+        choice = obj(dc["choices"][dc["selected_index"]]) or {}
+        show = (obj(choice.get("display_info")) or {}).get("has_images") is True
+        words = (obj(dc.get("subtitles")) or {}).get("words")
+        sub = (obj(words[0]) or {}).get("label") if isinstance(words, list) and words else None
+        sched = choice.get("schedule")
+        out.append(head + (False, None, choice.get("id") if is_int(choice.get("id")) else None,
+                           (obj(dc.get("drug_class")) or {}).get("name"), sub,
+                           sched if is_int(sched) else None, dc.get("description"),
+                           (obj(choice.get("image_transparent")) or {}).get("src") if show else None))
+    return pd.DataFrame(out, columns=["response_id", "run_id", "seq", "attempt", "drug_name", "is_error",
+                                      "err_msg", "drug_id", "drug_class", "sub_name", "schedule",
+                                      "description", "image_url"])

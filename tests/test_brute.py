@@ -218,3 +218,10 @@ def test_stream_adj_answers(spark, sf, scratch_dir):
 
     got = streams.stream_adj_answers(spark, sf, scratch_dir).toPandas()
     assert_same_rows(got, brute.adj_answers(sf))
+
+
+def test_stream_info_answers(spark, sf, scratch_dir):
+    from pricebook.plans import streams
+
+    got = streams.stream_info_answers(spark, sf, scratch_dir).toPandas()
+    assert_same_rows(got, brute.info_answers(sf))
