@@ -128,7 +128,7 @@ def _as_of_previous(events: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
     )
 
 
-def carry_last_success(price_responses: DataFrame) -> DataFrame:
+def carry_last_success(price_responses: DataFrame, failures: DataFrame | None = None) -> DataFrame:
     """Each price failure record with the last output row of the nearest earlier
     first-try success of the same run (inline and deferred retries never anchor).
 
@@ -137,9 +137,9 @@ def carry_last_success(price_responses: DataFrame) -> DataFrame:
     matching, anchor_drug_id, anchor_drug_name, anchor_qty, anchor_pharmacy_name.
     """
     price_responses = parsed_prices(price_responses)
-    fails = failure_records(price_responses, "prices").select(
-        "run_id", "seq", "drug_id", "drug_name", "qty"
-    )
+    if failures is None:
+        failures = failure_records(price_responses, "prices")
+    fails = failures.select("run_id", "seq", "drug_id", "drug_name", "qty")
     succ = _first_try_successes(price_responses)
     events = fails.select("run_id", "seq", F.lit(True).alias("is_probe")).unionByName(
         succ.select("run_id", "seq", F.lit(False).alias("is_probe"))
@@ -301,10 +301,10 @@ def splice_recovered(price_responses: DataFrame) -> DataFrame:
     """
     price_responses = parsed_prices(price_responses)
     output = run_output(price_responses)
-    anchored = carry_last_success(price_responses)
+    fails = failure_records(price_responses, "prices")
+    anchored = carry_last_success(price_responses, fails)
     grouped = group_failures(anchored)
     located = locate_anchors(anchored, output)
-    fails = failure_records(price_responses, "prices")
     recovered = recovered_rows(price_responses, fails)
 
     loc = located.select(*[F.col(c).alias(f"_l_{c}") for c in ["run_id", *ANCHOR_POS]], "status")
