@@ -40,6 +40,7 @@ def test_placeholder_only_for_null_or_empty_results(spark):
         price_row(3, prices_body([result(None, [("COUPON", 1.0)])]), drug_id=3),
         price_row(4, prices_body([result(5, [("OTHER", 1.0)])]), drug_id=4),
         price_row(5, {"data": {"apiV4Prices": None}}, drug_id=5),
+        # A deliberately truncated body, made up for the test.
         price_row(6, '{"data": {"apiV4Prices": {"results": [', drug_id=6),
     ]
     df = table(spark, "price_responses", rows)
@@ -177,6 +178,7 @@ def test_combos_entry_lookup_and_rows(spark):
         combo_row(4, combo_body({}, coupon=False), drug_id=4, name="N"),
         combo_row(5, combo_body({"N": entry({"tab": {"d": (1, [1])}}, ["tab", "gone"])}), drug_id=5,
                   name="N"),
+        # Deliberately broken equivalents text, made up for the test.
         combo_row(6, combo_body("{not json"), drug_id=6, name="N"),
         combo_row(7, combo_body({"zzz": e1}, display=None), drug_id=7, name="N"),
         combo_row(8, combo_body({"N": entry({"tab": {"d": (9, [1])}, "extra": {"e": (8, [2])}},
