@@ -361,7 +361,151 @@ FROM per_run
 WINDOW w AS (PARTITION BY drug_id, drug_name, qty ORDER BY run_id)
 """
 
+ASSET_MANIFEST = _INFO_CTES + """
+SELECT url, file_name, count(*) OVER (PARTITION BY file_name) AS n_same_name
+FROM (SELECT DISTINCT image_url AS url, regexp_extract(image_url, '([^/]*)$', 1) AS file_name
+      FROM info WHERE image_url IS NOT NULL)
+"""
+
+IMAGE_NAME_MISMATCH = _INFO_CTES + r"""
+SELECT url, file_name, local_path FROM (
+  SELECT url, regexp_extract(url, '([^/]*)$', 1) AS file_name,
+         '/images/' || split_part(regexp_extract(
+           regexp_replace(regexp_replace(url, '^([A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*', ''),
+                          '[?#].*$', ''), '([^/]*)$', 1), ';', 1) AS local_path
+  FROM (SELECT DISTINCT image_url AS url FROM info WHERE image_url IS NOT NULL))
+WHERE file_name <> substr(local_path, 9)
+"""
+
+PARSE_RUN_LOG = r"""
+WITH m AS (
+  SELECT run_id, phase, line_no, line,
+         regexp_matches(line, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3} - [A-Z]+ - ') AS ok
+  FROM run_log
+),
+p AS (
+  SELECT run_id, phase, line_no,
+         CASE WHEN ok THEN strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') END AS ts,
+         CASE WHEN ok THEN regexp_extract(line, '^[^ ]+ [^ ]+ - ([A-Z]+) - ', 1) END AS level,
+         CASE WHEN ok THEN substr(line, strpos(line, ' - ' || regexp_extract(line, '^[^ ]+ [^ ]+ - ([A-Z]+) - ', 1) || ' - ')
+                                   + length(regexp_extract(line, '^[^ ]+ [^ ]+ - ([A-Z]+) - ', 1)) + 6)
+              ELSE line END AS message
+  FROM m
+)
+SELECT run_id, phase, line_no, ts, level, message,
+       starts_with(message, 'Request parameters: ') AS is_request,
+       CASE WHEN starts_with(message, 'Request parameters: ')
+            THEN json_extract_string(substr(message, 21), '$.drug_name') END AS drug_name,
+       CASE WHEN starts_with(message, 'Request parameters: ')
+            THEN TRY_CAST(json_extract(substr(message, 21), '$.drug_id') AS BIGINT) END AS drug_id,
+       CASE WHEN starts_with(message, 'Request parameters: ')
+            THEN TRY_CAST(json_extract(substr(message, 21), '$.qty') AS BIGINT) END AS qty,
+       CASE WHEN starts_with(message, 'Request parameters: ')
+            THEN TRY_CAST(json_extract(substr(message, 21), '$.pharmacy_id') AS BIGINT) END AS pharmacy_id,
+       CASE WHEN starts_with(message, 'Request parameters: ')
+            THEN json_extract_string(substr(message, 21), '$.type') END AS type
+FROM p
+"""
+
+RESUME_AFTER = _LOG_FACTS + """
+, stopped AS (
+  SELECT run_id,
+         CASE WHEN last_params IS NOT NULL THEN json_extract_string(last_params, '$.drug_name') END AS cursor
+  FROM facts WHERE phase = 'info' AND NOT completed
+),
+work AS (SELECT DISTINCT seq, drug_name FROM info_responses),
+cut AS (
+  SELECT s.run_id, coalesce(min(w.seq), 0) AS cut
+  FROM stopped s LEFT JOIN work w ON w.drug_name = s.cursor
+  GROUP BY s.run_id
+)
+SELECT c.run_id, w.seq, w.drug_name FROM cut c JOIN work w ON w.seq > c.cut
+"""
+
+ASSIGN_BATCHES = f"""
+WITH pending AS ({PENDING_WORK})
+SELECT drug_id, drug_name, qty, pharmacy_id, type, rank, (rank - 1) // 100 AS batch_no
+FROM (SELECT *, row_number() OVER (ORDER BY drug_id, qty, pharmacy_id, drug_name, type) AS rank
+      FROM pending)
+"""
+
+_ALL_ANSWER_OFFERS = f"""
+a AS (SELECT DISTINCT * FROM price_responses WHERE {_ANSWER}),
+api AS (
+  SELECT response_id, drug_id, drug_name, qty, json_extract(body, '$.data.apiV4Prices') AS api FROM a
+),
+results AS (
+  SELECT response_id, drug_id, drug_name, qty,
+         unnest(rs) AS result, generate_subscripts(rs, 1) - 1 AS result_pos
+  FROM (SELECT *, json_extract(api, '$.results[*]') AS rs FROM api
+        WHERE json_type(api) = 'OBJECT' AND json_type(api, '$.results') = 'ARRAY')
+),
+offers AS (
+  SELECT response_id, drug_id, drug_name, qty, result_pos,
+         json_extract(result, '$.pharmacy') AS pharmacy,
+         unnest(os) AS offer, generate_subscripts(os, 1) - 1 AS offer_pos
+  FROM (SELECT *, json_extract(result, '$.prices[*]') AS os FROM results
+        WHERE json_type(result, '$.pharmacy') = 'OBJECT' AND json_type(result, '$.prices') = 'ARRAY')
+),
+dead AS (
+  SELECT response_id FROM api WHERE api IS NULL OR json_type(api) <> 'OBJECT'
+  UNION
+  SELECT response_id FROM results
+  WHERE json_type(result, '$.pharmacy') = 'OBJECT'
+    AND coalesce(json_type(result, '$.prices'), 'NULL') <> 'ARRAY'
+  UNION
+  SELECT response_id FROM offers
+  WHERE json_extract_string(offer, '$.type') IN ('COUPON', 'CASH', 'GOLD')
+    AND coalesce(json_type(offer, '$.price'), 'NULL') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+)
+"""
+
+RESTART_ADJ_PHASE = "WITH " + _ALL_ANSWER_OFFERS + """,
+work AS (
+  SELECT row_number() OVER (ORDER BY response_id, result_pos, offer_pos) AS seq,
+         drug_id, drug_name, qty, json_extract(pharmacy, '$.id')::BIGINT AS pharmacy_id,
+         'COUPON' AS type
+  FROM offers
+  WHERE json_extract_string(offer, '$.type') = 'COUPON'
+    AND json_type(pharmacy, '$.id') IN ('BIGINT', 'UBIGINT')
+    AND response_id NOT IN (SELECT response_id FROM dead)
+),
+lines AS (SELECT * FROM run_log WHERE phase = 'adj'),
+last_run AS (SELECT max(run_id) AS run_id FROM lines),
+stopped AS (
+  SELECT l.run_id FROM lines l JOIN last_run r USING (run_id)
+  GROUP BY l.run_id
+  HAVING NOT arg_max(contains(line, 'Scraping process completed.'), line_no)
+),
+cursor AS (
+  SELECT s.run_id,
+         arg_max(substr(line, strpos(line, 'Request parameters: ') + 20), line_no) AS params
+  FROM stopped s JOIN lines l USING (run_id)
+  WHERE contains(line, 'Request parameters: ')
+  GROUP BY s.run_id
+),
+cut AS (
+  SELECT s.run_id, coalesce(max(w.seq), 0) AS cut
+  FROM stopped s LEFT JOIN cursor c USING (run_id)
+  LEFT JOIN work w
+    ON w.drug_id = TRY_CAST(json_extract(c.params, '$.drug_id') AS BIGINT)
+   AND w.drug_name = json_extract_string(c.params, '$.drug_name')
+   AND w.qty = TRY_CAST(json_extract(c.params, '$.qty') AS BIGINT)
+   AND w.pharmacy_id = TRY_CAST(json_extract(c.params, '$.pharmacy_id') AS BIGINT)
+   AND w.type = json_extract_string(c.params, '$.type')
+  GROUP BY s.run_id
+)
+SELECT w.seq, w.drug_id, w.drug_name, w.qty, w.pharmacy_id, w.type, (w.seq - c.cut - 1) // 100 AS batch_no
+FROM work w JOIN cut c ON w.seq > c.cut
+"""
+
 ORACLES: dict[str, str] = {
+    "asset_manifest": ASSET_MANIFEST,
+    "image_name_mismatch": IMAGE_NAME_MISMATCH,
+    "parse_run_log": PARSE_RUN_LOG,
+    "resume_after": RESUME_AFTER,
+    "assign_batches": ASSIGN_BATCHES,
+    "restart_adj_phase": RESTART_ADJ_PHASE,
     "price_changes": PRICE_CHANGES,
     "coupon_savings": COUPON_SAVINGS,
     "pharmacy_coverage": PHARMACY_COVERAGE,
