@@ -210,21 +210,24 @@ def attach_responses(spark: SparkSession, landing_dir: str) -> DataFrame:
 def append_stage(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each price run's answer rows to the stage table, run after run.
 
-    Each run is one append of its own answers' rows; earlier files are never
-    rewritten, and the schema is the one of the first write. Run ids are a
-    handful per crawl, so only they are listed on the driver.
+    Answers are flattened once into a scratch table partitioned by run; each run
+    is then one append read from its own partition, so a run's append reads only
+    that run's rows. Earlier files are never rewritten, and the schema is the one
+    of the first write. Only the run ids (a handful per crawl) reach the driver.
     """
     out = out_dir or new_run_dir(spark, "append_stage")
     table = f"{out}/prices_by_answer"
+    staged_path = f"{out}/_flattened_by_run"
     rows = pr.answer_price_rows(Landing(spark, landing_dir).price_responses)
-    runs = [r.run_id for r in rows.select("run_id").distinct().orderBy("run_id").collect()]
+    rows.write.partitionBy("run_id").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    runs = [r.run_id for r in staged.select("run_id").distinct().orderBy("run_id").collect()]
+    columns = ["response_id", "run_id", "seq", "attempt", *PRICE_COLUMNS]
     for run_id in runs:
-        append_parquet(rows.where(F.col("run_id") == run_id), table)
+        append_parquet(staged.where(F.col("run_id") == run_id).select(*columns), table)
     if not runs:
-        rows.limit(0).write.parquet(table)
-    return spark.read.parquet(table).select(
-        "response_id", "run_id", "seq", "attempt", *PRICE_COLUMNS
-    )
+        rows.select(*columns).limit(0).write.parquet(table)
+    return spark.read.parquet(table).select(*columns)
 
 
 UPSERT_CUTOFF = dt.datetime(2026, 3, 20, 0, 0, 0)

@@ -7,6 +7,7 @@ inferred, so code-like text such as a BIN '009031' stays text.
 
 from __future__ import annotations
 
+import csv
 import json
 import time
 import uuid
@@ -84,9 +85,17 @@ def read_stage_csv(
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.options(**CSV_OPTIONS).option("header", "false").csv(path).limit(1)
-    row = first.collect()
-    return [c for c in row[0]] if row else []
+    """Column names from the first line of a CSV file, read on the driver without a job."""
+    fs, hpath = _jvm_path(spark, path)
+    jio = spark.sparkContext._jvm.java.io
+    reader = jio.BufferedReader(jio.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        first = reader.readLine()
+    finally:
+        reader.close()
+    if first is None:
+        return []
+    return next(csv.reader([first.lstrip("\ufeff")]))
 
 
 def union_csv_directory(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
@@ -94,7 +103,7 @@ def union_csv_directory(spark: SparkSession, folder: str, schema: str | StructTy
 
     Files are grouped by header; each group is one scan, and the groups are
     united by name with missing columns as null. Duplicates are kept and
-    subfolders are ignored. Only header lines reach the driver.
+    subfolders are ignored. Only the first line of each file is read on the driver.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {f.name: f.dataType for f in struct.fields}
