@@ -68,3 +68,25 @@ def test_upsert_law(spark, sf):
     merged = price_book.upsert_price_book(spark, sf)
     whole = price_book.price_book(spark, sf)
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+
+
+def test_one_log_line_per_failure_record(spark, sf):
+    lines = recovery.failure_log_rows(spark, sf)
+    records = recovery.failure_records(spark, sf)
+    assert lines.count() == records.count()
+    assert lines.where("message NOT LIKE 'Request failed at row %'").count() == 0
+    assert lines.select("phase", "run_id", "seq").exceptAll(
+        records.select("phase", "run_id", "seq")).count() == 0
+
+
+def test_download_images_writes_its_tables(spark, sf, scratch_dir):
+    from pricebook.plans import assets
+
+    stored = assets.download_images(spark, sf, scratch_dir)
+    by_name = spark.read.parquet(f"{scratch_dir}/assets_by_file_name")
+    failing = spark.read.parquet(f"{scratch_dir}/failing_urls")
+    shared = spark.read.parquet(f"{scratch_dir}/shared_file_names")
+    assert by_name.count() == stored.where("stored").count()
+    assert failing.count() == stored.where("NOT stored").count()
+    assert shared.where("n_same_name < 2").count() == 0
+    assert stored.where("stored AND n_bytes IS NULL").count() == 0
