@@ -7,16 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebook.llm.labelled import held_out, labelled_sample
 from pricebook.llm.textarrays import LOWER, mixed, slices, text_bytes
-from pricebook.operators.answers import materialize
 
 BUCKET_BITS = 20
 GRAMS = (3, 4, 5)
-#: Labelled documents that the classifier is fitted on at most, half of them for each label.
-TRAINING_ROWS = 20_000
 #: Standard errors by which a feature's share of toxic and of clean documents must differ.
 SEPARATION = 3.0
 #: Signs and white space count as one kind of gap between words.
@@ -71,16 +69,6 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """(text, toxic) of up to ``rows`` labelled documents, drawn by a hash of doc_id, half from each label."""
-    labels = labels.groupBy(F.col("doc_id").cast("bigint").alias("id")).agg(F.max("toxic").alias("toxic"))
-    drawn = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(rows // 2) for k in (0, 1)]
-    # The drawn ids are at most ``rows``, so their table is small at any size of the corpus.
-    drawn = F.broadcast(drawn[0].union(drawn[1]))
-    joined = docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("id"))
-    return materialize(joined.select("text", "toxic").repartition(8), "toxicity-training")
-
-
 def document_frequencies(training: DataFrame) -> np.ndarray:
     """Documents with each bucket: clean ones in the first row, toxic ones in the second."""
 
@@ -156,11 +144,6 @@ def toxicity_score(model: ToxicityModel, spark: SparkSession):
     return score
 
 
-def held_out(doc_id: Column) -> Column:
-    """Every fifth document by a checksum of its id is kept from training, to measure on."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``toxicity`` (0 to 1) to documents, learned from the labels that are not held out.
 
@@ -168,7 +151,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Labels that are null or without a document teach nothing. With only one label in
     the training rows every text scores that label's share.
     """
-    training = training_rows(docs, labels.where(~held_out(F.col("doc_id"))))
+    training = labelled_sample(docs, labels.where(~held_out(F.col("doc_id"))), "toxic")
     return docs.withColumn("toxicity", toxicity_score(fit(training), docs.sparkSession)(F.col("text")))
 
 
