@@ -15,7 +15,7 @@ from pricebook.llm.word_tokens import WordTokens, read_vocabulary, whole_tokens
 SEQUENCE = 4096
 END_OF_DOCUMENT = 2
 #: Bytes of text, and so tokens at most, that one packing group has on average.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 #: Sequences with more free places than this are cut anew.
 SLACK = 32
 PIECES = "doc_id bigint, start bigint, ids binary, doc_tokens bigint"
