@@ -55,36 +55,50 @@ def present(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
 
 
+def spread(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A value for every bucket, zero for those not named."""
+    full = np.zeros(1 << BUCKET_BITS, values.dtype)
+    full[buckets] = values
+    return full
+
+
 @dataclass
 class ToxicityModel:
-    """Weight of each bucket's presence, and the score's constant."""
+    """Weights for the presence of some buckets, and the score's constant."""
 
+    buckets: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def score(self, column: pa.Array) -> np.ndarray:
-        """Probability of being toxic for each text."""
-        row, bucket = present(column, self.weights != 0)
-        total = np.bincount(row, self.weights[bucket], minlength=len(column)) + self.bias
-        return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+    def scores(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """Probability of being toxic for each text of each batch."""
+        weights = spread(self.buckets, self.weights)
+        for batch in batches:
+            row, bucket = present(batch.column("text"), weights != 0)
+            total = np.bincount(row, weights[bucket], minlength=batch.num_rows) + self.bias
+            yield 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def document_frequencies(training: DataFrame) -> np.ndarray:
-    """Documents with each bucket: clean ones in the first row, toxic ones in the second."""
+def telling_buckets(training: DataFrame, clean: int, toxic: int) -> pa.Table:
+    """Buckets whose share of toxic texts stands apart from that of clean ones: bucket, clean, toxic."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for batch in slices(batches):
             row, bucket = present(batch.column("text"), np.ones(1 << BUCKET_BITS, bool))
-            toxic = batch.column("toxic").to_numpy()[row]
+            label = batch.column("toxic").to_numpy()[row]
             for k in (0, 1):
-                counts[k] += np.bincount(bucket[toxic == k], minlength=1 << BUCKET_BITS).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])
+                counts[k] += np.bincount(bucket[label == k], minlength=1 << BUCKET_BITS).astype(np.int32)
+        used = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32)), pa.array(counts[0, used]), pa.array(counts[1, used])], ["bucket", "clean", "toxic"]
+        )
 
-    total = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-    for part in training.mapInArrow(run, "counts binary").toLocalIterator():
-        total += np.frombuffer(part.counts, np.int32).reshape(2, -1)
-    return total
+    counts = training.mapInArrow(run, "bucket int, clean int, toxic int").groupBy("bucket")
+    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
+    error = F.sqrt(share * (1 - share) * (1 / clean + 1 / toxic))
+    return counts.where(F.abs(F.col("toxic") / toxic - F.col("clean") / clean) > SEPARATION * error).toArrow()
 
 
 def fit(training: DataFrame, penalty: float = 1e-3, steps: int = 300) -> ToxicityModel:
@@ -92,16 +106,15 @@ def fit(training: DataFrame, penalty: float = 1e-3, steps: int = 300) -> Toxicit
     sizes = {r.toxic: r["count"] for r in training.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS), float(np.log((toxic + 0.5) / (clean + 0.5))))
-    counts = document_frequencies(training)
-    share = counts.sum(axis=0) / (clean + toxic)
-    error = np.sqrt(share * (1 - share) * (1 / clean + 1 / toxic)) + 1e-12
-    ratio = np.log((counts[1] + 1) / (toxic + 2)) - np.log((counts[0] + 1) / (clean + 2))
-    ratio[np.abs(counts[1] / toxic - counts[0] / clean) < SEPARATION * error] = 0
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log((toxic + 0.5) / (clean + 0.5))))
+    telling = telling_buckets(training, clean, toxic).sort_by("bucket")
+    used, with_clean, with_toxic = (telling.column(c).to_numpy() for c in ("bucket", "clean", "toxic"))
+    ratio = np.log((with_toxic + 1) / (toxic + 2)) - np.log((with_clean + 1) / (clean + 2))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = spread(used, np.ones(len(used), bool))
         for batch in slices(batches):
-            row, bucket = present(batch.column("text"), ratio != 0)
+            row, bucket = present(batch.column("text"), wanted)
             at = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
             found = pa.ListArray.from_arrays(pa.array(at), pa.array(bucket.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([found, batch.column("toxic")], ["buckets", "toxic"])
@@ -111,10 +124,10 @@ def fit(training: DataFrame, penalty: float = 1e-3, steps: int = 300) -> Toxicit
     row = pa.compute.list_parent_indices(buckets).to_numpy()
     column = buckets.flatten().to_numpy()
     label = rows.column("toxic").to_numpy().astype(float)
-    scale = ratio[column]
+    place = np.searchsorted(used, column)
+    scale = ratio[place]
     importance = np.where(label == 1, 0.5 / toxic, 0.5 / clean)
-    used = np.unique(column)
-    weights, bias, place = np.zeros(len(used)), 0.0, np.searchsorted(used, column)
+    weights, bias = np.zeros(len(used)), 0.0
     first, second = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, steps + 1):
         total = np.bincount(row, weights[place] * scale, minlength=len(label)) + bias
@@ -124,11 +137,9 @@ def fit(training: DataFrame, penalty: float = 1e-3, steps: int = 300) -> Toxicit
         second = 0.99 * second + 0.01 * slope**2
         move = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
         weights, bias = weights - move[:-1], bias - move[-1]
-    full = np.zeros(1 << BUCKET_BITS)
-    full[used] = weights * ratio[used]
     # The labels weigh the same while fitting. Half of their real odds goes into the constant,
     # between treating both errors alike and expecting toxic texts as rarely as they are.
-    return ToxicityModel(full, float(bias) + np.log(toxic / clean) / 2)
+    return ToxicityModel(used, weights * ratio, float(bias) + np.log(toxic / clean) / 2)
 
 
 def toxicity_score(model: ToxicityModel, spark: SparkSession):
@@ -138,7 +149,7 @@ def toxicity_score(model: ToxicityModel, spark: SparkSession):
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = [shared.value.score(b.column("text")) for b in slices([pa.record_batch([column], ["text"])])]
+            parts = list(shared.value.scores(slices([pa.record_batch([column], ["text"])])))
             yield pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return score
