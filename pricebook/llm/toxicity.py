@@ -17,6 +17,8 @@ BUCKET_BITS = 20
 GRAMS = (3, 4, 5)
 #: Standard errors by which a feature's share of toxic and of clean documents must differ.
 SEPARATION = 3.0
+#: Log-count ratio that a feature has at least; weaker ones are in most texts and tell little.
+LEAST_RATIO = 1.0
 #: Signs and white space count as one kind of gap between words.
 CHARACTERS = LOWER.copy()
 CHARACTERS[:48] = CHARACTERS[58:65] = CHARACTERS[91:97] = CHARACTERS[123:128] = 32
@@ -110,6 +112,7 @@ def fit(training: DataFrame, penalty: float = 1e-3, steps: int = 300) -> Toxicit
     telling = telling_buckets(training, clean, toxic).sort_by("bucket")
     used, with_clean, with_toxic = (telling.column(c).to_numpy() for c in ("bucket", "clean", "toxic"))
     ratio = np.log((with_toxic + 1) / (toxic + 2)) - np.log((with_clean + 1) / (clean + 2))
+    used, ratio = used[np.abs(ratio) >= LEAST_RATIO], ratio[np.abs(ratio) >= LEAST_RATIO]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = spread(used, np.ones(len(used), bool))
