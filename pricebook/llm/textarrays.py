@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -39,6 +39,9 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa
             stop = max(start + 1, int(np.searchsorted(total, before + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        del batch
+    # A worker waits for its next task; what this one took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +74,7 @@ def word_spans(
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     size = 1 << bits
     up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)

@@ -47,13 +47,13 @@ def gram_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def present(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, bucket) for each wanted bucket that occurs in a text, each pair once."""
-    found = [np.zeros(0, np.int64)]
+    pairs = np.zeros(0, np.int64)
     for buckets, offsets in gram_buckets(column):
         at = np.flatnonzero(wanted[buckets])
         row = np.searchsorted(offsets, at, side="right") - 1
-        found.append((row << BUCKET_BITS) + buckets[at])
-    pairs = np.sort(np.concatenate(found))
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        pairs = np.concatenate([pairs, (row << BUCKET_BITS) + buckets[at]])
+        pairs.sort()
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
 
 
