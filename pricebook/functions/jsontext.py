@@ -17,9 +17,12 @@ def is_json_object(body: Column) -> Column:
     ``json_object_keys`` parses the whole text and is null for invalid JSON and
     for any JSON value that is not an object, so truncated answers and HTML error
     pages are rejected. ``from_json`` cannot be used for this: it is lenient and
-    returns partial results for broken text.
+    returns partial results for broken text. Both functions stop at the end of the
+    first value, so the body is also read as the only member of an array, which fails
+    if anything follows the object.
     """
-    return F.json_object_keys(body).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def is_answer(error: Column, body: Column) -> Column:

@@ -18,6 +18,7 @@ from pricebook.functions.jsontext import is_answer, is_json_object
 from pricebook.functions.numbers import round_price
 from pricebook.functions.text import strip_html_tags
 from pricebook.schemas import (
+    NUMBERS_ONLY,
     COUPON_BODY,
     EQUIVALENTS,
     INFO_BODY,
@@ -42,7 +43,7 @@ def _base(attempts: DataFrame, request_cols: list[str], schema: str) -> DataFram
         *LANDING_COLS,
         *request_cols,
         is_answer(F.col("error"), F.col("body")).alias("is_answer"),
-        F.from_json("body", schema).alias("_p"),
+        F.from_json("body", schema, NUMBERS_ONLY).alias("_p"),
     )
 
 

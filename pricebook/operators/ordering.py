@@ -1,4 +1,4 @@
-"""Order as data: gap-free row numbers without one-task windows, and checked broadcasts.
+"""Order as data: gap-free row numbers without one-task windows.
 
 A window over a whole crawler run puts the run into one task, and one run can hold
 a third of all rows. ``number_rows`` instead numbers rows inside range buckets of
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 # Width of a seq range bucket when numbering rows by seq.
 SEQ_BUCKET = 1 << 12
 
-# Largest row count a side may have to be broadcast after a check.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def number_rows(
     df: DataFrame,
@@ -92,16 +89,6 @@ def seq_bucket(col: str | Column, width: int = SEQ_BUCKET) -> Column:
     return F.floor(c / F.lit(width)).cast("bigint")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting that it is small.
-
-    Used for sides that are small by nature (one row per crawler run) but whose
-    size nothing enforces; above the bound the join is left to the planner.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def batch_of(rank: Column, size: int = 100) -> Column:
     """0-based batch number of a 1-based rank: every batch holds ``size`` rows."""
     return F.floor((rank - F.lit(1)) / F.lit(size)).cast("bigint")

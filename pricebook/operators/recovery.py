@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.operators.answers import latest_per_key, with_answer_flag
-from pricebook.operators.flatten import adj_attempts, explode_rows, price_attempts
-from pricebook.operators.ordering import SEQ_BUCKET, broadcast_if_small, number_rows, seq_bucket
+from pricebook.operators.flatten import adj_attempts, adj_outcome, explode_rows, price_attempts
+from pricebook.operators.ordering import SEQ_BUCKET, number_rows, seq_bucket
 from pricebook.schemas import PHASE_KEYS, PRICE_COLUMNS
 
 ANCHOR_POS = ["anchor_seq", "anchor_result_pos", "anchor_offer_pos"]
@@ -128,6 +128,19 @@ def _as_of_previous(events: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
     )
 
 
+def adj_anchors(adj_responses: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each routing-code failure's nearest earlier first-try success of its run.
+
+    Columns: run_id, seq and anchor_seq (null where the run had no success before).
+    """
+    tried = adj_attempts(adj_responses).where("attempt = 1")
+    success = tried.where(adj_outcome() == "success").select("run_id", "seq").distinct()
+    events = failures.select("run_id", "seq", F.lit(True).alias("is_probe")).unionByName(
+        success.withColumn("is_probe", F.lit(False))
+    )
+    return _as_of_previous(events)
+
+
 def carry_last_success(price_responses: DataFrame, failures: DataFrame | None = None) -> DataFrame:
     """Each price failure record with the last output row of the nearest earlier
     first-try success of the same run (inline and deferred retries never anchor).
@@ -367,11 +380,7 @@ def drop_replayed_rows(price_responses: DataFrame) -> DataFrame:
     ).where(F.col("next_run").isNotNull())
     req = ["seq", "drug_id", "drug_name", "qty"]
     answered = parsed.select(F.col("run_id").alias("prev_run"), *req).distinct()
-    # One row per crawler run: broadcast after a size check, so the join never
-    # shuffles answer rows by run (one run may hold a third of them).
-    next_of = broadcast_if_small(
-        nxt.select(F.col("run_id").alias("prev_run"), F.col("next_run").alias("run_id"))
-    )
+    next_of = nxt.select(F.col("run_id").alias("prev_run"), F.col("next_run").alias("run_id"))
     replay = (
         rows.join(next_of, "run_id")
         .join(answered, ["prev_run", *req], "left_semi")
@@ -417,5 +426,7 @@ def rows_after_cursor(
     cut = cursors.select("run_id").distinct().join(hits, "run_id", "left").select(
         "run_id", F.coalesce("_cut", F.lit(0)).cast("bigint").alias("cursor_seq")
     )
-    cut = broadcast_if_small(cut)
-    return cut.join(work, work["seq"] > cut["cursor_seq"], "inner")
+    # All cursors as one value: every work row is compared in place, without a join.
+    cuts = cut.agg(F.collect_list(F.struct("run_id", "cursor_seq"))).scalar()
+    met = work.withColumn("_cuts", cuts).withColumn("_cut", F.explode("_cuts"))
+    return met.where(F.col("seq") > F.col("_cut.cursor_seq")).select("_cut.*", *work.columns)

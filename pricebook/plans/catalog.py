@@ -155,7 +155,8 @@ def export_in_source_order(spark: SparkSession, landing_dir: str, out_dir: str |
     rows = cat.explode_quantities(cat.combos_from_answers(latest, keep=["seq"]))
     order = [F.col(c).asc_nulls_first() for c in
              ["seq", "concept_id", "drug_name", "form_pos", "dosage_pos", "qty_pos"]]
-    numbered = number_rows(rows, [], order, seq_bucket("seq"))
+    numbered = number_rows(rows, [], order, seq_bucket("seq"),
+                           coarse=lambda b: F.floor(b / F.lit(4096)))
     export = numbered.select("row_no", *COMBO_EXPLODED_COLUMNS)
     export.repartitionByRange("row_no").sortWithinPartitions("row_no").write.parquet(
         f"{out}/combos_exploded_export"

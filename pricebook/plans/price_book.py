@@ -12,7 +12,7 @@ from pricebook.functions.jsontext import is_answer
 from pricebook.operators import catalog as cat
 from pricebook.operators import prices as pr
 from pricebook.operators import worklists as wl
-from pricebook.schemas import ADJ_ROW_COLUMNS, PRICE_BODY, PRICE_COLUMNS
+from pricebook.schemas import ADJ_ROW_COLUMNS, NUMBERS_ONLY, PRICE_BODY, PRICE_COLUMNS
 from pricebook.session import new_run_dir
 from pricebook.sources.stage_files import (
     append_parquet,
@@ -68,7 +68,7 @@ def round_price(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every offer of every answer with a results array: raw price and cents."""
     responses = Landing(spark, landing_dir).price_responses
     answers = responses.where(is_answer(F.col("error"), F.col("body"))).select(
-        "response_id", F.from_json("body", PRICE_BODY).alias("_p")
+        "response_id", F.from_json("body", PRICE_BODY, NUMBERS_ONLY).alias("_p")
     )
     # Outer generators plus filters on their output: an inner posexplode would
     # make the optimizer push a size() filter, and the JSON parse with it, below
@@ -148,7 +148,7 @@ def build_price_book(spark: SparkSession, landing_dir: str, out_dir: str | None
     responses = landing.price_responses
     outside = responses.select(*PRICE_KEY).distinct().join(work, PRICE_KEY, "left_anti")
     save_table(outside, f"{out}/price_requests_outside_work_list")
-    latest = pr.latest_price_answers(responses.join(work, PRICE_KEY, "left_semi"))
+    latest = pr.latest_price_answers(responses).join(work, PRICE_KEY, "left_semi")
     latest = save_table(latest, f"{out}/_latest_price_answers")
     save_table(
         latest.where(F.col("dead_reason").isNotNull()).select(

@@ -114,12 +114,14 @@ def failure_log_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
             "drug_name", "drug_id", "qty", F.coalesce("error", F.lit("unknown")),
         ).alias("message"),
     )
-    adj = rc.failure_records(landing.adj_responses, "adj").select(
+    fails = rc.failure_records(landing.adj_responses, "adj")
+    anchors = rc.adj_anchors(landing.adj_responses, fails)
+    adj = fails.join(anchors, ["run_id", "seq"], "left").select(
         "phase", "run_id", "seq",
         F.format_string(
             "Request failed at row %s for Drug: %s (drug_id %s, qty %s, pharmacy %s, type %s). "
             "Error: %s",
-            F.col("seq").cast("string"), "drug_name", "drug_id", "qty",
+            F.coalesce(F.col("anchor_seq").cast("string"), F.lit("none")), "drug_name", "drug_id", "qty",
             F.coalesce(F.col("pharmacy_id").cast("string"), F.lit("none")), "type",
             F.coalesce("error", F.lit("unknown")),
         ).alias("message"),
@@ -225,7 +227,8 @@ def _price_work(combo_responses: DataFrame) -> DataFrame:
     ).withColumnRenamed("seq", "request_seq")
     order = [F.col(c).asc_nulls_first() for c in
              ["request_seq", "concept_id", "drug_name", "form_pos", "dosage_pos", "qty_pos"]]
-    numbered = number_rows(rows, [], order, seq_bucket("request_seq"), name="seq")
+    numbered = number_rows(rows, [], order, seq_bucket("request_seq"), name="seq",
+                           coarse=lambda b: F.floor(b / F.lit(4096)))
     return numbered.select("seq", "drug_id", "drug_name", "qty")
 
 

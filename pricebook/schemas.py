@@ -65,6 +65,9 @@ EQUIVALENTS = (
     "struct<drug_id: bigint, quantities: array<bigint>>>>>>>"
 )
 
+# Parser option: "NaN" and "Infinity" are text, not prices.
+NUMBERS_ONLY = {"allowNonNumericNumbers": "false"}
+
 PRICE_BODY = (
     f"{ERRORS_FIELD}, data struct<apiV4Prices: struct<results: array<struct<"
     "pharmacy: struct<id: bigint, name: string>, "

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricebook.schemas import REQUEST_PREFIX
 
-LINE_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}),(\d{3}) - ([A-Z]+) - (.*)$"
+LINE_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}),(\d{3}) - ([A-Z]+) - (.*)\z"
 PARAMS_SCHEMA = (
     "drug_name string, drug_id bigint, qty bigint, pharmacy_id bigint, type string"
 )

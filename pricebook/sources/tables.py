@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricebook.schemas import LANDED
@@ -23,39 +22,17 @@ def landed_schema(name: str) -> StructType:
 def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """One landed table with its declared columns and types.
 
-    A table that arrives as fewer scan partitions than the cluster has cores
-    (a single large file with one row group) is spread out first, one task per
-    ``PARSE_SPLIT_BYTES`` of files up to the core count, since parsing answer
-    bodies is the expensive step and cannot be split inside a row group. Small
-    tables stay as they are, and tables landed as many files keep their scan
-    partitions and are not shuffled.
+    The declared schema is given to the reader, so landed times are read as UTC in any
+    session time zone. Scan partitions follow the files. Where a landing folder holds
+    one large file per table, set ``spark.pricebook.landingPartitions`` to spread its
+    rows over so many tasks before bodies are parsed; it is off by default.
     """
-    df = spark.read.parquet(f"{landing_dir.rstrip('/')}/{name}.parquet")
-    schema = landed_schema(name)
-    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    cores = spark.sparkContext.defaultParallelism
-    scan_partitions = df.rdd.getNumPartitions()
-    if scan_partitions < cores:
-        wanted = min(cores, max(1, -(-_input_bytes(spark, df) // PARSE_SPLIT_BYTES)))
-        if wanted > scan_partitions:
-            df = df.repartition(wanted)
-    return df
-
-
-# Compressed Parquet bytes per parsing task when a table must be spread out
-# (answer bodies expand roughly tenfold when decompressed and parsed).
-PARSE_SPLIT_BYTES = 512 * 1024
-
-
-def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files behind ``df`` (listed on the driver, no job)."""
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jvm = spark.sparkContext._jvm
-    total = 0
-    for path in df.inputFiles():
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        total += hpath.getFileSystem(conf).getFileStatus(hpath).getLen()
-    return total
+    df = spark.read.schema(landed_schema(name)).parquet(f"{landing_dir.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
+
+
+PARTITIONS_CONF = "spark.pricebook.landingPartitions"
 
 
 @dataclass(frozen=True)
