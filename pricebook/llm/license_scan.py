@@ -89,7 +89,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
 
     Columns: doc_id, license, coverage (share of the template's words that match, at
     least ``coverage``), start and end in words, start_byte and end_byte in the UTF-8
-    text. Where finds of one template overlap, the fullest and then the first stands.
+    text. Where finds overlap, the one stands that has the most matched words, less those
+    that are missing or added, so a variant of a licence is not taken for its sibling.
     Templates need ``GRAM`` words at least; shorter ones are not found. Null and empty
     texts give no rows, and repeated rows give their rows again. Documents are scanned
     whole, in place, without a shuffle. Only doc_id and text are read.
@@ -105,10 +106,11 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
                 a, b = words.first[row], words.first[row + 1]
                 matched, first, last = align(index.words[k], words.hashes[a:b], start - int(a))
                 if matched >= coverage * len(index.words[k]):
-                    found.append((row, k, len(index.words[k]) - matched, first, last))
+                    missed, added = len(index.words[k]) - matched, last - first - matched
+                    found.append((row, first, last, matched - missed - added, k, missed))
             if not found:
                 continue
-            row, k, missed, first, last = np.array(best_apart(found)).T
+            row, first, last, _, k, missed = np.array(best_apart(found)).T
             origin = words.offsets[row]
             sizes = np.array([len(w) for w in index.words])
             yield pa.RecordBatch.from_arrays(
@@ -127,12 +129,15 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, MATCHES)
 
 
-def best_apart(found: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """Of overlapping finds of one template in one text, the fullest and then the first."""
-    kept: list[tuple[int, int, int, int, int]] = []
-    for find in sorted(set(found), key=lambda f: (f[0], f[1], f[3], f[2])):
-        if kept and kept[-1][:2] == find[:2] and find[3] < kept[-1][4]:
-            if find[2] < kept[-1][2]:
+def best_apart(found: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Of overlapping finds in a text, the one with the highest score; of equal ones the first.
+
+    A find begins with text, start, end and score.
+    """
+    kept: list[tuple[int, ...]] = []
+    for find in sorted(set(found)):
+        if kept and kept[-1][0] == find[0] and find[1] < kept[-1][2]:
+            if find[3] > kept[-1][3]:
                 kept[-1] = find
         else:
             kept.append(find)

@@ -32,7 +32,7 @@ def test_planted_templates(spark):
         part = texts[key[0]].encode()[row.start_byte : row.end_byte].decode()
         assert row.start == start and row.coverage > 0.9
         assert length - 2 <= len(part.split()) <= length
-    assert all(texts[d] for d, _ in found)
+    assert found.keys() - {(None, "all-rights-reserved")} == expected.keys()  # no sibling licences
 
 
 def test_repeats_and_empty_table(spark):
