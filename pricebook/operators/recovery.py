@@ -13,10 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebook.operators.answers import latest_per_key, with_answer_flag
-from pricebook.operators.flatten import adj_attempts, adj_outcome, explode_rows, price_attempts
+from pricebook.operators.answers import latest_per_key, materialize, with_answer_flag
+from pricebook.operators.flatten import (
+    adj_attempts,
+    combo_attempts,
+    explode_rows,
+    info_attempts,
+    price_attempts,
+)
 from pricebook.operators.ordering import SEQ_BUCKET, number_rows, seq_bucket
-from pricebook.schemas import PHASE_KEYS, PRICE_COLUMNS
+from pricebook.schemas import INFO_COLUMNS, PHASE_KEYS, PRICE_COLUMNS
 
 ANCHOR_POS = ["anchor_seq", "anchor_result_pos", "anchor_offer_pos"]
 
@@ -33,16 +39,73 @@ def parsed_prices(attempts: DataFrame) -> DataFrame:
 
 def _answer_flagged(attempts: DataFrame) -> DataFrame:
     return attempts if "is_answer" in attempts.columns else with_answer_flag(attempts)
+
+
 MATCH_COLUMNS = ["drug_id", "drug_name", "qty", "pharmacy_id", "pharmacy_name", "type", "price"]
 
+REQUEST_COLUMNS = {
+    "drug_name": "string", "drug_id": "bigint", "qty": "bigint", "pharmacy_id": "bigint",
+    "type": "string",
+}
+# Columns on which an anchor is looked up among the rows of its run.
+PHASE_MATCH = {
+    "info": INFO_COLUMNS,
+    "combos": ["drug_id", "drug_name", "generic_status", "form", "dosage", "qtys"],
+    "prices": MATCH_COLUMNS,
+    "adj": ["drug_id", "drug_name", "qty", "pharmacy_id", "group_id", "bin", "pcn"],
+}
+# Order of a run's output rows.
+PHASE_ORDER = {
+    "info": ["seq", "attempt", "response_id"],
+    "combos": ["seq", "attempt", "response_id", "form_pos", "dosage_pos"],
+    "prices": ["seq", "result_pos", "offer_pos", "response_id"],
+    "adj": ["seq", "attempt", "response_id"],
+}
+
+
+def phase_attempts(attempts: DataFrame, phase: str) -> DataFrame:
+    """Each landed attempt of a phase once, parsed, with the rows its answer gives alone.
+
+    ``rows`` is null where the attempt gives none: no answer, a dead letter or, for
+    info, an answer with errors (which is no dead letter either). Parsed input passes
+    through.
+    """
+    if "rows" in attempts.columns:
+        return attempts
+    if phase == "prices":
+        parsed = price_attempts(attempts)
+    elif phase == "combos":
+        good = F.col("is_answer") & F.col("dead_reason").isNull()
+        parsed = combo_attempts(attempts).withColumn("rows", F.when(good, F.col("rows")))
+    elif phase == "info":
+        parsed = info_attempts(attempts).withColumn(
+            "dead_reason", F.when(~F.col("has_errors"), F.col("dead_reason"))
+        )
+        good = F.col("is_answer") & ~F.col("has_errors") & F.col("dead_reason").isNull()
+        fields = INFO_COLUMNS[1:]
+        parsed = parsed.withColumn("rows", F.when(good, F.array(F.struct(*fields)))).drop(*fields)
+    else:
+        fields = ["group_id", "bin", "pcn"]
+        good = F.col("is_answer") & F.col("dead_reason").isNull()
+        parsed = adj_attempts(attempts)
+        parsed = parsed.withColumn("rows", F.when(good, F.array(F.struct(*fields)))).drop(*fields)
+    return parsed.dropDuplicates(["response_id"])
+
+
+def phase_rows(parsed: DataFrame, phase: str) -> DataFrame:
+    """One row per flattened row of each parsed attempt, with its landing columns."""
+    fields = parsed.schema["rows"].dataType.elementType.names
+    request = [k for k in PHASE_KEYS[phase] if k not in fields]
+    return explode_rows(parsed, ["run_id", "seq", "attempt", "response_id", *request])
+
 
 # -------------------------------------------------------------------- failures
 
 def failure_records(responses: DataFrame, phase: str) -> DataFrame:
     """Requests of a run whose first try and inline retry were both exceptions.
 
-    One row per (run_id, seq): phase, the request columns (pharmacy_id and type
-    null for prices) and the inline retry's error text. Only exception rows of
+    One row per (run_id, seq): phase, the request columns (null where the phase has
+    none) and the inline retry's error text. Only exception rows of
     attempts 1 and 2 are aggregated, so the shuffle carries a few narrow rows.
     """
     keys = PHASE_KEYS[phase]
@@ -62,13 +125,10 @@ def failure_records(responses: DataFrame, phase: str) -> DataFrame:
         F.lit(phase).alias("phase"),
         "run_id",
         "seq",
-        "drug_name",
-        "drug_id",
-        "qty",
-        (F.col("pharmacy_id") if "pharmacy_id" in keys else F.lit(None).cast("bigint")).alias(
-            "pharmacy_id"
-        ),
-        (F.col("type") if "type" in keys else F.lit(None).cast("string")).alias("type"),
+        *[
+            (F.col(c) if c in keys else F.lit(None)).cast(kind).alias(c)
+            for c, kind in REQUEST_COLUMNS.items()
+        ],
         "error",
     )
 
@@ -128,13 +188,13 @@ def _as_of_previous(events: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
     )
 
 
-def adj_anchors(adj_responses: DataFrame, failures: DataFrame) -> DataFrame:
-    """Each routing-code failure's nearest earlier first-try success of its run.
+def anchor_seqs(attempts: DataFrame, phase: str, failures: DataFrame) -> DataFrame:
+    """Each failure's nearest smaller seq of its run whose first try gave rows.
 
     Columns: run_id, seq and anchor_seq (null where the run had no success before).
     """
-    tried = adj_attempts(adj_responses).where("attempt = 1")
-    success = tried.where(adj_outcome() == "success").select("run_id", "seq").distinct()
+    tried = phase_attempts(attempts, phase).where("attempt = 1")
+    success = tried.where(F.size("rows") > 0).select("run_id", "seq").distinct()
     events = failures.select("run_id", "seq", F.lit(True).alias("is_probe")).unionByName(
         success.withColumn("is_probe", F.lit(False))
     )
@@ -253,110 +313,112 @@ def locate_anchors(anchored: DataFrame, output: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ retry round
 
-def latest_deferred(responses: DataFrame, failures: DataFrame, phase: str) -> DataFrame:
-    """The latest attempt-3 row (answer or not) of each failure record's run and seq."""
-    third = responses.where(F.col("attempt") == 3).join(
-        failures.select("run_id", "seq"), ["run_id", "seq"], "left_semi"
-    )
-    if "dead_reason" in third.columns:
-        parsed = third
-    else:
-        parsed = price_attempts(third) if phase == "prices" else adj_attempts(third)
-    payload = ["response_id", "fetched_at", "is_answer", "dead_reason"]
-    if phase == "prices":
-        payload += ["rows"]
-    return latest_per_key(parsed, ["run_id", "seq"], payload)
-
-
 def merge_retry_round(responses: DataFrame, phase: str) -> DataFrame:
     """Outcome of the deferred retry of each failure record of a phase.
 
-    'recovered' when the latest attempt-3 row is an answer that is not a dead
-    letter (with the number of rows it yields: price rows, or 1 for adj),
-    'dead_letter' when it is a dead-letter answer, else 'failed'.
+    The latest attempt-3 row of the same run and seq decides: 'recovered' when it is an
+    answer that is not a dead letter (with the number of rows it yields), 'dead_letter'
+    when it is one, else 'failed'. ``retry_response_id`` names that row.
     """
-    fails = failure_records(responses, phase)
-    third = latest_deferred(responses, fails, phase)
-    joined = fails.join(third, ["run_id", "seq"], "left")
-    answer = F.coalesce(F.col("is_answer"), F.lit(False))
+    parsed = phase_attempts(responses, phase)
+    fails = failure_records(parsed, phase)
+    third = parsed.where("attempt = 3").withColumn("n_rows", F.coalesce(F.size("rows"), F.lit(0)))
+    third = latest_per_key(third.withColumn("_answer", F.col("is_answer")), ["run_id", "seq"],
+                           ["response_id", "_answer", "dead_reason", "n_rows"])
+    answer = F.coalesce(F.col("_answer"), F.lit(False))
     outcome = (
         F.when(answer & F.col("dead_reason").isNull(), "recovered")
         .when(answer, "dead_letter")
         .otherwise("failed")
     )
-    n_rows = F.coalesce(F.size("rows"), F.lit(0)) if phase == "prices" else F.lit(1)
-    return joined.select(
-        "phase", "run_id", "seq", "drug_id", "drug_name", "qty", "pharmacy_id",
+    return fails.join(third, ["run_id", "seq"], "left").select(
+        "phase", "run_id", "seq", *REQUEST_COLUMNS,
         outcome.alias("outcome"),
-        F.when(outcome == "recovered", n_rows).otherwise(0).cast("int").alias("recovered_rows"),
+        F.when(outcome == "recovered", F.col("n_rows")).otherwise(0).cast("int").alias("recovered_rows"),
         F.col("response_id").alias("retry_response_id"),
         "error",
     )
 
 
-def recovered_rows(price_responses: DataFrame, failures: DataFrame) -> DataFrame:
-    """Price rows of the recovering attempt-3 answer of each failure record."""
-    third = latest_deferred(price_responses, failures, "prices")
-    good = third.where(F.col("is_answer") & F.col("dead_reason").isNull())
-    keyed = good.join(failures.select("run_id", "seq", "drug_id", "drug_name", "qty"),
-                      ["run_id", "seq"])
-    return explode_rows(keyed, ["run_id", "seq", "response_id", "drug_id", "drug_name", "qty"]
-                        ).select("run_id", "seq", "response_id", *PRICE_COLUMNS)
+def retried_failures(responses: DataFrame, phase: str) -> DataFrame:
+    """``merge_retry_round`` with each failure's ``anchor_seq``, written once.
 
+    Failures are few next to attempts, and repairs need them in several places.
+    """
+    parsed = phase_attempts(responses, phase)
+    outcomes = merge_retry_round(parsed, phase)
+    anchors = anchor_seqs(parsed, phase, failure_records(parsed, phase))
+    return materialize(outcomes.join(anchors, ["run_id", "seq"], "left"), f"retried-{phase}")
 
-def splice_recovered(price_responses: DataFrame) -> DataFrame:
-    """Each run's price output with recovered rows placed after their anchors.
 
-    Null-anchor groups go before all original rows, a group whose anchor is
-    'unique' right after its anchor row, 'missing' and 'ambiguous' groups after
-    all rows; groups at one place keep group order, rows within a group go by
-    (seq, result_pos, offer_pos). Rows are then numbered per run (row_no).
-    """
-    price_responses = parsed_prices(price_responses)
-    output = run_output(price_responses)
-    fails = failure_records(price_responses, "prices")
-    anchored = carry_last_success(price_responses, fails)
-    grouped = group_failures(anchored)
-    located = locate_anchors(anchored, output)
-    recovered = recovered_rows(price_responses, fails)
-
-    loc = located.select(*[F.col(c).alias(f"_l_{c}") for c in ["run_id", *ANCHOR_POS]], "status")
-    g = grouped.join(loc, _eq_null_safe(grouped, ["run_id", *ANCHOR_POS], "_l_"), "left")
-    status = F.when(F.col("anchor_seq").isNull(), "none").otherwise(F.col("status"))
-    g = g.select("run_id", "seq", "group_no", *ANCHOR_POS, status.alias("anchor_status"))
-    rec = recovered.join(g, ["run_id", "seq"])
-    place = (
-        F.when(F.col("anchor_status") == "none", 0)
-        .when(F.col("anchor_status") == "unique", 1)
-        .otherwise(2)
+def recovered_rows(responses: DataFrame, phase: str, retried: DataFrame) -> DataFrame:
+    """The flattened rows of the answers that recovered a failure, with its anchor columns."""
+    found = retried.where("outcome = 'recovered'").select(
+        F.col("retry_response_id").alias("response_id"),
+        *[c for c in retried.columns if c.startswith("anchor_")],
     )
-    rec = rec.select(
-        "run_id", "seq", F.lit(3).alias("attempt"), "result_pos", "offer_pos",
-        F.lit(True).alias("is_recovered"), "anchor_status",
-        place.alias("_place"),
-        F.when(place == 1, F.col("anchor_seq")).otherwise(F.col("group_no").cast("bigint")).alias("_s1"),
-        F.when(place == 1, F.col("anchor_result_pos")).alias("_s2"),
-        F.when(place == 1, F.col("anchor_offer_pos")).alias("_s3"),
-        F.lit(1).alias("_sub"),
-        F.col("group_no").alias("_g"),
-        F.col("response_id").alias("_rid"),
-    )
-    orig = output.select(
-        "run_id", "seq", "attempt", "result_pos", "offer_pos",
-        F.lit(False).alias("is_recovered"), F.lit(None).cast("string").alias("anchor_status"),
-        F.lit(1).alias("_place"), F.col("seq").alias("_s1"), F.col("result_pos").alias("_s2"),
-        F.col("offer_pos").alias("_s3"), F.lit(0).alias("_sub"), F.lit(None).cast("int").alias("_g"),
-        F.col("response_id").alias("_rid"),
+    return phase_rows(phase_attempts(responses, phase).where("attempt = 3"), phase).join(found, "response_id")
+
+
+def located_failures(rows: DataFrame, phase: str, retried: DataFrame) -> DataFrame:
+    """Add ``anchor_status`` and ``anchor_at``, the anchor's place in its run's order.
+
+    The anchor is the last row of the first try at ``anchor_seq``. It is 'unique' when
+    one row of the run equals it on the phase's match columns, 'missing' without one
+    (nulls and pharmacy 0 never match) and 'ambiguous' with more; 'none' means that
+    there is no anchor.
+    """
+    match, place = PHASE_MATCH[phase], F.struct(*PHASE_ORDER[phase])
+    wanted = retried.select("run_id", F.col("anchor_seq").alias("seq")).distinct()
+    anchors = (
+        rows.where("attempt = 1")
+        .join(wanted, ["run_id", "seq"])
+        .groupBy("run_id", F.col("seq").alias("anchor_seq"))
+        .agg(F.max(place).alias("anchor_at"), F.max_by(F.struct(*match), place).alias("_row"))
     )
-    rows = orig.unionByName(rec)
-    order = [F.col(c).asc_nulls_first() for c in
-             ["_place", "_s1", "_s2", "_s3", "_sub", "_g", "seq", "result_pos", "offer_pos", "_rid"]]
-    bucket = F.col("_place").cast("bigint") * F.lit(1 << 40) + seq_bucket("_s1")
-    numbered = number_rows(rows, ["run_id"], order, bucket)
-    return numbered.select(
-        "run_id", "row_no", "seq", "attempt", "result_pos", "offer_pos", "is_recovered",
-        "anchor_status",
+    keys = anchors.select("run_id", "anchor_seq", "_row.*")
+    candidates = rows.where("pharmacy_id != 0") if "pharmacy_id" in match else rows
+    matches = candidates.join(keys, ["run_id", *match]).groupBy("run_id", "anchor_seq").count()
+    status = F.when(F.col("count").isNull(), "missing").when(F.col("count") == 1, "unique")
+    located = anchors.join(matches, ["run_id", "anchor_seq"], "left").select(
+        "run_id", "anchor_seq", "anchor_at", status.otherwise("ambiguous").alias("anchor_status")
     )
+    return retried.join(located, ["run_id", "anchor_seq"], "left").fillna("none", "anchor_status")
+
+
+def splice_recovered(
+    responses: DataFrame, phase: str = "prices", retried: DataFrame | None = None
+) -> DataFrame:
+    """Each run's output with the rows of recovered failures placed after their anchors.
+
+    Original rows are those of first tries and inline retries. Recovered rows without
+    an anchor go before them, those with a unique anchor right after it, and the others
+    to the end. Anchors never go back as seq grows, so recovered rows at one place are
+    in their own order. Rows are then numbered per run (``row_no``). ``retried`` is the
+    result of ``retried_failures``, if there is one already.
+    """
+    parsed = phase_attempts(responses, phase)
+    retried = retried_failures(parsed, phase) if retried is None else retried
+    original = phase_rows(parsed.where("attempt in (1, 2)"), phase)
+    located = materialize(located_failures(original, phase, retried), f"located-{phase}")
+    recovered = recovered_rows(parsed, phase, located)
+    status = F.col("anchor_status")
+    recovered = recovered.drop("anchor_seq").withColumns({
+        "is_recovered": F.lit(True),
+        "_place": F.when(status == "none", 0).when(status == "unique", 1).otherwise(2),
+        "anchor_at": F.when(status == "unique", F.col("anchor_at")),
+    })
+    original = original.withColumns({
+        "anchor_status": F.lit(None).cast("string"),
+        "is_recovered": F.lit(False),
+        "_place": F.lit(1),
+        "anchor_at": F.struct(*PHASE_ORDER[phase]),
+    })
+    rows = original.unionByName(recovered)
+    order = [F.col(c).asc_nulls_first() for c in ["_place", "anchor_at", "is_recovered", *PHASE_ORDER[phase]]]
+    seq = F.coalesce(F.col("anchor_at.seq"), F.col("seq"))
+    bucket = F.col("_place").cast("bigint") * F.lit(1 << 40) + seq_bucket(seq)
+    return number_rows(rows, ["run_id"], order, bucket).drop("_place", "anchor_at")
 
 
 # ------------------------------------------------------------------ replays

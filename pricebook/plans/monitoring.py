@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.functions.jsontext import is_answer
+from pricebook.functions.jsontext import is_answer, is_json_object
+from pricebook.functions.urls import url_path
 from pricebook.operators import catalog as cat
 from pricebook.operators import prices as pr
 from pricebook.operators import runlog as rl
 from pricebook.schemas import PHASE_KEYS, PHASE_TABLE
 from pricebook.sources import run_log as logs
+from pricebook.session import new_run_dir
 from pricebook.sources.listing import extract_listing_names
+from pricebook.sources.stage_files import save_table
 from pricebook.sources.tables import Landing
 
 
@@ -100,3 +103,68 @@ def stage_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def audit_run_logs(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per run, how many of its logged requests landed and how many landed without a log line.
+
+    A crash between logging and writing loses a request; the ``lost_requests`` table
+    lists those, so that they can be sent again.
+    """
+    out = out_dir or new_run_dir(spark, "audit_run_logs")
+    landing = Landing(spark, landing_dir)
+    fields = {f: t for f, t in (part.split() for part in logs.PARAMS_SCHEMA.split(", "))}
+    lines = logs.parse_run_log(landing.run_log).where(F.col("phase").isin(*PHASE_TABLE))
+    sent = F.coalesce(is_json_object(logs.request_params_text(F.col("message"))), F.lit(False))
+    keyed = {c: [p for p, keys in PHASE_KEYS.items() if c in keys] for c in fields}
+    seen = lines.select(
+        "phase", "run_id", *[F.when(sent & F.col("phase").isin(*keyed[c]), F.col(c)).alias(c) for c in fields],
+        sent.alias("logged"), F.lit(False).alias("landed"),
+    )
+    for phase, name in PHASE_TABLE.items():
+        keys = PHASE_KEYS[phase]
+        seen = seen.unionByName(
+            landing.table(name).select(
+                F.lit(phase).alias("phase"), "run_id",
+                *[(F.col(c) if c in keys else F.lit(None).cast(t)).alias(c) for c, t in fields.items()],
+                F.lit(False).alias("logged"), F.lit(True).alias("landed"),
+            )
+        )
+    requests = seen.groupBy("phase", "run_id", *fields).agg(
+        F.bool_or("logged").alias("logged"), F.bool_or("landed").alias("landed")
+    )
+    requests = save_table(requests, f"{out}/requests")
+    save_table(requests.where("logged and not landed").drop("logged", "landed"), f"{out}/lost_requests")
+    return requests.groupBy("phase", "run_id").agg(
+        F.count_if("logged").alias("logged"),
+        F.count_if("landed").alias("landed"),
+        F.count_if(F.expr("logged and not landed")).alias("lost"),
+        F.count_if(F.expr("landed and not logged")).alias("unlogged"),
+    )
+
+
+def listing_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per crawl and letter: pages of the listing, how many are missing, and whether it is complete.
+
+    The greatest page number asked for, whatever came back, tells how many pages a
+    letter has. Pages without a number are page 1.
+    """
+    pages = Landing(spark, landing_dir).listing_pages
+    query = F.concat(F.lit("&"), F.regexp_extract("url", r"(?s)^[^?#]*\?([^#]*)", 1))
+    number = F.when(query.contains("&page="), F.regexp_extract(query, r"&page=([^&]*)", 1)).otherwise("1")
+    asked = pages.select(
+        "run_id", "status",
+        F.substring_index(url_path(F.col("url")), "/", -1).alias("letter"),
+        F.when(number.rlike(r"^[0-9]+\z"), number.try_cast("bigint")).alias("page"),
+    ).where("page > 0")
+    counted = asked.groupBy("run_id", "letter").agg(
+        F.max("page").alias("pages"), F.count_distinct(F.when(F.col("status") == 200, F.col("page"))).alias("got")
+    )
+    letters = F.explode(F.array(*[F.lit(chr(c)) for c in range(ord("a"), ord("z") + 1)]))
+    owed = pages.select("run_id").distinct().select("run_id", letters.alias("letter"))
+    found = F.coalesce("pages", F.lit(0))
+    missing = found - F.coalesce("got", F.lit(0))
+    return owed.join(counted, ["run_id", "letter"], "left").select(
+        "run_id", "letter", found.cast("bigint").alias("pages"), missing.cast("bigint").alias("missing"),
+        ((found > 0) & (missing == 0)).alias("complete"),
+    )

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.numbers import round_price as round_to_cents
 from pricebook.functions.jsontext import is_answer
+from pricebook.functions.urls import local_image_path
 from pricebook.operators import catalog as cat
 from pricebook.operators import prices as pr
 from pricebook.operators import worklists as wl
+from pricebook.operators.answers import materialize
+from pricebook.operators.ordering import number_rows, seq_bucket
+from pricebook.operators.recovery import phase_attempts
 from pricebook.schemas import ADJ_ROW_COLUMNS, NUMBERS_ONLY, PRICE_BODY, PRICE_COLUMNS
 from pricebook.session import new_run_dir
 from pricebook.sources.stage_files import (
@@ -317,3 +321,68 @@ def price_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
         prev.alias("previous_coupon"),
         (F.col("best_coupon") - prev).cast("decimal(13,2)").alias("change"),
     )
+
+
+def publish_coupon_cards(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The finished coupon table: each coupon's drug, form, dosage, pharmacy, price and codes.
+
+    A coupon appears once per form and dosage that lists its drug id and quantity.
+    Coupons without codes yet, or outside the catalogue's forms, are left out; names
+    without an info row keep their coupons with null info columns.
+    """
+    out = out_dir or new_run_dir(spark, "publish_coupon_cards")
+    landing = Landing(spark, landing_dir)
+    offers = pr.coupon_rows(pr.price_book(landing.price_responses)).where("pharmacy_id is not null")
+    codes = pr.flatten_adjudication(landing.adj_responses)
+    listed = cat.combos_exploded(landing.combo_responses).drop("qty_pos").distinct()
+    info = cat.flatten_info(landing.info_responses).select(
+        F.col("drug_id").alias("concept_id"), "drug_name", "drug_class", "sub_name", "schedule",
+        local_image_path(F.col("image_url")).alias("image_path"),
+    )
+    cards = offers.join(codes, pr.ADJ_KEY).join(listed, PRICE_KEY).join(info, ["concept_id", "drug_name"], "left")
+    return save_table(
+        cards.select(
+            "concept_id", "drug_name", "drug_class", "sub_name", "schedule", "image_path", "generic_status",
+            "form", "dosage", "form_pos", "dosage_pos", "drug_id", "qty", "pharmacy_id", "pharmacy_name",
+            "price", "group_id", "bin", "pcn", "result_pos", "offer_pos",
+        ),
+        f"{out}/coupon_cards",
+    )
+
+
+def track_price_history(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From when to when each pharmacy offered each drug and quantity at which price.
+
+    Each answer of a request states one price per pharmacy and offer type, its lowest.
+    A period is a series of consecutive answers that state the same one; it ends with
+    the request's next answer, also if that one states none, and is open without one.
+    Answers are numbered per request in day buckets, so a request priced very often
+    doesn't meet in one task.
+    """
+    out = out_dir or new_run_dir(spark, "track_price_history")
+    attempts = phase_attempts(Landing(spark, landing_dir).price_responses, "prices").where("is_answer")
+    answers = materialize(attempts.select("response_id", "fetched_at", *PRICE_KEY, "is_placeholder", "rows"), "priced")
+    day = F.floor(F.unix_seconds("fetched_at") / 86400)
+    numbered = number_rows(answers.select("response_id", "fetched_at", *PRICE_KEY), PRICE_KEY,
+                           [F.col("fetched_at"), F.col("response_id")], day, name="answer_no")
+    numbered = materialize(numbered, "numbered-answers")
+    offer = [*PRICE_KEY, "pharmacy_id", "type"]
+    offers = answers.where("not is_placeholder").select("response_id", F.explode_outer("rows").alias("row"))
+    offers = offers.where("row is not null").groupBy("response_id", "row.pharmacy_id", "row.type").agg(
+        F.min("row.price").alias("price")
+    )
+    stated = offers.join(numbered, "response_id")
+    ranked = number_rows(stated, [*offer, "price"], [F.col("answer_no")], seq_bucket("answer_no"), name="same_no")
+    periods = ranked.groupBy(*offer, "price", F.col("answer_no") - F.col("same_no")).agg(
+        F.min_by("response_id", "answer_no").alias("response_id"),
+        F.min("fetched_at").alias("valid_from"),
+        (F.max("answer_no") + 1).alias("answer_no"),
+        F.count("*").alias("n_answers"),
+    )
+    following = numbered.select(*PRICE_KEY, "answer_no", F.col("fetched_at").alias("valid_to"))
+    return save_table(
+        periods.join(following, [*PRICE_KEY, "answer_no"], "left").select(
+            *offer, "price", "response_id", "valid_from", "valid_to", "n_answers"
+        ),
+        f"{out}/price_history",
+    )

@@ -9,14 +9,14 @@ from pricebook.operators import catalog as cat
 from pricebook.operators import prices as pr
 from pricebook.operators import recovery as rc
 from pricebook.operators.answers import is_exception, materialize
-from pricebook.operators.flatten import price_attempts
+from pricebook.operators.flatten import combo_attempts
 from pricebook.operators.ordering import batch_of, number_rows, seq_bucket
 from pricebook.operators.outcomes import dead_letter_report as dead_letters_of
 from pricebook.operators.outcomes import split_outcomes as outcomes_of
 from pricebook.operators.runlog import last_request_params
-from pricebook.schemas import PHASE_KEYS
+from pricebook.schemas import PHASE_KEYS, PHASE_TABLE
 from pricebook.session import new_run_dir
-from pricebook.sources.stage_files import read_current, write_new_version
+from pricebook.sources.stage_files import read_current, save_table, write_new_version
 from pricebook.sources.tables import Landing
 
 ANCHOR_OUT = [
@@ -59,10 +59,14 @@ def failure_records(spark: SparkSession, landing_dir: str, out_dir: str | None =
     )
 
 
+def parsed_attempts(spark: SparkSession, landing_dir: str, phase: str) -> DataFrame:
+    """Attempts of a phase parsed once and written, for jobs with many branches."""
+    responses = Landing(spark, landing_dir).table(PHASE_TABLE[phase])
+    return materialize(rc.phase_attempts(responses, phase), f"parsed-{phase}")
+
+
 def parsed_price_attempts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Price attempts parsed once and checkpointed, for jobs with many branches."""
-    parsed = price_attempts(Landing(spark, landing_dir).price_responses)
-    return materialize(parsed, "parsed_price_attempts")
+    return parsed_attempts(spark, landing_dir, "prices")
 
 
 def carry_last_success(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -82,77 +86,122 @@ def locate_anchors(spark: SparkSession, landing_dir: str) -> DataFrame:
     return rc.locate_anchors(rc.carry_last_success(responses), rc.run_output(responses))
 
 
+REPAIRED_PRICE_COLUMNS = [
+    "run_id", "row_no", "seq", "attempt", "result_pos", "offer_pos", "is_recovered", "anchor_status",
+]
+REPAIRED_ADJ_COLUMNS = [
+    "run_id", "row_no", "response_id", "seq", "attempt", "drug_name", "drug_id", "qty", "pharmacy_id",
+    "group_id", "bin", "pcn", "type", "is_recovered", "anchor_status",
+]
+
+
 def splice_recovered(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rc.splice_recovered(parsed_price_attempts(spark, landing_dir))
+    spliced = rc.splice_recovered(parsed_price_attempts(spark, landing_dir))
+    return spliced.select(*REPAIRED_PRICE_COLUMNS)
+
 
+def _retry_phases(spark: SparkSession, landing_dir: str, phases: list[str], out: str) -> DataFrame:
+    """Settle the deferred retries of some phases.
 
-def merge_retry_round(spark: SparkSession, landing_dir: str) -> DataFrame:
+    Writes each phase's recovered rows, which name the anchor they belong after, and one
+    table of the failures that stay dead letters. Returns all outcomes.
+    """
+    outcomes = None
+    for phase in phases:
+        attempts = parsed_attempts(spark, landing_dir, phase)
+        retried = rc.retried_failures(attempts, phase)
+        save_table(rc.recovered_rows(attempts, phase, retried), f"{out}/recovered_{phase}")
+        outcomes = retried if outcomes is None else outcomes.unionByName(retried)
+    save_table(outcomes.where("outcome != 'recovered'"), f"{out}/dead_letters")
+    return outcomes
+
+
+def merge_retry_round(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deferred retry outcome of every price and adj failure record."""
-    landing = Landing(spark, landing_dir)
-    out = rc.merge_retry_round(landing.price_responses, "prices").unionByName(
-        rc.merge_retry_round(landing.adj_responses, "adj")
-    )
-    return out.select(
+    out = out_dir or new_run_dir(spark, "merge_retry_round")
+    return _retry_phases(spark, landing_dir, ["prices", "adj"], out).select(
         "phase", "run_id", "seq", "drug_id", "drug_name", "qty", "pharmacy_id", "outcome",
         "recovered_rows",
     )
 
 
-def failure_log_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One ERROR log message per failed price or adj request, naming anchor, keys and error."""
-    landing = Landing(spark, landing_dir)
-    parsed = parsed_price_attempts(spark, landing_dir)
-    anchored = rc.carry_last_success(parsed)
-    fails = rc.failure_records(parsed, "prices").join(
-        anchored.select("run_id", "seq", "anchor_seq"), ["run_id", "seq"], "left"
-    )
-    prices = fails.select(
-        "phase", "run_id", "seq",
-        F.format_string(
-            "Request failed at row %s for Drug: %s (drug_id %s, qty %s). Error: %s",
-            F.coalesce(F.col("anchor_seq").cast("string"), F.lit("none")),
-            "drug_name", "drug_id", "qty", F.coalesce("error", F.lit("unknown")),
-        ).alias("message"),
+def retry_catalog_failures(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deferred retry outcome of every info and combos failure record.
+
+    An info answer with errors counts as recovered, without rows: its name is known to
+    be rejected.
+    """
+    out = out_dir or new_run_dir(spark, "retry_catalog_failures")
+    return _retry_phases(spark, landing_dir, ["info", "combos"], out).select(
+        "phase", "run_id", "seq", "drug_name", "drug_id", "error", "outcome", "recovered_rows"
     )
-    fails = rc.failure_records(landing.adj_responses, "adj")
-    anchors = rc.adj_anchors(landing.adj_responses, fails)
-    adj = fails.join(anchors, ["run_id", "seq"], "left").select(
-        "phase", "run_id", "seq",
-        F.format_string(
-            "Request failed at row %s for Drug: %s (drug_id %s, qty %s, pharmacy %s, type %s). "
-            "Error: %s",
-            F.coalesce(F.col("anchor_seq").cast("string"), F.lit("none")), "drug_name", "drug_id", "qty",
-            F.coalesce(F.col("pharmacy_id").cast("string"), F.lit("none")), "type",
-            F.coalesce("error", F.lit("unknown")),
-        ).alias("message"),
+
+
+def _failure_messages(failures: DataFrame, phase: str) -> DataFrame:
+    """One ERROR log message per failure, naming its anchor row, keys and error."""
+    keys = {"drug_name": "Drug: %s", "drug_id": "drug_id %s", "qty": "qty %s",
+            "pharmacy_id": "pharmacy %s", "type": "type %s"}
+    name, *others = [c for c in keys if c in PHASE_KEYS[phase]]
+    details = f" ({', '.join(keys[c] for c in others)})" if others else ""
+    text = F.format_string(
+        f"Request failed at row %s for {keys[name]}{details}. Error: %s",
+        *[F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in ["anchor_seq", name, *others]],
+        F.coalesce("error", F.lit("unknown")),
     )
-    return prices.unionByName(adj).withColumn("level", F.lit("ERROR"))
+    return failures.select("phase", "run_id", "seq", text.alias("message"), F.lit("ERROR").alias("level"))
 
 
-def repair_price_failures(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The deferred retry round of the price phase, written as a new table version.
+def failure_log_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One ERROR log message per failed price or adj request, naming anchor, keys and error."""
+    parts = []
+    for phase in ("prices", "adj"):
+        attempts = parsed_attempts(spark, landing_dir, phase)
+        failures = rc.failure_records(attempts, phase)
+        anchors = rc.anchor_seqs(attempts, phase, failures)
+        parts.append(_failure_messages(failures.join(anchors, ["run_id", "seq"], "left"), phase))
+    return parts[0].unionByName(parts[1])
+
+
+def _repair_phase(spark: SparkSession, landing_dir: str, phase: str, out: str) -> DataFrame:
+    """Splice a phase's recovered rows into its runs and write the result as a new version.
 
-    Writes the repaired per-run table (recovered rows after their anchors), the
-    still-failed requests as dead letters, and one ERROR log line per still-failed
-    request.
+    Requests that still fail are written as dead letters, with one ERROR log line each.
     """
+    attempts = parsed_attempts(spark, landing_dir, phase)
+    retried = rc.retried_failures(attempts, phase)
+    write_new_version(rc.splice_recovered(attempts, phase, retried), f"{out}/{phase}_repaired")
+    still = save_table(retried.where("outcome != 'recovered'"), f"{out}/{phase}_dead_letters")
+    save_table(_failure_messages(still, phase), f"{out}/{phase}_error_log")
+    return read_current(spark, f"{out}/{phase}_repaired")
+
+
+def repair_price_failures(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Price rows of every run, with recovered ones after their anchors."""
     out = out_dir or new_run_dir(spark, "repair_price_failures")
-    responses = parsed_price_attempts(spark, landing_dir)
-    repaired = rc.splice_recovered(responses)
-    write_new_version(repaired, f"{out}/prices_repaired")
-    outcome = rc.merge_retry_round(responses, "prices")
-    still = outcome.where(F.col("outcome") != "recovered")
-    still.write.parquet(f"{out}/dead_letters")
-    still.select(
-        "run_id", "seq",
-        F.lit("ERROR").alias("level"),
-        F.format_string(
-            "Request failed at row %s for Drug: %s (drug_id %s, qty %s). Error: %s",
-            F.col("seq").cast("string"), "drug_name", "drug_id", "qty",
-            F.coalesce("error", F.col("outcome")),
-        ).alias("message"),
-    ).write.parquet(f"{out}/error_log")
-    return read_current(spark, f"{out}/prices_repaired")
+    return _repair_phase(spark, landing_dir, "prices", out).select(*REPAIRED_PRICE_COLUMNS)
+
+
+def repair_adj_failures(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routing codes of every run, with recovered ones after their anchors."""
+    out = out_dir or new_run_dir(spark, "repair_adj_failures")
+    return _repair_phase(spark, landing_dir, "adj", out).select(*REPAIRED_ADJ_COLUMNS)
+
+
+def repair_catalog_failures(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Info and combos rows of every run, with recovered ones after their anchors."""
+    out = out_dir or new_run_dir(spark, "repair_catalog_failures")
+    info = _repair_phase(spark, landing_dir, "info", out).withColumns(
+        {"form_pos": F.lit(None).cast("int"), "dosage_pos": F.lit(None).cast("int")}
+    )
+    parts = {"info": info, "combos": _repair_phase(spark, landing_dir, "combos", out)}
+    info, combos = [
+        df.select(
+            F.lit(phase).alias("phase"), "run_id", "row_no", "response_id", "seq", "attempt", "drug_name",
+            "drug_id", "form_pos", "dosage_pos", "is_recovered", "anchor_status",
+        )
+        for phase, df in parts.items()
+    ]
+    return info.unionByName(combos)
 
 
 def drop_replayed_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -291,24 +340,65 @@ def restart_adj_phase(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def check_cursor(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Whether each stopped price run's logged cursor is a key of the price work list."""
+def restart_combos_phase(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remaining combos work after the last stopped run, in batches of 100.
+
+    The run's logged drug name is the cursor, else the name of its last written row. A
+    name that several drugs carry, or that the work list lacks, is refused: no work is
+    returned, and the ``cursor`` table says why.
+    """
+    out = out_dir or new_run_dir(spark, "restart_combos_phase")
     landing = Landing(spark, landing_dir)
-    keys = ["drug_id", "drug_name", "qty"]
-    work = cat.combos_exploded(landing.combo_responses).select(*keys).distinct()
-    cursors = last_request_params(landing.run_log).where(
-        (F.col("phase") == "prices") & F.col("has_cursor")
-    ).select("run_id", *keys)
+    work = landing.combo_responses.select("seq", "drug_id", "drug_name").distinct()
+    facts = last_request_params(landing.run_log).where("phase = 'combos' and not completed")
+    stopped = facts.orderBy(F.col("run_id").desc()).limit(1).select("run_id", F.col("drug_name").alias("logged"))
+    tried = combo_attempts(landing.combo_responses).where("is_answer and has_coupon and dead_reason is null")
+    written = tried.where(F.size("rows") > 0).groupBy("run_id").agg(F.max_by("drug_name", "seq").alias("written"))
+    cursor = stopped.join(written, "run_id", "left").select("run_id", F.coalesce("logged", "written").alias("name"))
+    found = work.join(cursor, work["drug_name"] == cursor["name"]).groupBy("run_id").agg(
+        F.max("seq").alias("cursor_seq"), F.count_distinct("drug_id").alias("drugs")
+    )
+    refused = F.when(F.col("name").isNotNull() & F.col("drugs").isNull(), "the work list lacks this name")
+    refused = refused.when(F.col("drugs") > 1, "several drugs carry this name")
+    cursor = save_table(
+        cursor.join(found, "run_id", "left").select(
+            "run_id", F.col("name").alias("drug_name"), "cursor_seq", refused.alias("refused")
+        ),
+        f"{out}/cursor",
+    )
+    after = cursor.where("refused is null").agg(F.max(F.coalesce("cursor_seq", F.lit(0)))).scalar()
+    rest = work.where(F.col("seq") > after)
+    ranked = number_rows(rest, [], [F.col(c) for c in work.columns], seq_bucket("seq"), name="rank",
+                         coarse=lambda b: F.floor(b / F.lit(4096)))
+    return ranked.select(*work.columns, batch_of(F.col("rank")).alias("batch_no"))
+
+
+def _cursor_validity(work: DataFrame, run_log: DataFrame, phase: str, keys: list[str]) -> DataFrame:
+    """Whether each stopped run's logged cursor is among the work rows (a null never is)."""
+    cursors = last_request_params(run_log).where((F.col("phase") == phase) & F.col("has_cursor"))
+    cursors = cursors.select("run_id", *keys)
     # Cursors (one per stopped run) are the build side; adaptive execution
     # broadcasts them by measured size, so the work list is scanned once.
-    hit = work.join(cursors, keys, "inner").select(
-        "run_id", F.lit(True).alias("valid")
-    ).distinct()
+    hit = work.select(*keys).join(cursors, keys).select("run_id", F.lit(True).alias("valid")).distinct()
     return cursors.join(hit, "run_id", "left").select(
         "run_id", *keys, F.coalesce("valid", F.lit(False)).alias("valid")
     )
 
 
+def check_cursor(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Whether each stopped price run's logged cursor is a key of the price work list."""
+    landing = Landing(spark, landing_dir)
+    work = cat.combos_exploded(landing.combo_responses)
+    return _cursor_validity(work, landing.run_log, "prices", ["drug_id", "drug_name", "qty"])
+
+
+def check_adj_cursor(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Whether each stopped routing-code run's logged cursor is among the offered coupons."""
+    landing = Landing(spark, landing_dir)
+    offers = pr.answer_price_rows(landing.price_responses).where("type = 'COUPON'")
+    return _cursor_validity(offers, landing.run_log, "adj", ["drug_id", "drug_name", "qty", "pharmacy_id"])
+
+
 def ambiguous_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Names carried by two or more distinct concept ids among combo requests."""
     combos = Landing(spark, landing_dir).combo_responses

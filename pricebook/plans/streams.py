@@ -42,3 +42,8 @@ def stream_price_book_upsert(
 def stream_run_progress(spark: SparkSession, landing_dir: str, state_dir: str | None = None) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_run_progress", state_dir)
     return st.stream_run_progress(spark, landing_dir, out, ckpt)
+
+
+def stream_failure_rates(spark: SparkSession, landing_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ckpt = _dirs(spark, "stream_failure_rates", state_dir)
+    return st.stream_failure_rates(spark, landing_dir, out, ckpt)

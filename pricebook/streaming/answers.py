@@ -25,8 +25,9 @@ from pricebook.operators.flatten import (
     info_attempts,
     price_attempts,
 )
+from pricebook.functions.jsontext import is_answer
 from pricebook.operators.runlog import run_progress
-from pricebook.schemas import INFO_COLUMNS, PHASE_KEYS, PRICE_COLUMNS
+from pricebook.schemas import INFO_COLUMNS, PHASE_KEYS, PHASE_TABLE, PRICE_COLUMNS
 from pricebook.sources.stage_files import path_exists, read_current, write_new_version
 from pricebook.sources.tables import landed_schema
 
@@ -262,9 +263,44 @@ def stream_run_progress(
     run_until_caught_up(
         progress, out_dir, checkpoint_dir, lambda b: {"progress": b}, output_mode="complete"
     )
-    path = f"{out_dir}/progress"
+    return last_snapshot(spark, f"{out_dir}/progress", PROGRESS_DDL)
+
+
+def last_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that the newest batch wrote whole (empty with ``schema`` if none yet)."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], PROGRESS_DDL)
+        return spark.createDataFrame([], schema)
     snapshots = spark.read.parquet(path)
     last = snapshots.agg(F.max("batch_id")).first()[0]
     return snapshots.where(F.col("batch_id") == last).drop("batch_id")
+
+
+# ----------------------------------------------------------------- failure rates
+
+RATES_DDL = "phase string, window_start timestamp, attempts bigint, exceptions bigint, throttled bigint"
+
+
+def stream_failure_rates(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str
+) -> DataFrame:
+    """Attempts, exceptions and throttled attempts per phase and ten minutes.
+
+    All four response tables feed one query. Counts stay in the state store, so an
+    attempt that lands late still counts in the window of its own time, and copies are
+    dropped by response id. The result is small: one row per phase and window.
+    """
+    attempts = None
+    for phase, table in PHASE_TABLE.items():
+        part = landed_stream(spark, landing_dir, table).select(
+            F.lit(phase).alias("phase"), "response_id", "fetched_at",
+            is_answer(F.col("error"), F.col("body")).alias("answered"), (F.col("status") == 429).alias("throttled"),
+        )
+        attempts = part if attempts is None else attempts.unionByName(part)
+    window = F.window("fetched_at", "10 minutes").getField("start").alias("window_start")
+    rates = attempts.dropDuplicates(["phase", "response_id"]).groupBy("phase", window).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(~F.col("answered")).alias("exceptions"),
+        F.count_if("throttled").alias("throttled"),
+    )
+    run_until_caught_up(rates, out_dir, checkpoint_dir, lambda b: {"rates": b}, output_mode="complete")
+    return last_snapshot(spark, f"{out_dir}/rates", RATES_DDL)

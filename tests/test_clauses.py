@@ -69,5 +69,5 @@ def test_routing_code_failures_name_their_anchor(spark):
         for i, (run, seq, body) in enumerate([(1, 1, None), (1, 2, answer), (1, 3, None), (1, 9000, None), (2, 4, None)])
     ]
     adj = spark.createDataFrame(rows, LANDED["adj_responses"])
-    got = rc.adj_anchors(adj, adj.where("body is null").select("run_id", "seq"))
+    got = rc.anchor_seqs(adj, "adj", adj.where("body is null").select("run_id", "seq"))
     assert {(r.run_id, r.seq): r.anchor_seq for r in got.collect()} == {(1, 1): None, (1, 3): 2, (1, 9000): 2, (2, 4): None}

@@ -77,7 +77,8 @@ def test_merge_retry_round(spark):
 
 
 def test_splice_recovered(spark):
-    got = collect(rc.splice_recovered(crawl(spark)).orderBy("run_id", "row_no"))
+    got = collect(rc.splice_recovered(crawl(spark)).orderBy("run_id", "row_no").select(
+        "run_id", "row_no", "seq", "attempt", "result_pos", "offer_pos", "is_recovered", "anchor_status"))
     assert got == [
         (1, 1, 1, 1, 0, 0, False, None),
         (1, 2, 1, 1, 1, 0, False, None),
