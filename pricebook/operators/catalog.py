@@ -17,10 +17,14 @@ from pricebook.schemas import COMBO_COLUMNS, COMBO_EXPLODED_COLUMNS, INFO_COLUMN
 _INFO_FIELDS = ["drug_id", "drug_class", "sub_name", "schedule", "description", "image_url"]
 
 
-def latest_info_answers(info_responses: DataFrame) -> DataFrame:
-    """The latest answer of each info request (key drug_name), parsed."""
+def latest_info_answers(info_responses: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """The latest answer of each info request (key drug_name), parsed.
+
+    ``payload`` names the columns to carry, all of them by default; fewer make a smaller
+    shuffle.
+    """
     attempts = info_attempts(info_responses).where("is_answer")
-    payload = LANDING_COLS + ["has_errors", "err_msg", "dead_reason"] + _INFO_FIELDS
+    payload = payload or LANDING_COLS + ["has_errors", "err_msg", "dead_reason"] + _INFO_FIELDS
     return latest_per_key(attempts, ["drug_name"], payload)
 
 
@@ -63,10 +67,10 @@ def info_dead_letters(info_responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_combo_answers(combo_responses: DataFrame) -> DataFrame:
+def latest_combo_answers(combo_responses: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """The latest answer of each combo request (key drug_id, drug_name), parsed."""
     attempts = combo_attempts(combo_responses).where("is_answer")
-    payload = LANDING_COLS + [
+    payload = payload or LANDING_COLS + [
         "qty", "pharmacy_id", "has_errors", "has_coupon", "matched_key", "matched_by", "equivalents_ok",
         "dead_reason", "rows",
     ]

@@ -68,10 +68,12 @@ def dead_letter_report(landing: Landing) -> DataFrame:
 
     Info answers carrying errors are not dead letters (they go to info_errors).
     """
-    info = latest_info_answers(landing.info_responses).drop("drug_id")
+    reason = ["response_id", "dead_reason"]
+    info = latest_info_answers(landing.info_responses, [*reason, "has_errors"])
+    combos = latest_combo_answers(landing.combo_responses, [*reason, "qty", "pharmacy_id"])
     return (
         _dead(info, "info", ~F.col("has_errors"))
-        .unionByName(_dead(latest_combo_answers(landing.combo_responses), "combos"))
-        .unionByName(_dead(latest_price_answers(landing.price_responses), "prices"))
-        .unionByName(_dead(latest_adj_answers(landing.adj_responses), "adj"))
+        .unionByName(_dead(combos, "combos"))
+        .unionByName(_dead(latest_price_answers(landing.price_responses, reason), "prices"))
+        .unionByName(_dead(latest_adj_answers(landing.adj_responses, reason), "adj"))
     )

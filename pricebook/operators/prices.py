@@ -19,10 +19,10 @@ PRICE_KEY = PHASE_KEYS["prices"]
 ADJ_KEY = PHASE_KEYS["adj"]
 
 
-def latest_price_answers(price_responses: DataFrame) -> DataFrame:
+def latest_price_answers(price_responses: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """The latest answer of each price request (drug_id, drug_name, qty), parsed."""
     attempts = price_attempts(price_responses).where("is_answer")
-    payload = ANSWER_COLS + ["has_errors", "is_placeholder", "dead_reason", "rows"]
+    payload = payload or ANSWER_COLS + ["has_errors", "is_placeholder", "dead_reason", "rows"]
     return latest_per_key(attempts, PRICE_KEY, payload)
 
 
@@ -74,10 +74,10 @@ def coupon_rows(book: DataFrame) -> DataFrame:
     return book.where(F.col("type") == "COUPON")
 
 
-def latest_adj_answers(adj_responses: DataFrame) -> DataFrame:
+def latest_adj_answers(adj_responses: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """The latest answer of each routing-code request, parsed."""
     attempts = adj_attempts(adj_responses).where("is_answer")
-    payload = ANSWER_COLS + ["has_errors", "dead_reason", "group_id", "bin", "pcn"]
+    payload = payload or ANSWER_COLS + ["has_errors", "dead_reason", "group_id", "bin", "pcn"]
     return latest_per_key(attempts, ADJ_KEY, payload)
 
 

@@ -145,7 +145,7 @@ def append_parquet(df: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- versioned tables
 
-def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` atomically: write a temporary sibling, then rename it."""
     fs, hpath = _jvm_path(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
@@ -156,7 +156,7 @@ def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _jvm_path(spark, path)
     stream = fs.open(hpath)
     jio = spark.sparkContext._jvm.java.io
@@ -178,7 +178,7 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     pointers = list_files(spark, pointers_dir, ".json")
     if not pointers:
         return None
-    return json.loads(_read_text(spark, pointers[-1]))["path"]
+    return json.loads(read_text(spark, pointers[-1]))["path"]
 
 
 def write_new_version(df: DataFrame, table_dir: str) -> str:
@@ -193,7 +193,7 @@ def write_new_version(df: DataFrame, table_dir: str) -> str:
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     version = f"{table_dir}/v-{stamp}"
     df.write.mode("errorifexists").parquet(version)
-    _write_new_file(spark, f"{table_dir}/_pointers/{stamp}.json", json.dumps({"path": version}))
+    write_new_file(spark, f"{table_dir}/_pointers/{stamp}.json", json.dumps({"path": version}))
     return version
 
 

@@ -7,12 +7,14 @@ Writing a batch overwrites only its own folder, so a batch replayed after a
 failure replaces its earlier partial output: together with the checkpoint this
 gives each landed row exactly one effect, across restarts. Copies of a landed
 row are removed with streaming ``dropDuplicates`` on response_id (state kept in
-the checkpoint). Late rows need no watermark: nothing here is windowed by time,
-and the price-book upsert orders answers by their own fetched_at.
+the checkpoint). Late rows need no watermark: counts and windows stay in the state
+store, and the price-book upsert orders answers by their own fetched_at.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ from pricebook.operators.flatten import (
 from pricebook.functions.jsontext import is_answer
 from pricebook.operators.runlog import run_progress
 from pricebook.schemas import INFO_COLUMNS, PHASE_KEYS, PHASE_TABLE, PRICE_COLUMNS
-from pricebook.sources.stage_files import path_exists, read_current, write_new_version
+from pricebook.sources.stage_files import list_files, path_exists, read_text, write_new_file
 from pricebook.sources.tables import landed_schema
 
 PRICE_KEY = PHASE_KEYS["prices"]
@@ -53,8 +55,12 @@ def landed_stream(spark: SparkSession, landing_dir: str, name: str) -> DataFrame
 
 def _batch_writer(out_dir: str, split: Callable[[DataFrame], dict[str, DataFrame]]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        for table, df in split(batch).items():
+        tables = split(batch)
+        if len(tables) > 1:
+            batch.persist()
+        for table, df in tables.items():
             df.write.mode("overwrite").parquet(f"{out_dir}/{table}/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
@@ -66,10 +72,17 @@ def run_until_caught_up(
     split: Callable[[DataFrame], dict[str, DataFrame]],
     output_mode: str = "append",
 ) -> None:
-    """Process everything landed so far, then stop (``availableNow``)."""
+    """Write everything landed so far to the tables that ``split`` names, then stop."""
+    catch_up(stream, _batch_writer(out_dir, split), checkpoint_dir, output_mode)
+
+
+def catch_up(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str, output_mode: str = "append"
+) -> None:
+    """Hand everything landed so far to ``write``, then stop (``availableNow``)."""
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(_batch_writer(out_dir, split))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -193,7 +206,10 @@ def stream_info_answers(
 
 # ----------------------------------------------------------- price book upsert
 
-LATEST_DDL = (
+# Files of the book are split by request key, so that a batch rewrites few of them.
+BOOK_BUCKETS = 64
+BOOK_PAYLOAD = ["response_id", "fetched_at", "dead_reason", "rows"]
+BOOK_DDL = (
     "drug_id bigint, drug_name string, qty bigint, response_id bigint, "
     "fetched_at timestamp, dead_reason string, rows array<struct<pharmacy_id: bigint, "
     "pharmacy_name: string, type: string, price: decimal(12,2), price_status: string, "
@@ -201,16 +217,36 @@ LATEST_DDL = (
 )
 
 
-def current_price_book(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The price book as of the last committed batch.
+def _book_buckets(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """Folder of each bucket as of the last merged batch."""
+    versions = f"{out_dir}/versions"
+    merged = list_files(spark, versions, ".json") if path_exists(spark, versions) else []
+    return json.loads(read_text(spark, merged[-1])) if merged else {}
 
-    Each batch records the newest answer of the keys it changed; the newest
-    record of a key across batches is its current answer (the state store made
-    sure a record is only emitted when it is newer than the last one).
-    """
-    changes = read_output(spark, out_dir, "latest_answers", LATEST_DDL)
-    latest = latest_per_key(changes, PRICE_KEY, ["response_id", "fetched_at", "dead_reason", "rows"])
-    return explode_rows(latest.where(F.col("rows").isNotNull()), PRICE_KEY).select(*PRICE_COLUMNS)
+
+def _book_answers(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], BOOK_DDL)
+    return spark.read.schema(BOOK_DDL).parquet(*folders)
+
+
+def _book_merger(out_dir: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark, version = batch.sparkSession, f"{out_dir}/versions/{batch_id:012d}.json"
+        if path_exists(spark, version):
+            return  # merged before a restart
+        bucket = F.pmod(F.xxhash64(*PRICE_KEY), F.lit(BOOK_BUCKETS)).alias("bucket")
+        new = latest_per_key(batch, PRICE_KEY, BOOK_PAYLOAD).persist()
+        buckets = _book_buckets(spark, out_dir)
+        touched = [str(r.bucket) for r in new.select(bucket).distinct().collect()]
+        old = _book_answers(spark, [buckets[b] for b in touched if b in buckets])
+        merged = latest_per_key(old.unionByName(new), PRICE_KEY, BOOK_PAYLOAD)
+        path = f"{out_dir}/answers/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        merged.select("*", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
+        write_new_file(spark, version, json.dumps(buckets | {b: f"{path}/bucket={b}" for b in touched}))
+        new.unpersist()
+
+    return merge
 
 
 def stream_price_book_upsert(
@@ -218,27 +254,18 @@ def stream_price_book_upsert(
 ) -> DataFrame:
     """Keep the current price book from the stream of price answers.
 
-    A streaming aggregation keeps, per request key, the answer with the greatest
-    (fetched_at, response_id) in the state store; a late row with an older
-    fetched_at loses against the stored answer and never replaces it. A newer
-    dead letter becomes the key's answer and removes its rows. Each micro-batch
-    appends the keys it changed; after catching up, the changes are merged by key
-    into a new version of the book, so merging costs one pass per run, not one
-    rewrite of the book per micro-batch.
+    Each batch is merged into the book by request key: the answer with the greatest
+    (fetched_at, response_id) stays, so a late row never replaces a newer one, and a
+    newer dead letter removes its request's rows. Only the buckets that hold a request
+    of the batch are written again, to a new folder; one small file then names the
+    folders of the whole book. A batch that has such a file already changes nothing.
+    The book itself remembers what came last, so the stream keeps no state.
     """
     attempts = landed_stream(spark, landing_dir, "price_responses")
-    answers = price_attempts(attempts).where("is_answer")
-    payload = ["response_id", "fetched_at", "dead_reason", "rows"]
-    newest = answers.groupBy(*PRICE_KEY).agg(
-        F.max_by(F.struct(*payload), F.struct("fetched_at", "response_id")).alias("_n")
-    ).select(*PRICE_KEY, "_n.*")
-    run_until_caught_up(
-        newest, out_dir, checkpoint_dir, lambda b: {"latest_answers": b}, output_mode="update"
-    )
-    # Merge the change table into a new version of the book in one step; readers of
-    # the previous version are not disturbed.
-    write_new_version(current_price_book(spark, out_dir), f"{out_dir}/price_book")
-    return read_current(spark, f"{out_dir}/price_book")
+    answers = price_attempts(attempts).where("is_answer").select(*PRICE_KEY, *BOOK_PAYLOAD)
+    catch_up(answers, _book_merger(out_dir), checkpoint_dir)
+    latest = _book_answers(spark, list(_book_buckets(spark, out_dir).values()))
+    return explode_rows(latest, PRICE_KEY).select(*PRICE_COLUMNS)
 
 
 # ------------------------------------------------------------------ run progress

@@ -4,10 +4,13 @@ import os
 
 import pyarrow.parquet as pq
 
+from landed import at, price_row, prices_body, result, table
 from helpers import assert_same_rows
 from pricebook.operators import prices as pr
 from pricebook.operators.runlog import run_progress
+from pricebook.operators.flatten import price_attempts
 from pricebook.plans import streams
+from pricebook.streaming import answers as st
 from pricebook.sources.tables import Landing
 
 
@@ -62,3 +65,27 @@ def test_adj_and_info_streams_once_per_answer(spark, sf0001, scratch_dir):
     assert adj.count() == adj.select("response_id").distinct().count()
     info = streams.stream_info_answers(spark, sf0001, os.path.join(scratch_dir, "info"))
     assert info.count() == info.select("response_id").distinct().count()
+
+
+def test_adj_and_info_streams_restart(spark, sf0001, scratch_dir):
+    for table, job in [("adj_responses", streams.stream_adj_answers), ("info_responses", streams.stream_info_answers)]:
+        _, out = run_twice(spark, sf0001, os.path.join(scratch_dir, table), table, job)
+        whole = job(spark, sf0001, os.path.join(scratch_dir, f"{table}-whole"))
+        assert_same_rows(out.toPandas(), whole.toPandas())
+
+
+def test_price_book_merge_keeps_the_newest_answer(spark, scratch_dir):
+    """A late row loses, a newer dead letter removes rows, and a repeated batch changes nothing."""
+    body = lambda price: prices_body([result(5, [("CASH", price)])])
+    batches = [
+        [price_row(1, body(1.0), t=at(9)), price_row(2, body(2.0), drug_id=2), price_row(3, body(3.0), drug_id=3)],
+        [price_row(4, body(9.0), t=at(5)), price_row(5, {"data": {}}, drug_id=2), price_row(6, body(4.0), drug_id=3)],
+    ]
+    merge = st._book_merger(scratch_dir)
+    for number in (0, 1, 1):
+        parsed = price_attempts(table(spark, "price_responses", batches[number]))
+        merge(parsed.select("drug_id", "drug_name", "qty", "response_id", "fetched_at", "dead_reason", "rows"), number)
+    book = st._book_answers(spark, list(st._book_buckets(spark, scratch_dir).values()))
+    prices = {r.drug_id: [x.price for x in r.rows or []] for r in book.collect()}
+    assert {k: list(map(float, v)) for k, v in prices.items()} == {1: [1.0], 2: [], 3: [4.0]}
+    assert len(os.listdir(os.path.join(scratch_dir, "answers"))) == 2
