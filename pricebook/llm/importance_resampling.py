@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.llm.labelled import labelled_sample
-from pricebook.llm.textarrays import mixed, rows_of, run_hashes, slices, span_hashes, text_bytes, word_spans
+from pricebook.llm.textarrays import mixed, rows_of, run_hashes, slices, span_hashes, text_bytes
 from pricebook.operators.answers import materialize
 
 BUCKET_BITS = 16
