@@ -16,6 +16,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def label_counts(docs: DataFrame, labels: DataFrame, label: str) -> dict[int, int]:
+    """Number of all labelled documents with label 0 and with label 1, counted as ``labelled_sample`` labels them."""
+    labels = labels.groupBy(F.col("doc_id").cast("bigint").alias("id")).agg(F.max(label).alias(label))
+    known = labels.join(docs.select("doc_id"), F.col("id") == F.col("doc_id"), "left_semi")
+    found = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
+    return {k: found.get(k, 0) for k in (0, 1)}
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = TRAINING_ROWS) -> DataFrame:
     """(text, ``label``) of up to ``rows`` labelled documents, half with label 0 and half with 1.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.labelled import held_out, labelled_sample
+from pricebook.llm.labelled import held_out, label_counts, labelled_sample
 from pricebook.llm.textarrays import LOWER, mixed, slices, text_bytes
 
 BUCKET_BITS = 20
@@ -103,12 +103,16 @@ def telling_buckets(training: DataFrame, clean: int, toxic: int) -> pa.Table:
     return counts.where(F.abs(F.col("toxic") / toxic - F.col("clean") / clean) > SEPARATION * error).toArrow()
 
 
-def fit(training: DataFrame, penalty: float = 1e-3, steps: int = 300) -> ToxicityModel:
-    """Fit a logistic regression on the presence of n-grams, each scaled by its log-count ratio."""
+def fit(training: DataFrame, labelled: dict[int, int], penalty: float = 1e-3, steps: int = 300) -> ToxicityModel:
+    """Fit a logistic regression on the presence of n-grams, each scaled by its log-count ratio.
+
+    ``labelled`` has the number of all clean (0) and toxic (1) documents that the training
+    rows were drawn from.
+    """
     sizes = {r.toxic: r["count"] for r in training.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log((toxic + 0.5) / (clean + 0.5))))
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log((labelled[1] + 0.5) / (labelled[0] + 0.5))))
     telling = telling_buckets(training, clean, toxic).sort_by("bucket")
     used, with_clean, with_toxic = (telling.column(c).to_numpy() for c in ("bucket", "clean", "toxic"))
     ratio = np.log((with_toxic + 1) / (toxic + 2)) - np.log((with_clean + 1) / (clean + 2))
@@ -142,7 +146,7 @@ def fit(training: DataFrame, penalty: float = 1e-3, steps: int = 300) -> Toxicit
         weights, bias = weights - move[:-1], bias - move[-1]
     # The labels weigh the same while fitting. Half of their real odds goes into the constant,
     # between treating both errors alike and expecting toxic texts as rarely as they are.
-    return ToxicityModel(used, weights * ratio, float(bias) + np.log(toxic / clean) / 2)
+    return ToxicityModel(used, weights * ratio, float(bias) + np.log(labelled[1] / labelled[0]) / 2)
 
 
 def toxicity_score(model: ToxicityModel, spark: SparkSession):
@@ -165,8 +169,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Labels that are null or without a document teach nothing. With only one label in
     the training rows every text scores that label's share.
     """
-    training = labelled_sample(docs, labels.where(~held_out(F.col("doc_id"))), "toxic")
-    return docs.withColumn("toxicity", toxicity_score(fit(training), docs.sparkSession)(F.col("text")))
+    labels = labels.where(~held_out(F.col("doc_id")))
+    model = fit(labelled_sample(docs, labels, "toxic"), label_counts(docs, labels, "toxic"))
+    return docs.withColumn("toxicity", toxicity_score(model, docs.sparkSession)(F.col("text")))
 
 
 def document_toxicity(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Held-out accuracy of the toxicity classifier on made-up texts."""
 
 import random
+import zlib
+from functools import partial
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from pricebook.llm import toxicity
 from pricebook.llm.toxicity import score_toxicity
 
 DOCS = "doc_id bigint, text string, toxicity string, toxic int"
@@ -37,6 +41,20 @@ def test_held_out_accuracy(spark):
     assert len(right) > 80 and sum(right) >= 0.97 * len(right)
 
 
+def test_odds_of_all_labels(spark, monkeypatch):
+    """Training rows are the same, but toxic labels are rarer in the second corpus."""
+    monkeypatch.setattr(toxicity, "labelled_sample", partial(toxicity.labelled_sample, rows=100))
+    ids = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 5][:600]
+    logits = []
+    for toxic in (300, 60):
+        rows = [(i, "grumf elo" if k < toxic else "kalo miru", "", 0) for k, i in enumerate(ids)]
+        labels = spark.createDataFrame([(i, int(k < toxic)) for k, i in enumerate(ids)], "doc_id bigint, toxic int")
+        docs = spark.createDataFrame([*rows, (5000, "", "", 0)], DOCS)
+        score = score_toxicity(docs, labels).where("doc_id = 5000").first().toxicity
+        logits.append(np.log(score / (1 - score)))
+    assert abs(logits[1] - logits[0] - np.log(60 / 540) / 2) < 1e-6
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a", "", 0)], DOCS)
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
