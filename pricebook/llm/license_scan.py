@@ -14,9 +14,6 @@ from pricebook.llm.textarrays import Words, run_hashes, slices
 
 #: Words of a fingerprint, and fingerprints of which the smallest is kept.
 GRAM, WINDOW = 3, 4
-#: Words that may be missing or added between a template's start and any of its words: a
-#: quarter of the template, and no more than this.
-BAND = 8
 COVERAGE = 0.8
 MATCHES = "doc_id bigint, license string, coverage double, start int, end int, start_byte bigint, end_byte bigint"
 
@@ -55,13 +52,20 @@ class TemplateIndex:
         return np.unique(found, axis=0)
 
 
-def align(template: np.ndarray, text: np.ndarray, start: int) -> tuple[int, int, int]:
+def band_width(length: int, coverage: float) -> int:
+    """Words that may be missing or added between a template's start and any of its words.
+
+    As many as ``coverage`` lets go missing, and a quarter of the template at least.
+    """
+    return max(length // 4, int((1 - coverage) * length + 1e-9))
+
+
+def align(template: np.ndarray, text: np.ndarray, start: int, band: int) -> tuple[int, int, int]:
     """Matched words, and start and end of the matched part, of the best banded alignment.
 
     Word i of the template may meet the words of ``text`` from start + i - band to
     start + i + band; words may be skipped on either side, and matched ones keep their order.
     """
-    band = min(BAND, len(template) // 4)
     width = 2 * band + 1
     best = np.zeros((len(template) + 1, width + 1), np.int32)
     at = start - band + np.arange(width)
@@ -91,6 +95,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
     least ``coverage``), start and end in words, start_byte and end_byte in the UTF-8
     text. Where finds overlap, the one stands that has the most matched words, less those
     that are missing or added, so a variant of a licence is not taken for its sibling.
+    Up to ``band_width`` words may be missing or added in one place.
     Templates need ``GRAM`` words at least; shorter ones are not found. Null and empty
     texts give no rows, and repeated rows give their rows again. Documents are scanned
     whole, in place, without a shuffle. Only doc_id and text are read.
@@ -104,7 +109,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
             found = []
             for row, k, start in index.candidates(words).tolist():
                 a, b = words.first[row], words.first[row + 1]
-                matched, first, last = align(index.words[k], words.hashes[a:b], start - int(a))
+                matched, first, last = align(index.words[k], words.hashes[a:b], start - int(a), band_width(len(index.words[k]), coverage))
                 if matched >= coverage * len(index.words[k]):
                     missed, added = len(index.words[k]) - matched, last - first - matched
                     found.append((row, first, last, matched - missed - added, k, missed))

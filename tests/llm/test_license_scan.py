@@ -35,6 +35,16 @@ def test_planted_templates(spark):
     assert found.keys() - {(None, "all-rights-reserved")} == expected.keys()  # no sibling licences
 
 
+def test_long_edits_in_one_place(spark):
+    words = TEMPLATES["mit"].replace("/", " ").split()
+    for count in (9, 15):
+        less, more = words[:40] + words[40 + count :], words[:40] + ["new"] * count + words[40:]
+        docs = spark.createDataFrame([(1, " ".join(less), "", 0), (2, " ".join(more), "", 0)], SCHEMA)
+        got = {r.doc_id: r for r in scan_licenses(docs).collect()}
+        assert {i: (r.license, r.start, r.end) for i, r in got.items()} == {1: ("mit", 0, len(less)), 2: ("mit", 0, len(more))}
+        assert got[1].coverage >= 1 - count / len(words) - 0.01 and got[2].coverage == 1
+
+
 def test_repeats_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "All rights reserved. " * 50, "", 0)] * 2, SCHEMA)
     assert scan_licenses(docs).count() == 100
