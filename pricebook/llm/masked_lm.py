@@ -19,8 +19,6 @@ SIDE, WIDTH, HIDDEN = 2, 8, 16
 BATCH = 1024
 ROUNDS = 2
 RATE = 1e-2
-#: Share of each text's words that are masked and learned in training; all words are scored.
-MASKED = 0.25
 
 
 def vocabulary(docs: DataFrame) -> np.ndarray:
@@ -117,9 +115,9 @@ def train(docs: DataFrame, known: np.ndarray, rounds: int = ROUNDS) -> WindowNet
     """Train one network on the words of all documents.
 
     Each round takes its share of the documents, chosen by a hash of the text, and masks
-    a share ``MASKED`` of their words. Every task starts from the shared weights and trains on its own documents; the results
-    are averaged, weighted by their words, inside Spark. The driver holds one set of
-    weights.
+    each of their words once. Every task starts from the shared weights and trains on its
+    own documents; the results are averaged, weighted by their words, inside Spark. The
+    driver holds one set of weights.
     """
     context = docs.sparkSession.sparkContext
     network = WindowNetwork()
@@ -133,7 +131,6 @@ def train(docs: DataFrame, known: np.ndarray, rounds: int = ROUNDS) -> WindowNet
             for batch in slices(batches):
                 around, word, _ = masked_words(batch.column("text"), known)
                 order = np.random.default_rng(len(word)).permutation(len(word))
-                order = order[: int(np.ceil(MASKED * len(order)))]
                 for some in np.split(order, range(BATCH, len(order), BATCH)):
                     if not len(some):
                         continue

@@ -28,7 +28,6 @@ def test_gradient():
 
 def test_held_out_order(spark, monkeypatch):
     monkeypatch.setattr(masked_lm, "BATCH", 128)
-    monkeypatch.setattr(masked_lm, "MASKED", 1.0)
     rng = random.Random(6)
     docs = [(i, " ".join(sentence(rng) for _ in range(120)), "x", 1) for i in range(240)]
     frame = spark.createDataFrame(docs, SCHEMA).repartition(2)
@@ -42,6 +41,14 @@ def test_held_out_order(spark, monkeypatch):
     assert sum(got[i] > got[100 + i] + 0.5 for i in range(60)) >= 58
 
 
+def test_every_word_is_learned(spark):
+    """A word's vector moves only where a neighbour is learned, so one learned word would leave its own as it was."""
+    docs = spark.createDataFrame([(1, "one two three four", "", 0)], SCHEMA)
+    network = train(docs, vocabulary(docs), rounds=1)
+    moved = (network.weights["vectors"] != WindowNetwork().weights["vectors"]).any(axis=1)
+    assert moved[masked_lm.FIRST_WORD :][:4].all()
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "", 0), (2, "", "", 0), (None, "one", "", 0), (4, "one two one", "", 0), (4, "one two one", "", 0)]
     got = score_likelihood(spark.createDataFrame(rows, SCHEMA)).collect()
