@@ -7,6 +7,7 @@ matching and sorting words needs no Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,6 +27,9 @@ LOWER[65:91] += 32
 #: Bytes of letters and digits in lower-cased text; every byte of a non-ASCII character counts.
 ALNUM = np.zeros(256, dtype=bool)
 ALNUM[48:58] = ALNUM[97:123] = ALNUM[128:] = True
+#: All bytes but ASCII white space.
+VISIBLE = np.ones(256, dtype=bool)
+VISIBLE[32] = VISIBLE[9:14] = False
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
@@ -42,6 +46,39 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa
         del batch
     # A worker waits for its next task; what this one took goes back to the system.
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def parts(
+    batches: Iterable[pa.RecordBatch], inside: np.ndarray = ALNUM, overlap: int = 0, text: str = "text"
+) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Like ``slices``, but a text much longer than ``SLICE_BYTES`` comes in several parts.
+
+    Each part is a batch of one row. The flag tells whether the texts of a batch end with
+    it; only the parts of one text follow each other without. Parts begin and end between
+    words (runs of ``inside`` bytes) and begin with the last ``overlap`` words of the part
+    before, so each run of ``overlap + 1`` words lies whole in exactly one part.
+    """
+    for batch in slices(batches, text):
+        data, start = text_bytes(batch.column(text))[0] if batch.num_rows == 1 else (), 0
+        if len(data) <= 2 * SLICE_BYTES:
+            yield batch, True
+            continue
+        at, size = batch.schema.get_field_index(text), SLICE_BYTES
+        while start + size < len(data):
+            words = word_spans(inside[LOWER[data[start : start + size]]], np.array([0, size]))[0]
+            if len(words) < overlap + 2 or words[-1 - overlap] == 0:
+                size *= 2
+                continue
+            yield _with_text(batch, at, data[start : start + words[-1]]), False
+            start, size = start + int(words[-1 - overlap]), SLICE_BYTES
+        yield _with_text(batch, at, data[start:]), True
+
+
+def _with_text(batch: pa.RecordBatch, at: int, data: np.ndarray) -> pa.RecordBatch:
+    return batch.set_column(at, batch.schema.names[at], pa.array([data.tobytes()], pa.binary()).cast(pa.string()))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,16 +149,16 @@ def rows_of(first: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Lower-cased alphanumeric words of a column of texts.
+    """Lower-cased words of a column of texts: runs of letters and digits, or of other ``inside`` bytes.
 
     ``hashes`` has a 64-bit hash for each word, ``first`` the first word of each text
     (and the number of words at the end), ``rows`` the text of each word.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, inside: np.ndarray = ALNUM):
         data, offsets = text_bytes(column)
         data = LOWER[data]
-        self.starts, self.ends, self.first = word_spans(ALNUM[data], offsets)
+        self.starts, self.ends, self.first = word_spans(inside[data], offsets)
         self.hashes = span_hashes(data, self.starts, self.ends)
         self.offsets = offsets
 
