@@ -9,93 +9,108 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.textarrays import Words, rows_of, run_hashes, slices
+from pricebook.llm.textarrays import Words, rows_of, slices
 
 WINDOW = 10
-#: Benchmark text that is sent to the executors at once; a larger benchmark takes several passes.
+#: Benchmark text that the driver holds at once.
 BLOCK_BYTES = 8 << 20
-#: Words that the rows of one suffix array may hold.
-ARRAY_WORDS = 1 << 22
+#: Words of one suffix array, and suffixes that are searched or compared at once.
+ARRAY_WORDS = 1 << 18
 MATCHES = "matches array<struct<item_id:bigint,item_start:int,start:int,length:int>>"
 
 
-class Benchmark:
-    """Words of benchmark items, and the hash of each window by its length.
+def suffix_keys(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray, depth: int, after: int = 0) -> np.ndarray:
+    """Up to ``depth`` words from each start as one sortable string; beyond its stop stands ``after``."""
+    at = starts[:, None] + np.arange(depth)
+    words = np.where(at < stops[:, None], codes[np.minimum(at, len(codes) - 1)], np.uint32(after)).astype(">u4")
+    return np.ascontiguousarray(words).view(f"S{4 * depth}").ravel()
 
-    An item of fewer than ``window`` words is one window as a whole.
-    """
+
+def word_codes(hashes: np.ndarray) -> np.ndarray:
+    """Four bytes for each word, never zero; equal words have equal codes."""
+    return (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
+class Benchmark:
+    """Words of benchmark items. An item of fewer than ``window`` words is one window as a whole."""
 
     def __init__(self, ids: list[int | None], texts: list[str], window: int):
         words = Words(pa.array(texts, pa.string()))
-        self.ids, self.words, self.first = ids, words.hashes, words.first
-        self.item = rows_of(self.first)
-        self.vocabulary = np.unique(self.words)
-        self.depth = int(np.diff(self.first).max(initial=1))
-        sizes = np.diff(self.first)
-        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        left = self.first[1:][self.item] - np.arange(len(self.words))
-        for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
-            fits = np.flatnonzero((left >= length) & (np.minimum(sizes, window)[self.item] == length))
-            hashes = run_hashes(self.words, length)[fits]
-            order = np.argsort(hashes)
-            self.windows[length] = hashes[order], fits[order]
-
-
-def suffixes(words: np.ndarray, ends: np.ndarray, starts: np.ndarray, depth: int, vocabulary: np.ndarray) -> np.ndarray:
-    """Up to ``depth`` words from each start as one sortable value: codes of four bytes, zero after the end."""
-    at = starts[:, None] + np.arange(depth)
-    inside = at < ends[:, None]
-    found = words[np.minimum(at, len(words) - 1)]
-    code = np.minimum(np.searchsorted(vocabulary, found), len(vocabulary) - 1)
-    code = np.where(vocabulary[code] == found, code + 1, len(vocabulary) + 1)
-    return np.where(inside, code, 0).astype(">u4")
+        self.ids, self.words, self.first, self.window = ids, words.hashes, words.first, window
+
+    def suffixes(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Item, start and length of the window at the head of every suffix that has one."""
+        item = rows_of(self.first)
+        start = np.arange(len(item))
+        length = np.minimum(np.diff(self.first), self.window)[item]
+        whole = start + length <= self.first[item + 1]
+        for some in np.split(np.flatnonzero(whole), range(ARRAY_WORDS, int(whole.sum()), ARRAY_WORDS)):
+            yield item[some], start[some], length[some]
+
 
+class SuffixArray:
+    """The word suffixes of a shard of documents in order, told apart by their first ``depth`` words."""
 
-def as_keys(codes: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(codes).view(f"S{4 * codes.shape[1]}").ravel()
+    def __init__(self, words: np.ndarray, stops: np.ndarray, starts: np.ndarray, depth: int):
+        self.codes, self.depth = word_codes(words), depth
+        keys = suffix_keys(self.codes, starts, stops, depth)
+        order = np.argsort(keys, kind="stable")
+        self.starts, self.keys = starts[order], keys[order]
 
+    def search(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of suffixes that begin with each searched run of words."""
+        stops = starts + lengths
+        low = np.searchsorted(self.keys, suffix_keys(codes, starts, stops, self.depth), side="left")
+        high = np.searchsorted(self.keys, suffix_keys(codes, starts, stops, self.depth, 0xFFFFFFFF), side="right")
+        return low, high
 
-def find_matches(docs: Words, tests: Benchmark) -> np.ndarray:
-    """Longest verbatim matches: columns document word, benchmark word, number of words.
 
-    A match cannot be extended on its left or right and holds at least one window.
-    Document positions where a window starts are sorted into a suffix array; every
-    benchmark suffix that starts with the same window is searched in it.
+def find_matches(docs: Words, blocks: list[Benchmark]) -> Iterator[np.ndarray]:
+    """For each block, its longest verbatim matches: document word, benchmark word, number of words.
+
+    Every suffix of the benchmark is searched in a suffix array of each shard of the
+    documents' words. A match that cannot be extended on its left begins a passage, one
+    that cannot be extended on its right ends it.
     """
-    found = [np.zeros((3, 0), np.int64)]
-    words, ends = docs.hashes, docs.first[1:][docs.rows]
-    for length, (hashes, starts) in tests.windows.items():
-        grams = run_hashes(words, length)
-        likely = np.zeros(1 << 20, bool)
-        likely[(hashes >> np.uint64(44)).astype(np.int64)] = True
-        at = np.flatnonzero(likely[(grams >> np.uint64(44)).astype(np.int64)])
-        at = at[(at + length <= ends[at]) & np.isin(grams[at], hashes)]
-        step = max(1, ARRAY_WORDS // tests.depth)
-        for part in np.split(at, range(step, len(at), step)):
-            codes = suffixes(words, ends[part], part, tests.depth, tests.vocabulary)
-            order = np.argsort(as_keys(codes), kind="stable")
-            array, codes = part[order], codes[order]
-            heads = as_keys(codes[:, :length])
-            searched = starts[np.isin(hashes, grams[part])]
-            for some in np.split(searched, range(step, len(searched), step)):
-                stops = tests.first[1:][tests.item[some]]
-                own = suffixes(tests.words, stops, some, tests.depth, tests.vocabulary)
-                low = np.searchsorted(heads, as_keys(own[:, :length]), side="left")
-                high = np.searchsorted(heads, as_keys(own[:, :length]), side="right")
-                total = np.cumsum(high - low)
-                for a, b in _runs(total, step):
-                    count = (high - low)[a:b]
-                    test = np.repeat(np.arange(a, b), count)
-                    row = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low[a:b], count)
-                    p, t = array[row], some[test]
-                    inner = (p > docs.first[docs.rows[p]]) & (t > tests.first[tests.item[t]])
-                    fresh = ~inner | (words[p - 1] != tests.words[t - 1])
-                    row, test, p, t = row[fresh], test[fresh], p[fresh], t[fresh]
-                    for k in range(0, len(row), step):
-                        x, y = codes[row[k : k + step]], own[test[k : k + step]]
-                        differ = np.c_[(x != y) | (x == 0), np.ones(len(x), bool)]
-                        found.append(np.stack([p[k : k + step], t[k : k + step], differ.argmax(axis=1)]))
-    return np.concatenate(found, axis=1)
+    if not blocks:
+        return
+    ends = docs.first[1:][docs.rows]
+    edges: list[list[list[np.ndarray]]] = [[[np.zeros((3, 0), np.int64)], [np.zeros((3, 0), np.int64)]] for _ in blocks]
+    for shard in range(0, len(docs.hashes), ARRAY_WORDS):
+        places = np.arange(shard, min(shard + ARRAY_WORDS, len(docs.hashes)))
+        array = SuffixArray(docs.hashes, ends[places], places, blocks[0].window)
+        for tests, (begun, ended) in zip(blocks, edges):
+            codes = word_codes(tests.words)
+            for item, start, length in tests.suffixes():
+                low, high = array.search(codes, start, length)
+                hit = np.flatnonzero(high > low)
+                for a, b in _runs(np.cumsum((high - low)[hit]), ARRAY_WORDS):
+                    some = hit[a:b]
+                    count = (high - low)[some]
+                    t, n, owner = (np.repeat(x[some], count) for x in (start, length, item))
+                    p = array.starts[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low[some], count)]
+                    for k in range(0, len(p), ARRAY_WORDS):
+                        _edges(docs, ends, tests, p[k : k + ARRAY_WORDS], t[k : k + ARRAY_WORDS], n[k : k + ARRAY_WORDS], owner[k : k + ARRAY_WORDS], begun, ended)
+    for begun, ended in edges:
+        begun, ended = (np.concatenate(e, axis=1) for e in (begun, ended))
+        # On a diagonal (places that lie equally far apart) beginnings and ends take turns.
+        begun, ended = (e[:, np.lexsort((e[0], e[1] - e[0]))] for e in (begun, ended))
+        yield np.stack([begun[0], begun[1], ended[0] + ended[2] - begun[0]])
+
+
+def _edges(docs: Words, ends: np.ndarray, tests: Benchmark, p: np.ndarray, t: np.ndarray, n: np.ndarray, item: np.ndarray, begun: list, ended: list) -> None:
+    """Compare windows word by word and keep those that begin or end a passage."""
+    same = np.ones(len(p), bool)
+    for k in range(tests.window):
+        inside = k < n
+        same &= ~inside | (docs.hashes[np.where(inside, p + k, p)] == tests.words[np.where(inside, t + k, t)])
+    p, t, n, item = p[same], t[same], n[same], item[same]
+    before = (p > docs.first[docs.rows[p]]) & (t > tests.first[item])
+    before &= docs.hashes[p - 1] == tests.words[t - 1]
+    after = (p + n < ends[p]) & (t + n < tests.first[item + 1])
+    after &= docs.hashes[np.where(after, p + n, p)] == tests.words[np.where(after, t + n, t)]
+    begun.append(np.stack([p, t, n])[:, ~before])
+    ended.append(np.stack([p, t, n])[:, ~after])
 
 
 def _runs(total: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
@@ -103,7 +118,7 @@ def _runs(total: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     start = 0
     while start < len(total):
         before = total[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(total, before + 32 * most, side="right")))
+        stop = max(start + 1, int(np.searchsorted(total, before + most, side="right")))
         yield start, stop
         start = stop
 
@@ -126,64 +141,38 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     ``window`` words (or of a whole shorter item) with their places in item and
     document; ``n_hit`` counts the document's words inside any of them. Null or empty
     texts have no words. An item without item_id marks words under a null id.
-    Documents are read once and never shuffled. Only doc_id and text, item_id and text
-    are read.
+    Documents are read once and never shuffled; a worker keeps the benchmark at about
+    1.5 bytes for each of its own. Only doc_id and text, item_id and text are read.
     """
-    spark = docs.sparkSession
-    found = docs.select(F.col("doc_id").cast("bigint"), "text", F.lit(None).cast(MATCHES.removeprefix("matches ")).alias("matches"))
-    result = f"doc_id bigint, text string, {MATCHES}, n_words bigint, n_hit bigint"
-    blocks = [spark.sparkContext.broadcast(b) for b in benchmark_blocks(benchmark, window)]
-    for k, block in enumerate(blocks or [spark.sparkContext.broadcast(Benchmark([], [], window))]):
-        last = k >= len(blocks) - 1
-        found = found.select("doc_id", "text", "matches").mapInArrow(_marker(block, last), result)
-    return found.select("doc_id", "n_words", "n_hit", "matches")
-
+    context = docs.sparkSession.sparkContext
+    shared = [context.broadcast(b) for b in benchmark_blocks(benchmark, window)]
+    kind = pa.struct([("item_id", pa.int64()), ("item_start", pa.int32()), ("start", pa.int32()), ("length", pa.int32())])
 
-def _marker(block, last: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tests = block.value
-        kind = pa.struct([("item_id", pa.int64()), ("item_start", pa.int32()), ("start", pa.int32()), ("length", pa.int32())])
+        blocks = [b.value for b in shared]
         for batch in slices(batches):
             words = Words(batch.column("text"))
-            place, test, length = find_matches(words, tests)
-            order = np.argsort(place, kind="stable")
-            place, test, length = place[order], test[order], length[order]
-            row, item = words.rows[place], tests.item[test]
-            new = pa.StructArray.from_arrays(
-                [
-                    pa.array(tests.ids, pa.int64()).take(pa.array(item)),
-                    pa.array((test - tests.first[item]).astype(np.int32)),
-                    pa.array((place - words.first[row]).astype(np.int32)),
-                    pa.array(length.astype(np.int32)),
-                ],
-                fields=list(kind),
-            )
-            old = batch.column("matches")
-            if old.null_count < len(old):
-                had = pa.compute.list_parent_indices(old).to_numpy()
-                both = pa.concat_arrays([old.flatten().cast(kind), new])
-                row = np.concatenate([had, row])
-                order = np.argsort(row, kind="stable")
-                new, row = both.take(pa.array(order)), row[order]
-            start = words.first[row] + new.field("start").to_numpy()
-            edge = np.zeros(len(words.hashes) + 1, np.int64)
-            np.add.at(edge, start, 1)
-            np.add.at(edge, start + new.field("length").to_numpy(), -1)
+            rows, edge = words.rows, np.zeros(len(words.hashes) + 1, np.int64)
+            found, row = [pa.array([], kind)], [np.zeros(0, np.int64)]
+            for tests, (place, test, length) in zip(blocks, find_matches(words, blocks)):
+                item = np.searchsorted(tests.first, test, side="right") - 1
+                np.add.at(edge, place, 1)
+                np.add.at(edge, place + length, -1)
+                row.append(rows[place])
+                columns = [test - tests.first[item], place - words.first[rows[place]], length]
+                ids = pa.array(tests.ids, pa.int64()).take(pa.array(item))
+                found.append(pa.StructArray.from_arrays([ids, *(pa.array(c.astype(np.int32)) for c in columns)], fields=list(kind)))
+            row, found = np.concatenate(row), pa.concat_arrays(found)
+            order = np.lexsort((found.field("start").to_numpy(), row))
             hit = np.concatenate([[0], np.cumsum(np.cumsum(edge[:-1]) > 0)])
-            offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-            text = pa.nulls(batch.num_rows, pa.string()) if last else batch.column("text")
+            offsets = np.searchsorted(row[order], np.arange(batch.num_rows + 1)).astype(np.int32)
+            matches = pa.ListArray.from_arrays(pa.array(offsets), found.take(pa.array(order)))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    text,
-                    pa.ListArray.from_arrays(pa.array(offsets), new),
-                    pa.array(np.diff(words.first)),
-                    pa.array(np.diff(hit[words.first])),
-                ],
-                ["doc_id", "text", "matches", "n_words", "n_hit"],
+                [batch.column("doc_id"), pa.array(np.diff(words.first)), pa.array(np.diff(hit[words.first])), matches],
+                ["doc_id", "n_words", "n_hit", "matches"],
             )
 
-    return run
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, f"doc_id bigint, n_words bigint, n_hit bigint, {MATCHES}")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

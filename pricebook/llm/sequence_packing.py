@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.textarrays import slices
+from pricebook.llm.textarrays import VISIBLE, parts
 from pricebook.llm.word_tokens import WordTokens, read_vocabulary, whole_tokens
 
 SEQUENCE = 4096
@@ -30,8 +30,15 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(*shared.value)
-        for batch in slices(batches):
+        earlier: list[np.ndarray] = []
+        for batch, ends in parts(batches, VISIBLE):
             ids, offsets = tokens.ids([t or "" for t in batch.column("text").to_pylist()])
+            if earlier or not ends:
+                earlier.append(ids)
+                if not ends:
+                    continue
+                ids, earlier = np.concatenate(earlier), []
+                offsets = np.array([0, len(ids)])
             ids = np.insert(ids, offsets[1:], end).astype("<u4")
             offsets = offsets + np.arange(len(offsets))
             sizes = np.diff(offsets)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.llm.components import components
+from pricebook.llm.textarrays import VISIBLE, parts
 from pricebook.operators.answers import materialize
 
 SEED = 42
@@ -21,11 +22,11 @@ SLICE_ROWS = 20_000
 FRONTIER = 1 << 20
 
 
-def simhash(text: bytes, shingle: int) -> int:
-    """The 64-bit fingerprint of a text: each bit is set if it is set in over half the shingle hashes."""
+def bit_counts(text: bytes, shingle: int) -> np.ndarray:
+    """In how many shingle hashes each of 64 bits is set, and the number of shingles."""
     words = text.lower().split()
     if not words:
-        return 0
+        return np.zeros(65, np.int64)
     line = b" ".join(words)
     starts = list(accumulate(map(len, words), lambda at, n: at + n + 1, initial=0))
     ends = starts[shingle:] or starts[-1:]
@@ -35,16 +36,26 @@ def simhash(text: bytes, shingle: int) -> int:
     for k in range(0, len(hashes), 1 << 16):
         bits = np.unpackbits(hashes[k : k + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         counts += bits.sum(axis=0, dtype=np.int32)
-    return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<i8")[0])
+    return np.append(counts, len(hashes))
+
+
+def fingerprint(counts: np.ndarray) -> int:
+    """The 64-bit fingerprint: each bit is set if it is set in over half the shingle hashes."""
+    return int(np.packbits(counts[:64] * 2 > counts[64], bitorder="little").view("<i8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """Return (doc_id, fingerprint as a signed long) for every row; null text counts as empty."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text")
-            prints = [simhash(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle) for t in texts]
+        earlier = 0
+        for batch, ends in parts(batches, VISIBLE, shingle - 1):
+            counts = [bit_counts(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle) for t in batch.column("text")]
+            counts[0] += earlier
+            earlier = 0 if ends else counts[0]
+            if not ends:
+                continue
+            prints = list(map(fingerprint, counts))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"]
             )

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = (1 << 20) - 1
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -78,7 +78,7 @@ def parts(
 
 
 def _with_text(batch: pa.RecordBatch, at: int, data: np.ndarray) -> pa.RecordBatch:
-    return batch.set_column(at, batch.schema.names[at], pa.array([data.tobytes()], pa.binary()).cast(pa.string()))
+    return batch.set_column(at, batch.schema.names[at], pa.array([data.tobytes()], pa.binary()).cast(batch.schema.field(at).type))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +121,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``values[start:end]`` for each span; it depends on the content alone."""
-    up, down = _powers(max(16, int(len(values)).bit_length()))
+    up, down = _powers(max(20, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
@@ -148,18 +148,36 @@ def rows_of(first: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
 
 
+def _gap(data: np.ndarray, at: int, inside: np.ndarray) -> int:
+    """The first place from ``at`` on that is not inside a word."""
+    while at < len(data):
+        gaps = np.flatnonzero(~inside[LOWER[data[at : at + 4096]]])
+        if len(gaps):
+            return at + int(gaps[0])
+        at += 4096
+    return len(data)
+
+
 class Words:
     """Lower-cased words of a column of texts: runs of letters and digits, or of other ``inside`` bytes.
 
     ``hashes`` has a 64-bit hash for each word, ``first`` the first word of each text
-    (and the number of words at the end), ``rows`` the text of each word.
+    (and the number of words at the end), ``rows`` the text of each word. A very long
+    text is worked through in stretches, so it costs about four bytes for each of its own.
     """
 
     def __init__(self, column: pa.Array, inside: np.ndarray = ALNUM):
         data, offsets = text_bytes(column)
-        data = LOWER[data]
-        self.starts, self.ends, self.first = word_spans(inside[data], offsets)
-        self.hashes = span_hashes(data, self.starts, self.ends)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        start = 0
+        while start < len(data):
+            stop = _gap(data, start + SLICE_BYTES, inside)
+            some = LOWER[data[start:stop]]
+            starts, ends, _ = word_spans(inside[some], np.clip(offsets, start, stop) - start)
+            found.append((starts + start, ends + start, span_hashes(some, starts, ends)))
+            start = stop
+        self.starts, self.ends, self.hashes = found[-1] if len(found) == 2 else map(np.concatenate, zip(*found))
+        self.first = np.searchsorted(self.starts, offsets)
         self.offsets = offsets
 
     @property

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.textarrays import slices
+from pricebook.llm.textarrays import VISIBLE, parts
 from pricebook.llm.word_tokens import WordTokens, read_vocabulary, whole_tokens
 
 
@@ -25,8 +25,14 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(*shared.value)
-        for batch in slices(batches):
+        earlier = 0
+        # Words are encoded one by one, so the parts of a long text add up.
+        for batch, ends in parts(batches, VISIBLE):
             counts = tokens.counts([t or "" for t in batch.column("text").to_pylist()])
+            counts[0] += earlier
+            earlier = 0 if ends else counts[0]
+            if not ends:
+                continue
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts)],
                 ["doc_id", "n_bytes", "n_tokens"],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.llm.labelled import held_out, label_counts, labelled_sample
-from pricebook.llm.textarrays import LOWER, mixed, slices, text_bytes
+from pricebook.llm.textarrays import LOWER, mixed, parts, text_bytes
 
 BUCKET_BITS = 20
 GRAMS = (3, 4, 5)
@@ -45,16 +45,23 @@ def gram_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield (mixed(h) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), offsets
 
 
-def present(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text, bucket) for each wanted bucket that occurs in a text, each pair once."""
-    pairs = np.zeros(0, np.int64)
-    for buckets, offsets in gram_buckets(column):
-        at = np.flatnonzero(wanted[buckets])
-        row = np.searchsorted(offsets, at, side="right") - 1
-        pairs = np.concatenate([pairs, (row << BUCKET_BITS) + buckets[at]])
-        pairs.sort()
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
+def present(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows, and (row, bucket) for each wanted bucket that occurs in their texts, each pair once."""
+    pairs, begins = np.zeros(0, np.int64), True
+    # Parts of a long text share some words, so every n-gram is whole in one of them.
+    for batch, ends in parts(batches, overlap=max(GRAMS)):
+        for n, (buckets, offsets) in zip(GRAMS, gram_buckets(batch.column("text"))):
+            at = np.flatnonzero(wanted[buckets])
+            row = np.searchsorted(offsets, at, side="right") - 1
+            # No n-gram reaches into the next text, and the gaps at a cut are not in the text.
+            own = (at + n <= offsets[row + 1] - (not ends)) & (at >= (not begins))
+            pairs = np.concatenate([pairs, (row[own] << BUCKET_BITS) + buckets[at[own]]])
+            pairs.sort()
+            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        begins = ends
+        if ends:
+            yield batch, pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
+            pairs = np.zeros(0, np.int64)
 
 
 def spread(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -75,8 +82,7 @@ class ToxicityModel:
     def scores(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """Probability of being toxic for each text of each batch."""
         weights = spread(self.buckets, self.weights)
-        for batch in batches:
-            row, bucket = present(batch.column("text"), weights != 0)
+        for batch, row, bucket in present(batches, weights != 0):
             total = np.bincount(row, weights[bucket], minlength=batch.num_rows) + self.bias
             yield 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
@@ -86,8 +92,7 @@ def telling_buckets(training: DataFrame, clean: int, toxic: int) -> pa.Table:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-        for batch in slices(batches):
-            row, bucket = present(batch.column("text"), np.ones(1 << BUCKET_BITS, bool))
+        for batch, row, bucket in present(batches, np.ones(1 << BUCKET_BITS, bool)):
             label = batch.column("toxic").to_numpy()[row]
             for k in (0, 1):
                 counts[k] += np.bincount(bucket[label == k], minlength=1 << BUCKET_BITS).astype(np.int32)
@@ -120,8 +125,7 @@ def fit(training: DataFrame, labelled: dict[int, int], penalty: float = 1e-3, st
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = spread(used, np.ones(len(used), bool))
-        for batch in slices(batches):
-            row, bucket = present(batch.column("text"), wanted)
+        for batch, row, bucket in present(batches, wanted):
             at = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
             found = pa.ListArray.from_arrays(pa.array(at), pa.array(bucket.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([found, batch.column("toxic")], ["buckets", "toxic"])
@@ -142,7 +146,8 @@ def fit(training: DataFrame, labelled: dict[int, int], penalty: float = 1e-3, st
         slope = np.append(np.bincount(place, gap[row] * scale, minlength=len(used)) + penalty * weights, gap.sum())
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
-        move = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
+        # Slopes below a millionth are rounding, which depends on the order of the rows.
+        move = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
         weights, bias = weights - move[:-1], bias - move[-1]
     # The labels weigh the same while fitting. Half of their real odds goes into the constant,
     # between treating both errors alike and expecting toxic texts as rarely as they are.
@@ -156,7 +161,7 @@ def toxicity_score(model: ToxicityModel, spark: SparkSession):
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = list(shared.value.scores(slices([pa.record_batch([column], ["text"])])))
+            parts = list(shared.value.scores([pa.record_batch([column], ["text"])]))
             yield pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return score

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pricebook.llm import sequence_packing
-from pricebook.llm.sequence_packing import first_fit_decreasing, layout, pack
+from pricebook.llm import sequence_packing, textarrays
+from pricebook.llm.sequence_packing import first_fit_decreasing, layout, pack, token_pieces
 from pricebook.llm.token_counts import token_counts
 from pricebook.llm.word_tokens import WordTokens, read_vocabulary, whole_tokens
 
@@ -44,6 +44,17 @@ def test_counts(spark):
         assert (got[i].n_bytes, got[i].n_tokens, got[i].over_limit) == (len((text or "").encode()), n, n > 100)
 
 
+def test_long_texts_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(textarrays, "SLICE_BYTES", 40)
+    texts = [" ".join(ODD[4:]), "it's WE'LL 12a3 " * 300, "z" * 900 + " end"]
+    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.n_tokens for r in token_counts(frame, VOCABULARY).collect()} == {i: len(library_ids(t)) for i, t in enumerate(texts)}
+    pieces = defaultdict(list)
+    for r in token_pieces(frame, VOCABULARY, length=100).collect():
+        pieces[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
+    assert {i: [n for _, ids in sorted(p) for n in ids] for i, p in pieces.items()} == {i: [*library_ids(t), 2] for i, t in enumerate(texts)}
+
+
 def test_first_fit():
     rng = random.Random(1)
     sizes = np.array([rng.randint(1, 100) for _ in range(300)])

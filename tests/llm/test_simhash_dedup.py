@@ -5,8 +5,8 @@ import random
 import numpy as np
 import xxhash
 
-from pricebook.llm import simhash_dedup
-from pricebook.llm.simhash_dedup import near_duplicates, simhash, simhash_near_duplicates
+from pricebook.llm import simhash_dedup, textarrays
+from pricebook.llm.simhash_dedup import bit_counts, fingerprint, near_duplicates, simhash_near_duplicates
 
 SCHEMA = "doc_id bigint, text string, fingerprint string, block int"
 
@@ -33,7 +33,7 @@ def plain_components(prints, distance=4):
 
 def test_fingerprint_matches_definition():
     for text in ("", " \t", "One", "One two THREE four", "É a\x1cb c d  e\x0bf g h", "x y " * 200):
-        assert simhash(text.encode(), 4) % 2**64 == plain_fingerprint(text)
+        assert fingerprint(bit_counts(text.encode(), 4)) % 2**64 == plain_fingerprint(text)
 
 
 def test_groups_match_brute_force(spark):
@@ -65,5 +65,12 @@ def test_dense_fingerprints_in_split_buckets(spark, monkeypatch):
     assert got == plain_components(prints)
 
 
+def test_long_text_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(textarrays, "SLICE_BYTES", 50)
+    text = " ".join(f"W{i % 37} é{i}" for i in range(400))
+    (found,) = simhash_near_duplicates(spark.createDataFrame([(1, text, "", 1)], SCHEMA)).collect()
+    assert found.fingerprint % 2**64 == plain_fingerprint(text)
+
+
 def test_empty_table(spark):
     assert simhash_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
