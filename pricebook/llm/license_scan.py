@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -39,7 +40,12 @@ class TemplateIndex:
         self.place = np.array([i for _, _, i in found], np.int64)[order]
 
     def candidates(self, words: Words) -> np.ndarray:
-        """Distinct rows (text, template, start): where a template would begin if it is there."""
+        """Distinct rows (text, template, start, last start).
+
+        A common fingerprint says where a template would begin. Where words were added or
+        left out in the middle, the fingerprints behind them say another place, so starts
+        that lie within a template's length of each other are chained.
+        """
         grams = run_hashes(words.hashes, GRAM)
         rows = words.rows
         at = np.flatnonzero(np.isin(grams, self.prints))
@@ -48,8 +54,14 @@ class TemplateIndex:
         count = high - low
         entry = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)
         at = np.repeat(at, count)
-        found = np.stack([rows[at], self.template[entry], at - self.place[entry]], axis=1)
-        return np.unique(found, axis=0)
+        row, template, start = np.unique(np.stack([rows[at], self.template[entry], at - self.place[entry]]), axis=1)
+        group = row * len(self.names) + template
+        # Ordered by group and start, a chain ends before the first start that is too far away.
+        spread = int(start.max(initial=0) - start.min(initial=0)) + 2 * max(map(len, self.words), default=0) + 2
+        order = group * spread + start - start.min(initial=0)
+        sizes = np.array([len(w) for w in self.words], np.int64)
+        last = np.searchsorted(order, order + sizes[template], side="right") - 1
+        return np.stack([row, template, start, start[last]], axis=1)
 
 
 def band_width(length: int, coverage: float) -> int:
@@ -60,6 +72,15 @@ def band_width(length: int, coverage: float) -> int:
     return max(length // 4, int((1 - coverage) * length + 1e-9))
 
 
+def find(template: np.ndarray, text: np.ndarray, start: int, last: int, coverage: float) -> tuple[int, int, int]:
+    """Align a template that begins at ``start``; if it is not there whole, follow its chain up to ``last``."""
+    band = band_width(len(template), coverage)
+    found = align(template, text, start, band)
+    if found[0] >= coverage * len(template) or last - start <= band:
+        return found
+    return align(template, text, (start + last) // 2, band + (last - start + 1) // 2)
+
+
 def align(template: np.ndarray, text: np.ndarray, start: int, band: int) -> tuple[int, int, int]:
     """Matched words, and start and end of the matched part, of the best banded alignment.
 
@@ -95,7 +116,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
     least ``coverage``), start and end in words, start_byte and end_byte in the UTF-8
     text. Where finds overlap, the one stands that has the most matched words, less those
     that are missing or added, so a variant of a licence is not taken for its sibling.
-    Up to ``band_width`` words may be missing or added in one place.
+    As many words as the template has may be added in one place.
     Templates need ``GRAM`` words at least; shorter ones are not found. Null and empty
     texts give no rows, and repeated rows give their rows again. Documents are scanned
     whole, in place, without a shuffle. Only doc_id and text are read.
@@ -107,9 +128,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
         for batch in slices(batches):
             words = Words(batch.column("text"))
             found = []
-            for row, k, start in index.candidates(words).tolist():
-                a, b = words.first[row], words.first[row + 1]
-                matched, first, last = align(index.words[k], words.hashes[a:b], start - int(a), band_width(len(index.words[k]), coverage))
+            for row, k, start, far in index.candidates(words).tolist():
+                a, b = int(words.first[row]), int(words.first[row + 1])
+                matched, first, last = find(index.words[k], words.hashes[a:b], start - a, far - a, coverage)
                 if matched >= coverage * len(index.words[k]):
                     missed, added = len(index.words[k]) - matched, last - first - matched
                     found.append((row, first, last, matched - missed - added, k, missed))
@@ -135,17 +156,16 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
 
 
 def best_apart(found: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
-    """Of overlapping finds in a text, the one with the highest score; of equal ones the first.
+    """Finds that do not overlap: the highest score first, of equal ones the first in the text.
 
-    A find begins with text, start, end and score.
+    A find begins with text, start, end and score. It only gives way to one that stands.
     """
     kept: list[tuple[int, ...]] = []
-    for find in sorted(set(found)):
-        if kept and kept[-1][0] == find[0] and find[1] < kept[-1][2]:
-            if find[3] > kept[-1][3]:
-                kept[-1] = find
-        else:
-            kept.append(find)
+    for find in sorted(set(found), key=lambda f: (-f[3], f)):
+        at = bisect(kept, find[:2])
+        before, after = kept[at - 1 : at] if at else [], kept[at : at + 1]
+        if all(f[0] != find[0] or f[2] <= find[1] or find[2] <= f[1] for f in before + after):
+            kept.insert(at, find)
     return kept
 
 

@@ -26,11 +26,42 @@ TEMPLATES = {
         "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
         "in all copies."
     ),
-    "bsd": (
+    "bsd-2-clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: Redistributions of source code must retain the "
+        "above copyright notice, this list of conditions and the following disclaimer. Redistributions in "
+        "binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution."
+    ),
+    "bsd-3-clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: Redistributions of source code must retain the "
+        "above copyright notice, this list of conditions and the following disclaimer. Redistributions in "
+        "binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution. Neither "
+        "the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission."
+    ),
+    "bsd-source-clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met: Redistributions of source code must retain the "
         "above copyright notice, this list of conditions and the following disclaimer."
     ),
+    "lgpl-header": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the "
+        "GNU Lesser General Public License as published by the Free Software Foundation; either version "
+        "2.1 of the License, or (at your option) any later version."
+    ),
+    "agpl-header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        "GNU Affero General Public License as published by the Free Software Foundation, either version 3 "
+        "of the License, or (at your option) any later version."
+    ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+        "modify, publish, use, compile, sell, or distribute this software, either in source code form or as "
+        "a compiled binary, for any purpose, commercial or non-commercial, and by any means."
+    ),
     "gpl-3.0-notice": "licensed under the GNU General Public License, version 3",
     "gpl-header": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
