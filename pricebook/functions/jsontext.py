@@ -18,11 +18,13 @@ def is_json_object(body: Column) -> Column:
     for any JSON value that is not an object, so truncated answers and HTML error
     pages are rejected. ``from_json`` cannot be used for this: it is lenient and
     returns partial results for broken text. Both functions stop at the end of the
-    first value, so the body is also read as the only member of an array, which fails
-    if anything follows the object.
+    first value, so the body is also read as the only member of an array and as the first
+    of two: if anything follows the object, one of them has another length or none. Like
+    Spark's other JSON functions this accepts text in single quotes.
     """
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    first = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone & first, F.lit(False))
 
 
 def is_answer(error: Column, body: Column) -> Column:

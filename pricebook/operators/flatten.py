@@ -42,6 +42,7 @@ def _base(attempts: DataFrame, request_cols: list[str], schema: str) -> DataFram
     return attempts.select(
         *LANDING_COLS,
         *request_cols,
+        "body",
         is_answer(F.col("error"), F.col("body")).alias("is_answer"),
         F.from_json("body", schema, NUMBERS_ONLY).alias("_p"),
     )
@@ -219,6 +220,11 @@ _KEPT_WITHOUT_PRICE = (
     "exists(_results, r -> r.pharmacy IS NOT NULL AND "
     f"exists(r.prices, o -> o.type IN ({_KEPT}) AND o.price IS NULL))"
 )
+# The price column holds ten digits before the point.
+_KEPT_TOO_LARGE = (
+    "exists(_results, r -> r.pharmacy IS NOT NULL AND "
+    f"exists(r.prices, o -> o.type IN ({_KEPT}) AND abs(o.price) >= 9999999999.995D))"
+)
 
 PRICE_ROW_FIELDS = [
     "pharmacy_id", "pharmacy_name", "type", "price", "price_status", "result_pos", "offer_pos",
@@ -231,7 +237,9 @@ def price_attempts(attempts: DataFrame) -> DataFrame:
     Output columns: landing columns, drug_id, drug_name, qty, is_answer,
     has_errors, err_msg, is_placeholder, dead_reason and ``rows`` (array of
     pharmacy_id, pharmacy_name, type, price, price_status, result_pos, offer_pos).
-    ``rows`` is null on attempts that are not answers or are dead letters.
+    ``rows`` is null on attempts that are not answers or are dead letters. Only null and
+    empty results make a placeholder; results of another type, a kept offer without a
+    numeric price and one that does not fit the price column are dead letters.
     """
     df = _base(attempts, ["drug_id", "drug_name", "qty"], PRICE_BODY)
     has_err, err_msg = _errors("_p")
@@ -246,11 +254,17 @@ def price_attempts(attempts: DataFrame) -> DataFrame:
         err_msg.alias("err_msg"),
         api.isNotNull().alias("_api_ok"),
         api.getField("results").alias("_results"),
+        # The typed parse gives null for any other type, so only then is the text looked at.
+        F.when(
+            api.getField("results").isNull(), F.get_json_object("body", "$.data.apiV4Prices.results")
+        ).alias("_other"),
     )
     dead = (
         F.when(~F.col("_api_ok"), F.lit("apiV4Prices is not an object"))
+        .when(F.col("_other").isNotNull(), F.lit("results is not an array"))
         .when(F.expr(_PRICES_NOT_ARRAY), F.lit("prices of a result with a pharmacy is not an array"))
         .when(F.expr(_KEPT_WITHOUT_PRICE), F.lit("kept offer without a numeric price"))
+        .when(F.expr(_KEPT_TOO_LARGE), F.lit("price of a kept offer is too large"))
     )
     placeholder = F.col("_api_ok") & (
         F.col("_results").isNull() | (F.size("_results") == 0)

@@ -13,9 +13,11 @@ from pricebook.functions.urls import local_image_path
 from pricebook.operators import catalog as cat
 from pricebook.operators import prices as pr
 from pricebook.operators import worklists as wl
-from pricebook.operators.answers import materialize
+from pricebook.operators.answers import LATEST_ORDER, latest_per_key, materialize
+from pricebook.operators.flatten import adj_attempts, price_attempts
 from pricebook.operators.ordering import number_rows, seq_bucket
 from pricebook.operators.recovery import phase_attempts
+from pricebook.operators.refills import refills
 from pricebook.schemas import ADJ_ROW_COLUMNS, NUMBERS_ONLY, PRICE_BODY, PRICE_COLUMNS
 from pricebook.session import new_run_dir
 from pricebook.sources.stage_files import (
@@ -386,3 +388,50 @@ def track_price_history(spark: SparkSession, landing_dir: str, out_dir: str | No
         ),
         f"{out}/price_history",
     )
+
+
+def cheapest_refills(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per drug and quantity, whether several smaller coupon fills cost less than one."""
+    book = pr.price_book(Landing(spark, landing_dir).price_responses)
+    coupons = book.where("type = 'COUPON' and price is not null and qty > 0")
+    return refills(coupons.groupBy(*PRICE_KEY).agg(F.min("price").alias("price")))
+
+
+COUPON_KEY = [*PRICE_KEY, "pharmacy_id"]
+
+
+def coupon_list(prices: DataFrame, codes: DataFrame) -> DataFrame:
+    """One row per coupon with codes, at its lowest price, from parsed price and routing-code attempts."""
+    latest = latest_per_key(prices.where("is_answer"), PRICE_KEY, ["rows", *LATEST_ORDER])
+    coupons = pr.coupon_rows(pr.price_rows(latest)).where("pharmacy_id is not null")
+    coupons = coupons.groupBy(*COUPON_KEY).agg(F.min("price").alias("price"))
+    codes = codes.where("is_answer and type = 'COUPON'")
+    codes = latest_per_key(codes, COUPON_KEY, ["dead_reason", "group_id", "bin", "pcn", *LATEST_ORDER]).where("dead_reason is null")
+    return coupons.join(codes.select(*COUPON_KEY, "group_id", "bin", "pcn"), COUPON_KEY)
+
+
+def export_coupon_changes(
+    spark: SparkSession, landing_dir: str, new_runs: tuple[int, int] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Coupons that the newest price run and the newest routing-code run added, changed or removed.
+
+    ``new_runs`` names the two runs; by default they are the greatest run ids. The change
+    set is written for the site: applied to the list without these runs it gives the list
+    with them. Each landed table is parsed once.
+    """
+    landing = Landing(spark, landing_dir)
+    prices = price_attempts(landing.price_responses).select("run_id", *PRICE_KEY, "is_answer", *LATEST_ORDER, "rows")
+    codes = adj_attempts(landing.adj_responses).select(
+        "run_id", *pr.ADJ_KEY, "is_answer", *LATEST_ORDER, "dead_reason", "group_id", "bin", "pcn"
+    )
+    prices, codes = materialize(prices, "parsed-prices"), materialize(codes, "parsed-codes")
+    price_run, code_run = new_runs or (prices.agg(F.max("run_id")).first()[0], codes.agg(F.max("run_id")).first()[0])
+    new = coupon_list(prices, codes)
+    old = coupon_list(prices.where(F.col("run_id") != F.lit(price_run)), codes.where(F.col("run_id") != F.lit(code_run)))
+    value = F.struct("price", "group_id", "bin", "pcn")
+    both = new.select(*COUPON_KEY, value.alias("new")).join(old.select(*COUPON_KEY, value.alias("old")), COUPON_KEY, "full_outer")
+    change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone").otherwise("changed")
+    changes = both.where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        *COUPON_KEY, change.alias("change"), "new.*", F.col("old.price").alias("old_price")
+    )
+    return save_table(changes, f"{out_dir or new_run_dir(spark, 'export_coupon_changes')}/changes")

@@ -47,3 +47,8 @@ def stream_run_progress(spark: SparkSession, landing_dir: str, state_dir: str |
 def stream_failure_rates(spark: SparkSession, landing_dir: str, state_dir: str | None = None) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_failure_rates", state_dir)
     return st.stream_failure_rates(spark, landing_dir, out, ckpt)
+
+
+def stream_coupon_book(spark: SparkSession, landing_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ckpt = _dirs(spark, "stream_coupon_book", state_dir)
+    return st.stream_coupon_book(spark, landing_dir, out, ckpt)

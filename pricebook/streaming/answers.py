@@ -13,8 +13,6 @@ store, and the price-book upsert orders answers by their own fetched_at.
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +28,7 @@ from pricebook.operators.flatten import (
 from pricebook.functions.jsontext import is_answer
 from pricebook.operators.runlog import run_progress
 from pricebook.schemas import INFO_COLUMNS, PHASE_KEYS, PHASE_TABLE, PRICE_COLUMNS
-from pricebook.sources.stage_files import list_files, path_exists, read_text, write_new_file
+from pricebook.sources.stage_files import path_exists
 from pricebook.sources.tables import landed_schema
 
 PRICE_KEY = PHASE_KEYS["prices"]
@@ -206,8 +204,6 @@ def stream_info_answers(
 
 # ----------------------------------------------------------- price book upsert
 
-# Files of the book are split by request key, so that a batch rewrites few of them.
-BOOK_BUCKETS = 64
 BOOK_PAYLOAD = ["response_id", "fetched_at", "dead_reason", "rows"]
 BOOK_DDL = (
     "drug_id bigint, drug_name string, qty bigint, response_id bigint, "
@@ -215,38 +211,18 @@ BOOK_DDL = (
     "pharmacy_name: string, type: string, price: decimal(12,2), price_status: string, "
     "result_pos: int, offer_pos: int>>"
 )
+CODE_PAYLOAD = ["response_id", "fetched_at", "dead_reason", "group_id", "bin", "pcn"]
+CODE_DDL = (
+    "drug_id bigint, drug_name string, qty bigint, pharmacy_id bigint, type string, response_id bigint, "
+    "fetched_at timestamp, dead_reason string, group_id string, bin string, pcn string"
+)
 
 
-def _book_buckets(spark: SparkSession, out_dir: str) -> dict[str, str]:
-    """Folder of each bucket as of the last merged batch."""
-    versions = f"{out_dir}/versions"
-    merged = list_files(spark, versions, ".json") if path_exists(spark, versions) else []
-    return json.loads(read_text(spark, merged[-1])) if merged else {}
-
-
-def _book_answers(spark: SparkSession, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], BOOK_DDL)
-    return spark.read.schema(BOOK_DDL).parquet(*folders)
-
-
-def _book_merger(out_dir: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark, version = batch.sparkSession, f"{out_dir}/versions/{batch_id:012d}.json"
-        if path_exists(spark, version):
-            return  # merged before a restart
-        bucket = F.pmod(F.xxhash64(*PRICE_KEY), F.lit(BOOK_BUCKETS)).alias("bucket")
-        new = latest_per_key(batch, PRICE_KEY, BOOK_PAYLOAD).persist()
-        buckets = _book_buckets(spark, out_dir)
-        touched = [str(r.bucket) for r in new.select(bucket).distinct().collect()]
-        old = _book_answers(spark, [buckets[b] for b in touched if b in buckets])
-        merged = latest_per_key(old.unionByName(new), PRICE_KEY, BOOK_PAYLOAD)
-        path = f"{out_dir}/answers/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        merged.select("*", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
-        write_new_file(spark, version, json.dumps(buckets | {b: f"{path}/bucket={b}" for b in touched}))
-        new.unpersist()
-
-    return merge
+def _latest_prices(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """The latest answer of each price request so far; each batch appends its own latest ones."""
+    answers = price_attempts(landed_stream(spark, landing_dir, "price_responses")).where("is_answer").select(*PRICE_KEY, *BOOK_PAYLOAD)
+    run_until_caught_up(answers, out_dir, checkpoint_dir, lambda b: {"price_answers": latest_per_key(b, PRICE_KEY, BOOK_PAYLOAD)})
+    return latest_per_key(read_output(spark, out_dir, "price_answers", BOOK_DDL), PRICE_KEY, BOOK_PAYLOAD)
 
 
 def stream_price_book_upsert(
@@ -254,18 +230,28 @@ def stream_price_book_upsert(
 ) -> DataFrame:
     """Keep the current price book from the stream of price answers.
 
-    Each batch is merged into the book by request key: the answer with the greatest
-    (fetched_at, response_id) stays, so a late row never replaces a newer one, and a
-    newer dead letter removes its request's rows. Only the buckets that hold a request
-    of the batch are written again, to a new folder; one small file then names the
-    folders of the whole book. A batch that has such a file already changes nothing.
-    The book itself remembers what came last, so the stream keeps no state.
+    Each batch appends its answers to a Parquet table. Of a request's answers the one with
+    the greatest (fetched_at, response_id) counts on reading, so a late row never replaces
+    a newer one, a newer dead letter removes its request's rows, and copies change nothing.
     """
-    attempts = landed_stream(spark, landing_dir, "price_responses")
-    answers = price_attempts(attempts).where("is_answer").select(*PRICE_KEY, *BOOK_PAYLOAD)
-    catch_up(answers, _book_merger(out_dir), checkpoint_dir)
-    latest = _book_answers(spark, list(_book_buckets(spark, out_dir).values()))
-    return explode_rows(latest, PRICE_KEY).select(*PRICE_COLUMNS)
+    return explode_rows(_latest_prices(spark, landing_dir, out_dir, checkpoint_dir), PRICE_KEY).select(*PRICE_COLUMNS)
+
+
+def stream_coupon_book(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Keep the coupons that have codes, from the streams of price answers and of routing codes.
+
+    The streams advance on their own, each with its own checkpoint, and append to one table
+    each. Codes that come early and coupons that still wait for theirs stay in these tables
+    until the other side has landed, however long that takes.
+    """
+    latest = _latest_prices(spark, landing_dir, out_dir, f"{checkpoint_dir}/prices")
+    codes = adj_attempts(landed_stream(spark, landing_dir, "adj_responses")).where("is_answer").select(*ADJ_KEY, *CODE_PAYLOAD)
+    run_until_caught_up(codes, out_dir, f"{checkpoint_dir}/codes", lambda b: {"code_answers": latest_per_key(b, ADJ_KEY, CODE_PAYLOAD)})
+    codes = latest_per_key(read_output(spark, out_dir, "code_answers", CODE_DDL), ADJ_KEY, CODE_PAYLOAD).where("dead_reason is null")
+    coupons = explode_rows(latest, PRICE_KEY).where("type = 'COUPON' and pharmacy_id is not null")
+    return coupons.join(codes.select(*ADJ_KEY, "group_id", "bin", "pcn"), ADJ_KEY).select(
+        *PRICE_KEY, "pharmacy_id", "pharmacy_name", "price", "group_id", "bin", "pcn", "result_pos", "offer_pos"
+    )
 
 
 # ------------------------------------------------------------------ run progress

@@ -86,7 +86,9 @@ def price_answer(body: dict):
     if api is None:
         return "dead", []
     results = api.get("results")
-    if not isinstance(results, list) or len(results) == 0:
+    if results is not None and not isinstance(results, list):
+        return "dead", []
+    if not results:
         return "placeholder", [(None, None, "COUPON", None, "No Price Found", None, None)]
     rows = []
     for i, r in enumerate(results):
@@ -100,7 +102,7 @@ def price_answer(body: dict):
         for j, o in enumerate(prices):
             o = obj(o) or {}
             if o.get("type") in KEPT:
-                if not is_num(o.get("price")):
+                if not is_num(o.get("price")) or abs(cents(o["price"])) >= 10**10:
                     return "dead", []
                 pid = ph.get("id") if is_int(ph.get("id")) else None
                 name = ph.get("name")

@@ -27,11 +27,29 @@ def test_text_prices_are_dead_letters(spark):
     assert [r.dead_reason is None for r in got] == [True, False, False, False, False]
 
 
+def test_prices_beyond_the_column_are_dead_letters(spark):
+    rows = [
+        (i, 1, i, 1, 5, "d", 30, dt.datetime(2026, 3, 2), 200, price_body(p), None)
+        for i, p in enumerate([9999999999.99, 1e10, -1e12, 0])
+    ]
+    got = price_attempts(spark.createDataFrame(rows, LANDED["price_responses"])).orderBy("response_id").collect()
+    assert [r.dead_reason is None for r in got] == [True, False, False, True]
+    assert [r.rows[0].price is None for r in got if r.rows] == [False, False]
+
+
+def test_only_null_or_empty_results_make_a_placeholder(spark):
+    found = ["null", "[]", '"none"', "{}", "5", "[{}]"]
+    bodies = ['{"data":{"apiV4Prices":{"results":%s}}}' % r for r in found] + ['{"data":{"apiV4Prices":{}}}']
+    rows = [(i, 1, i, 1, 5, "d", 30, dt.datetime(2026, 3, 2), 200, b, None) for i, b in enumerate(bodies)]
+    got = price_attempts(spark.createDataFrame(rows, LANDED["price_responses"])).orderBy("response_id").collect()
+    assert [len(r.rows) if r.rows is not None else None for r in got] == [1, 1, None, None, None, 0, 1]
+
+
 def test_only_whole_json_objects_are_answers(spark):
-    bodies = ['{"a":1}', ' {"a":1}\n', '{"a":1}xyz', '{"a":1},{"b":2}', '{"a":1} {"b":2}', "[1]", '{"a":', "", None]
+    bodies = ['{"a":1}', ' {"a":1}\n', '{"a":1}xyz', '{"a":1},{"b":2}', '{"a":1} {"b":2}', '{"a":1}]xyz', '{"a":1}],[1', '{"a":1},', "[1]", '{"a":', "", None]
     frame = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
     got = [r.ok for r in frame.orderBy("i").select(F.coalesce(is_json_object(F.col("body")), F.lit(False)).alias("ok")).collect()]
-    assert got == [True, True] + [False] * 7
+    assert got == [True, True] + [False] * 10
 
 
 def test_log_messages_stay_unchanged(spark):

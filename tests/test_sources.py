@@ -136,17 +136,6 @@ def test_versions_switch_in_one_step(spark, scratch_dir):
     assert spark.read.parquet(old).count() == 3
 
 
-def test_read_log_files_numbers_lines_per_file(spark, scratch_dir):
-    from pricebook.sources.run_log import read_log_files
-
-    for name, lines in (("a.log", ["x1", "x2", "x3"]), ("b.log", ["y1"])):
-        with open(os.path.join(scratch_dir, name), "w") as f:
-            f.write("\n".join(lines) + "\n")
-    got = sorted((os.path.basename(r.file), r.line_no, r.line) for r in
-                 read_log_files(spark, os.path.join(scratch_dir, "*.log")).collect())
-    assert got == [("a.log", 1, "x1"), ("a.log", 2, "x2"), ("a.log", 3, "x3"), ("b.log", 1, "y1")]
-
-
 def test_listing_requests(spark):
     from pricebook.operators.worklists import listing_requests
 

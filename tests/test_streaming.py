@@ -8,9 +8,7 @@ from landed import at, price_row, prices_body, result, table
 from helpers import assert_same_rows
 from pricebook.operators import prices as pr
 from pricebook.operators.runlog import run_progress
-from pricebook.operators.flatten import price_attempts
 from pricebook.plans import streams
-from pricebook.streaming import answers as st
 from pricebook.sources.tables import Landing
 
 
@@ -74,18 +72,36 @@ def test_adj_and_info_streams_restart(spark, sf0001, scratch_dir):
         assert_same_rows(out.toPandas(), whole.toPandas())
 
 
-def test_price_book_merge_keeps_the_newest_answer(spark, scratch_dir):
-    """A late row loses, a newer dead letter removes rows, and a repeated batch changes nothing."""
+def test_price_book_keeps_the_newest_answer(spark, scratch_dir):
+    """A late row loses, a newer dead letter removes rows, and a row that lands again changes nothing."""
     body = lambda price: prices_body([result(5, [("CASH", price)])])
     batches = [
         [price_row(1, body(1.0), t=at(9)), price_row(2, body(2.0), drug_id=2), price_row(3, body(3.0), drug_id=3)],
         [price_row(4, body(9.0), t=at(5)), price_row(5, {"data": {}}, drug_id=2), price_row(6, body(4.0), drug_id=3)],
+        [price_row(1, body(1.0), t=at(9)), price_row(3, body(3.0), drug_id=3)],
     ]
-    merge = st._book_merger(scratch_dir)
-    for number in (0, 1, 1):
-        parsed = price_attempts(table(spark, "price_responses", batches[number]))
-        merge(parsed.select("drug_id", "drug_name", "qty", "response_id", "fetched_at", "dead_reason", "rows"), number)
-    book = st._book_answers(spark, list(st._book_buckets(spark, scratch_dir).values()))
-    prices = {r.drug_id: [x.price for x in r.rows or []] for r in book.collect()}
-    assert {k: list(map(float, v)) for k, v in prices.items()} == {1: [1.0], 2: [], 3: [4.0]}
-    assert len(os.listdir(os.path.join(scratch_dir, "answers"))) == 2
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    for rows in batches:
+        table(spark, "price_responses", rows).write.mode("append").parquet(f"{landing}/price_responses.parquet")
+        book = streams.stream_price_book_upsert(spark, landing, state)
+    assert {r.drug_id: float(r.price) for r in book.collect()} == {1: 1.0, 3: 4.0}
+
+
+def test_coupons_wait_for_their_codes(spark, sf0001, scratch_dir):
+    """Codes and prices land in turns; in the end the book holds every coupon that has codes."""
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    codes, prices = (split_landing(sf0001, landing, n) for n in ("adj_responses", "price_responses"))
+    counts = []
+    for i in (0, 1):
+        place(codes[1 - i], landing, "adj_responses", i)
+        counts.append(streams.stream_coupon_book(spark, landing, state).count())
+        place(prices[i], landing, "price_responses", i)
+        out = streams.stream_coupon_book(spark, landing, state)
+        counts.append(out.count())
+    assert counts[0] == 0 < counts[1] <= counts[3]
+    whole = Landing(spark, sf0001)
+    book = pr.price_book(whole.price_responses)
+    key = ["drug_id", "drug_name", "qty", "result_pos", "offer_pos"]
+    want = pr.adjudicate(book, whole.adj_responses).where("pharmacy_id is not null").drop("type")
+    want = want.join(book.select(*key, "pharmacy_name", "price"), key).select(*out.columns)
+    assert_same_rows(out.toPandas(), want.toPandas())
