@@ -132,7 +132,8 @@ def combo_attempts(attempts: DataFrame) -> DataFrame:
     """Combo answers: the equivalents entry of the request and its form/dosage rows.
 
     Output columns: landing columns, drug_id, drug_name, is_answer, has_errors,
-    err_msg, has_coupon, matched_key, matched_by, dead_reason and ``rows``
+    err_msg, has_coupon, matched_key, matched_by, equivalents_ok, equivalent_names (all
+    keys of the equivalents), dead_reason and ``rows``
     (array of drug_id, generic_status, form, dosage, qtys, form_pos, dosage_pos).
     A null coupon is a valid answer with no rows.
     """
@@ -154,6 +155,7 @@ def combo_attempts(attempts: DataFrame) -> DataFrame:
         detail.getField("display").alias("_display"),
         F.coalesce(is_json_object(eq_text), F.lit(False)).alias("_eq_ok"),
         F.from_json(eq_text, EQUIVALENTS).alias("_eq"),
+        F.json_object_keys(eq_text).alias("equivalent_names"),
     )
     by_name = F.expr(_ENTRY_BY.format(other="drug_name"))
     by_display = F.expr(_ENTRY_BY.format(other="_display"))
@@ -181,6 +183,7 @@ def combo_attempts(attempts: DataFrame) -> DataFrame:
         .when(F.col("_entry").isNotNull(), F.lit("display"))
         .alias("matched_by"),
         F.col("_eq_ok").alias("equivalents_ok"),
+        "equivalent_names",
         dead.alias("dead_reason"),
         F.when(F.col("has_coupon"), F.expr(_COMBO_ROWS)).alias("rows"),
     )

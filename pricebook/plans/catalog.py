@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.text import slugify, strip_html_tags
 from pricebook.operators import catalog as cat
+from pricebook.operators.equivalents import equivalent_names, group_equivalents
 from pricebook.operators.ordering import number_rows, seq_bucket
 from pricebook.operators.worklists import combo_work_list as combo_work
 from pricebook.operators.worklists import info_requests as info_request_vars
@@ -127,6 +128,11 @@ def lookup_ignore_case(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def group_equivalent_drugs(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Groups of equivalent drug names, such as a brand and its generics, one page each."""
+    return group_equivalents(equivalent_names(Landing(spark, landing_dir).combo_responses))
+
+
 def load_combos(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """combos (qtys as an array), combos_exploded and the combo dead letters."""
     out = out_dir or new_run_dir(spark, "load_combos")

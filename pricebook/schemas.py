@@ -104,6 +104,20 @@ INFO_DDL = (
     "description string, image_url string"
 )
 
+# Result files of crawls that wrote CSV, where their columns differ from the tables.
+COMBO_CSV = (
+    "concept_id bigint, drug_id bigint, drug_name string, generic_status string, form string, "
+    "dosage string, qtys string, form_pos int, dosage_pos int"
+)
+PRICE_CSV = (
+    "drug_id bigint, drug_name string, qty bigint, pharmacy_id string, pharmacy_name string, "
+    "type string, price string, result_pos int, offer_pos int"
+)
+ADJ_CSV = (
+    "drug_name string, drug_id bigint, qty bigint, pharmacy_id string, group_id string, "
+    "bin string, pcn string, type string"
+)
+
 # Offer types the price book keeps (case-sensitive).
 KEPT_OFFER_TYPES = ["COUPON", "CASH", "GOLD"]
 NO_PRICE_FOUND = "No Price Found"

@@ -74,7 +74,9 @@ def read_stage_csv(
 ) -> DataFrame:
     """Read a header CSV stage table with fixed types; a missing path is an error.
 
-    Columns are matched by header name, so a file may order them differently.
+    A file must hold the columns in the order of ``schema``; ``union_csv_directory``
+    reads files that order them differently. Fields may span lines, so Spark reads each
+    file in one task: keep large tables in many files.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"stage table not found: {path}")
@@ -84,6 +86,19 @@ def read_stage_csv(
     return df.select(*(columns or struct.fieldNames()))
 
 
+def read_mixed_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read a header CSV whose rows may have fewer fields than its header, all as text.
+
+    Missing and empty fields are null. ``odd_row`` holds the text of a row whose number of
+    fields differs from the header's, and is null on whole rows.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"stage table not found: {path}")
+    schema = ", ".join(f"`{c}` string" for c in [*columns, "odd_row"])
+    options = CSV_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "odd_row"}
+    return spark.read.options(**options).schema(schema).csv(path).select(*columns, "odd_row")
+
+
 def _header(spark: SparkSession, path: str) -> list[str]:
     """Column names from the first line of a CSV file, read on the driver without a job."""
     fs, hpath = _jvm_path(spark, path)
