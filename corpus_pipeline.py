@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, landing_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, landing_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Rows without an id cannot be told apart and stay.
+    Rows without an id, or that share one, cannot be told apart and stay.
     """
     found = simhash_near_duplicates(docs).where("component_id < doc_id").select(F.col("doc_id").alias("copy_id"))
     return docs.join(found, docs["doc_id"] == found["copy_id"], "left_anti")
