@@ -8,9 +8,11 @@ that landed twice are copies and count once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.jsontext import is_answer
@@ -56,3 +58,24 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give a function like ``materialize`` whose tables last as long as the ``with`` block.
+
+    For tables that nothing reads once the later tables of a job are written. They lie in
+    a new folder made here, which is removed at the end, also after a failure.
+    """
+    folder = new_run_dir(spark, job)
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        yield write
+    finally:
+        made_here = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made_here, True)

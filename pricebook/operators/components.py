@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.operators.answers import materialize
+from pricebook.operators.answers import materialize, scratch_tables
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,16 +22,17 @@ def components(links: DataFrame) -> DataFrame:
     links = links.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    links, before = materialize(links.distinct(), "components"), None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links
-        before = state
-        both = links.union(links.select("root", "node")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("node"), F.col("m").alias("root"))
-        larger = larger.distinct()
-        least = larger.groupBy("node").agg(F.min("root").alias("m"))
-        smaller = larger.join(least, "node").where("root != m").select(F.col("root").alias("node"), F.col("m").alias("root"))
-        links = materialize(smaller.union(least).distinct(), "components")
+    with scratch_tables(links.sparkSession, "component-passes") as write:
+        links, before = write(links.distinct(), "links"), None
+        while True:
+            state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+            if state == before or not state[0]:
+                return materialize(links, "components")
+            before = state
+            both = links.union(links.select("root", "node")).toDF("u", "v")
+            least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+            larger = both.where("v > u").join(least, "u").select(F.col("v").alias("node"), F.col("m").alias("root"))
+            larger = larger.distinct()
+            least = larger.groupBy("node").agg(F.min("root").alias("m"))
+            smaller = larger.join(least, "node").where("root != m").select(F.col("root").alias("node"), F.col("m").alias("root"))
+            links = write(smaller.union(least).distinct(), "links")

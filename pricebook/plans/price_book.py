@@ -121,21 +121,27 @@ def load_adjudication(spark: SparkSession, landing_dir: str, out_dir: str | None
     return _adjudicate_and_write(book, landing.adj_responses, out)
 
 
+def matched_coupons(book: DataFrame, adj_responses: DataFrame) -> DataFrame:
+    """COUPON rows with a pharmacy (``in_book``) next to the latest answer of their request, if any.
+
+    Dead letters of requests that the book lacks have a row too. The latest answers leave
+    their aggregation partitioned by request, so the join shuffles only the coupons.
+    """
+    coupons = pr.coupon_rows(book).where(F.col("pharmacy_id").isNotNull()).withColumn("in_book", F.lit(True))
+    latest = pr.latest_adj_answers(adj_responses, ["response_id", "dead_reason", "group_id", "bin", "pcn"])
+    return coupons.join(latest, pr.ADJ_KEY, "full_outer").where("in_book or dead_reason is not null")
+
+
 def _adjudicate_and_write(book: DataFrame, adj_responses: DataFrame, out: str) -> DataFrame:
-    latest = save_table(pr.latest_adj_answers(adj_responses), f"{out}/_latest_adj_answers")
-    save_table(
-        latest.where(F.col("dead_reason").isNotNull()).select(
-            F.lit("adj").alias("phase"), "response_id", *pr.ADJ_KEY,
-            F.col("dead_reason").alias("reason"),
-        ),
-        f"{out}/dead_letters",
+    matched = save_table(matched_coupons(book, adj_responses), f"{out}/_matched_coupons")
+    dead = matched.where("dead_reason is not null").select(
+        F.lit("adj").alias("phase"), "response_id", *pr.ADJ_KEY, F.col("dead_reason").alias("reason")
     )
-    coupons = pr.coupon_rows(book).where(F.col("pharmacy_id").isNotNull())
-    save_table(coupons.join(latest.select(*pr.ADJ_KEY), pr.ADJ_KEY, "left_anti"), f"{out}/pending")
-    codes = latest.where(F.col("dead_reason").isNull()).select(*pr.ADJ_KEY, "group_id", "bin", "pcn")
-    answered = coupons.join(codes, pr.ADJ_KEY, "inner").select(*ADJ_ROW_COLUMNS)
-    adj = pr.missing_pharmacy_codes(book).unionByName(answered)
-    return save_table(adj, f"{out}/adj")
+    save_table(dead.distinct(), f"{out}/dead_letters")
+    offer = [c for c in book.columns if c not in pr.ADJ_KEY]
+    save_table(matched.where("response_id is null").select(*pr.ADJ_KEY, *offer), f"{out}/pending")
+    answered = matched.where("in_book and response_id is not null and dead_reason is null").select(*ADJ_ROW_COLUMNS)
+    return save_table(pr.missing_pharmacy_codes(book).unionByName(answered), f"{out}/adj")
 
 
 def build_price_book(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
