@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook.functions.numbers import round_price as round_to_cents
@@ -358,42 +358,64 @@ def publish_coupon_cards(spark: SparkSession, landing_dir: str, out_dir: str | N
     )
 
 
+#: Answers of one request whose prices are compared in one group.
+ANSWERS_AT_ONCE = 1 << 12
+
+
+def lowest_offers(rows: Column) -> Column:
+    """The lowest price of each pharmacy and offer type within one answer's rows."""
+    offer = ("pharmacy_id", "type")
+    offers = F.sort_array(F.transform(F.filter(rows, lambda o: o["price"].isNotNull()), lambda o: F.struct(*[o[c].alias(c) for c in (*offer, "price")])))
+    # The offers are in an array of their own, so that they are sorted once and not for each of them.
+    return F.flatten(F.transform(F.array(offers), lambda some: F.filter(
+        some, lambda o, i: (i == 0) | ~F.struct(*[o[c] for c in offer]).eqNullSafe(F.struct(*[F.get(some, i - 1)[c] for c in offer]))
+    )))
+
+
 def track_price_history(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """From when to when each pharmacy offered each drug and quantity at which price.
 
     Each answer of a request states one price per pharmacy and offer type, its lowest.
     A period is a series of consecutive answers that state the same one; it ends with
     the request's next answer, also if that one states none, and is open without one.
-    Answers are numbered per request in day buckets, so a request priced very often
-    doesn't meet in one task.
+    Answers are numbered per request in day buckets, and periods are found among
+    ``ANSWERS_AT_ONCE`` of them at a time, so a request priced very often doesn't meet in
+    one task. Periods that reach the edge of such a group are then put together.
     """
     out = out_dir or new_run_dir(spark, "track_price_history")
     attempts = phase_attempts(Landing(spark, landing_dir).price_responses, "prices").where("is_answer")
-    answers = materialize(attempts.select("response_id", "fetched_at", *PRICE_KEY, "is_placeholder", "rows"), "priced")
+    offers = F.when(~F.col("is_placeholder"), lowest_offers(F.col("rows"))).alias("offers")
+    answers = materialize(attempts.select("response_id", "fetched_at", *PRICE_KEY, offers), "priced")
     day = F.floor(F.unix_seconds("fetched_at") / 86400)
     numbered = number_rows(answers.select("response_id", "fetched_at", *PRICE_KEY), PRICE_KEY,
                            [F.col("fetched_at"), F.col("response_id")], day, name="answer_no")
     numbered = materialize(numbered, "numbered-answers")
-    offer = [*PRICE_KEY, "pharmacy_id", "type"]
-    offers = answers.where("not is_placeholder").select("response_id", F.explode_outer("rows").alias("row"))
-    offers = offers.where("row is not null").groupBy("response_id", "row.pharmacy_id", "row.type").agg(
-        F.min("row.price").alias("price")
-    )
-    stated = offers.join(numbered, "response_id")
-    ranked = number_rows(stated, [*offer, "price"], [F.col("answer_no")], seq_bucket("answer_no"), name="same_no")
-    periods = ranked.groupBy(*offer, "price", F.col("answer_no") - F.col("same_no")).agg(
+    following = numbered.select(*PRICE_KEY, (F.col("answer_no") - 1).alias("answer_no"), F.col("fetched_at").alias("next_at"))
+    numbered = numbered.join(following, [*PRICE_KEY, "answer_no"], "left").select("response_id", "answer_no", "next_at")
+    # Offers are still one array for each answer here, so few bytes move.
+    stated = answers.where("size(offers) > 0").join(numbered, "response_id")
+    stated = stated.select("response_id", "fetched_at", "next_at", "answer_no", *PRICE_KEY, F.explode_outer("offers").alias("offer"))
+    stated = stated.select("*", "offer.*", seq_bucket("answer_no", ANSWERS_AT_ONCE).alias("group")).drop("offer")
+    price = [*PRICE_KEY, "pharmacy_id", "type", "price"]
+    same_no = F.row_number().over(Window.partitionBy(*price, "group").orderBy("answer_no"))
+    periods = stated.withColumn("series", F.col("answer_no") - same_no).groupBy(*price, "group", "series").agg(
         F.min_by("response_id", "answer_no").alias("response_id"),
         F.min("fetched_at").alias("valid_from"),
-        (F.max("answer_no") + 1).alias("answer_no"),
+        F.max_by("next_at", "answer_no").alias("valid_to"),
         F.count("*").alias("n_answers"),
+        F.min("answer_no").alias("answer_no"),
     )
-    following = numbered.select(*PRICE_KEY, "answer_no", F.col("fetched_at").alias("valid_to"))
-    return save_table(
-        periods.join(following, [*PRICE_KEY, "answer_no"], "left").select(
-            *offer, "price", "response_id", "valid_from", "valid_to", "n_answers"
-        ),
-        f"{out}/price_history",
+    at_edge = (F.col("answer_no") % ANSWERS_AT_ONCE == 0) | ((F.col("answer_no") + F.col("n_answers")) % ANSWERS_AT_ONCE == 0)
+    periods = periods.withColumn("alone", F.when(~at_edge, F.col("answer_no")))
+    counted = F.sum("n_answers").over(Window.partitionBy(*price, "alone").orderBy("answer_no"))
+    # Along periods without a gap, the first answer's number grows by the answers counted before it.
+    periods = periods.withColumn("series", F.col("answer_no") + F.col("n_answers") - counted).groupBy(*price, "alone", "series").agg(
+        F.min_by("response_id", "answer_no").alias("response_id"),
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "answer_no").alias("valid_to"),
+        F.sum("n_answers").alias("n_answers"),
     )
+    return save_table(periods.select(*price, "response_id", "valid_from", "valid_to", "n_answers"), f"{out}/price_history")
 
 
 def cheapest_refills(spark: SparkSession, landing_dir: str) -> DataFrame:
