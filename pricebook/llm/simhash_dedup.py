@@ -18,8 +18,8 @@ from pricebook.operators.components import components
 SEED = 42
 #: Fingerprints of one bucket that a task compares at once; larger buckets are split.
 SLICE_ROWS = 20_000
-#: Pairs of trie nodes that are held in memory at once.
-FRONTIER = 1 << 20
+#: Pairs of trie nodes that go down a level at once.
+FRONTIER = 1 << 16
 
 
 def bit_counts(text: bytes, shingle: int) -> np.ndarray:
@@ -130,6 +130,32 @@ def joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             labels = shorter
 
 
+def bucket_links(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that span the components of each bucket; a bucket's rows are all in ``batches``.
+
+    Tries are joined for about ``SLICE_ROWS`` rows of whole buckets at a time, so the memory
+    they take does not grow with the number of buckets.
+    """
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    column = {name: table.column(name).to_numpy() for name in table.column_names}
+    value = column["fingerprint"].view(np.uint64)
+    order = np.lexsort((value, column["side"], column["q"], column["p"], column["value"], column["block"]))
+    value, side, first = value[order], column["side"][order], column["first"][order]
+    begins = np.ones(len(order), bool)
+    begins[1:] = np.any([np.diff(column[k][order]) != 0 for k in ("block", "value", "p", "q")], axis=0)
+    groups, begins = np.cumsum(begins), np.flatnonzero(begins)
+    cuts = begins[np.diff(begins // SLICE_ROWS, prepend=-1) > 0]
+    for lo, hi in zip(cuts, np.append(cuts[1:], len(order))):
+        labels = np.arange(hi - lo)
+        for a, b in close_pairs(value[lo:hi], groups[lo:hi], side[lo:hi], distance):
+            labels = joined(labels, a, b)
+        linked = np.flatnonzero(labels != np.arange(hi - lo))
+        yield pa.RecordBatch.from_arrays([pa.array(first[lo + linked]), pa.array(first[lo + labels[linked]])], ["a", "b"])
+
+
 def near_duplicates(prints: DataFrame, distance: int = 4) -> DataFrame:
     """Add ``component_id`` to (doc_id, fingerprint): the smallest doc_id that links can reach.
 
@@ -162,23 +188,7 @@ def near_duplicates(prints: DataFrame, distance: int = 4) -> DataFrame:
         .repartition("block", "value", "p", "q")
     )
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        column = {name: table.column(name).to_numpy() for name in table.column_names}
-        value = column["fingerprint"].view(np.uint64)
-        order = np.lexsort((value, column["side"], column["q"], column["p"], column["value"], column["block"]))
-        keys = np.stack([column[k][order] for k in ("block", "value", "p", "q")])
-        groups = np.concatenate([[0], np.cumsum((np.diff(keys, axis=1) != 0).any(axis=0))])
-        labels = np.arange(len(order))
-        for a, b in close_pairs(value[order], groups, column["side"][order], distance):
-            labels = joined(labels, a, b)
-        first, linked = column["first"][order], np.flatnonzero(labels != np.arange(len(order)))
-        yield pa.RecordBatch.from_arrays([pa.array(first[linked]), pa.array(first[labels[linked]])], ["a", "b"])
-
-    roots = components(dealt.mapInArrow(run, "a bigint, b bigint"))
+    roots = components(dealt.mapInArrow(lambda batches: bucket_links(batches, distance), "a bigint, b bigint"))
     nodes = nodes.join(roots, nodes["first"] == roots["node"], "left").select(
         F.col("fingerprint").alias("print"), F.coalesce("root", "first").alias("component_id")
     )

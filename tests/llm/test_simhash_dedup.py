@@ -1,8 +1,10 @@
 """SimHash groups against a brute-force version over all pairs."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from pricebook.llm import simhash_dedup, textarrays
@@ -74,3 +76,17 @@ def test_long_text_in_parts(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert simhash_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_memory_of_joined_tries():
+    """Many buckets in one task take little more memory than their rows."""
+    rng = np.random.default_rng(6)
+    n = 300_000
+    prints = rng.integers(0, 2**63, n)
+    columns = {"fingerprint": prints, "first": np.arange(n), "block": np.zeros(n, np.int32), "value": prints >> 55}
+    columns |= {k: np.zeros(n, np.int32) for k in ("p", "q", "side")}
+    tracemalloc.start()
+    links = sum(b.num_rows for b in simhash_dedup.bucket_links(pa.table(columns).to_batches(), 4))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links < n and peak < 100e6
