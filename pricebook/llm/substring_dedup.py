@@ -267,7 +267,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     last on all their words, each with the first document that holds them. So an exact
     repeat is always found, also where it includes a line that many documents have.
     An edited repeat is found if one of its smallest shingles has unchanged words around
-    it. Words are lower-cased alphanumeric runs. Null ids and texts take no part, and
+    it and the first document with these words holds the passage too. If that document
+    has only the words, an edited repeat of a later document can be missed. Words are lower-cased alphanumeric runs. Null ids and texts take no part, and
     rows that repeat a doc_id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null and text is not null")
