@@ -3,7 +3,8 @@
 All passages of a text whose smallest shingle hash stands at the same place form one
 compact window: a node of the Cartesian tree over the text's shingle hashes. Passages
 that repeat elsewhere share that smallest shingle, so windows are joined on it and the
-words around it, and the passages are then compared word by word.
+words around it, and compared word by word with the first document that has these words.
+Passages that this one lacks are joined on all their words, and on all but an edited one.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebook.llm.textarrays import Words, mixed, run_hashes, slices
+from pricebook.llm.textarrays import Words, mixed, run_hashes, slices, span_hasher
 from pricebook.operators.answers import materialize, scratch_tables
 
 SHINGLE = 5
@@ -27,8 +28,14 @@ SPAN = PASSAGE - SHINGLE + 1
 #: Words before a smallest shingle that a passage containing it can reach, and all words in reach.
 REACH = PASSAGE - SHINGLE
 AROUND = 2 * REACH + SHINGLE
-#: Lengths of exact runs on which windows are joined, shortest first.
-JOINED_RUNS = (14, 27, PASSAGE)
+#: Length of the exact runs on which windows are joined.
+JOINED_RUN = 14
+#: Where the edit of a passage can be, as ranges of words from wide to narrow. At an end up to
+#: ``SHINGLE`` words may differ, since that costs no more shingles than one word inside.
+HALVES = [(0, PASSAGE // 2), (PASSAGE // 2, PASSAGE)]
+ENDS = [(0, SHINGLE), (PASSAGE - SHINGLE, PASSAGE)]
+PARTS = [(5, 15), (15, 25), (25, 35), (35, 45)]
+SINGLE_WORDS = [(k, k + 1) for k in range(SHINGLE, PASSAGE - SHINGLE)]
 
 
 def sliding(values: np.ndarray, length: int, pick) -> np.ndarray:
@@ -77,7 +84,7 @@ def run_offsets(length: int) -> list[int]:
 
 def window_keys(docs: DataFrame) -> DataFrame:
     """Return (key, doc_id, place) for the runs of words around each compact window's smallest shingle."""
-    length = JOINED_RUNS[0]
+    length = JOINED_RUN
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -106,15 +113,18 @@ def window_keys(docs: DataFrame) -> DataFrame:
 
 
 def linked_to_first(keys: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Add ``source_id``, the smallest doc_id with the same key, to keys that several documents share."""
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    """Add ``source_id``, the smallest doc_id with the same key, to keys that several documents share.
+
+    ``others`` tells whether the key has more rows than one of the source and one to compare with it.
+    """
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), (F.count("*") > 2).alias("others"))
     # Written first: the join then needs no task to see all rows of a frequent key, and Spark can split them.
     return keys.join(write(shared.where("source_id < last").drop("last"), "repeat-keys"), "key")
 
 
 def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Fetch the words within reach of each place as codes of two bytes; zero lies outside the text."""
-    asked = places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("place", "source_id")).alias("asked"))
+    asked = places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("place", "source_id", "others")).alias("asked"))
     joined = docs.join(asked, docs["doc_id"] == asked["id"]).select("doc_id", "text", "asked")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +149,12 @@ def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
                         batch.column("doc_id").take(pa.array(row[some])),
                         pa.array(place[some]),
                         pa.array(list(map(bytes, around)), pa.binary()),
+                        asked.field("others")[some],
                     ],
-                    ["source_id", "key", "doc_id", "place", "around"],
+                    ["source_id", "key", "doc_id", "place", "around", "others"],
                 )
 
-    return joined.mapInArrow(run, "source_id bigint, key bigint, doc_id bigint, place int, around binary")
+    return joined.mapInArrow(run, "source_id bigint, key bigint, doc_id bigint, place int, around binary, others boolean")
 
 
 def as_words(column: pa.Array) -> np.ndarray:
@@ -186,21 +197,21 @@ def shingle_codes(words: np.ndarray) -> np.ndarray:
     for k in range(SHINGLE):
         part = words[:, k : k + count]
         codes, inside = codes * np.uint64(0x9E3779B97F4A7C15) + part, inside & (part > 0)
-    return np.where(inside, mixed(codes) | np.uint64(1), np.uint64(0))
+    return np.where(inside, mixed(codes) | np.uint64(1), np.uint64(0)).astype(np.uint32)
 
 
-def compared(windows: DataFrame, next_run: int, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def compared(windows: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Compare each window with its source's first window of the same key.
 
-    Returns the passage found, if any, and ``runs``: key and start of the runs of
-    ``next_run`` words by which passages that the source's window lacks can be found in
-    other windows. The source's further windows take part, since they can hold such
-    passages first.
+    Returns the passage found, if any, and ``open``: a bit for each of the passages around
+    the shingle, the leftmost first, that is set if the source's window does not hold it
+    word by word. No bit is set if there is no other window to find them in. The source's
+    further windows take part, since they can hold such passages first.
     """
     source = windows.where("doc_id = source_id").groupBy("source_id", "key").agg(F.min(F.struct("place", "around")).alias("source"))
     source = write(source, "sources")  # so that Spark can split the windows of a frequent key
     pairs = windows.join(source, ["source_id", "key"]).where("doc_id != source_id or place != source.place")
-    pairs = pairs.select("doc_id", "place", "around", "source_id", F.col("source.around").alias("source_around"))
+    pairs = pairs.select("doc_id", "place", "around", "others", "source_id", F.col("source.around").alias("source_around"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,11 +220,6 @@ def compared(windows: DataFrame, next_run: int, write: Callable[[DataFrame, str]
             start, end = np.zeros((2, len(words)), np.int64)
             later = np.flatnonzero(batch.column("doc_id").to_numpy() != batch.column("source_id").to_numpy())
             start[later], end[later] = common_passage(words[later], other[later])
-            row, offset, key = open_runs(words, other, next_run)
-            runs = pa.StructArray.from_arrays([pa.array(key), pa.array((place[row] + offset).astype(np.int32))], ["key", "start"])
-            at = np.searchsorted(row, np.arange(len(words) + 1)).astype(np.int32)
-            needed = (np.diff(at) > 0) & (next_run < PASSAGE)
-            around = pa.compute.if_else(pa.array(needed), batch.column("around"), pa.scalar(None, pa.binary()))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -221,36 +227,161 @@ def compared(windows: DataFrame, next_run: int, write: Callable[[DataFrame, str]
                     pa.array(np.where(end > 0, place + start - REACH, 0).astype(np.int32)),
                     pa.array(np.where(end > 0, place + end - REACH, 0).astype(np.int32)),
                     batch.column("source_id"),
-                    pa.ListArray.from_arrays(pa.array(at), runs),
-                    around,
+                    pa.array(np.where(batch.column("others").to_numpy(zero_copy_only=False), open_passages(words, other), 0)),
                 ],
-                ["doc_id", "place", "start", "end", "source_id", "runs", "around"],
+                ["doc_id", "place", "start", "end", "source_id", "open"],
             )
 
-    return pairs.mapInArrow(
-        run, "doc_id bigint, place int, start int, end int, source_id bigint, runs array<struct<key: bigint, start: int>>, around binary"
-    )
+    return pairs.mapInArrow(run, "doc_id bigint, place int, start int, end int, source_id bigint, open bigint")
 
 
-def open_runs(own: np.ndarray, other: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start relative to the shingle, and key of runs of ``length`` words, in the order of rows.
-
-    A passage of ``PASSAGE`` words around the shingle is open if the other window does not
-    hold it. Every open passage contains a run whole, and two windows that have the
-    passage in common, and were compared with the same one, have that run in common.
-    """
+def open_passages(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Bits of the passages around the shingle that the other window does not hold word by word."""
     passage = np.arange(-REACH, 1)
     inside, shared = (
         (passage >= -left[:, None]) & (passage + PASSAGE <= right[:, None]) for left, right in (extent(own > 0), extent((own == other) & (own > 0)))
     )
-    still_open = inside & ~shared
-    offsets = np.array(run_offsets(length))
-    holds = (passage[:, None] <= offsets) & (offsets + length <= passage[:, None] + PASSAGE)
-    row, k = np.nonzero(still_open.astype(np.float32) @ holds.astype(np.float32))
-    needed, at = np.unique(row, return_inverse=True)
-    codes = sliding(mixed(own[needed].ravel().astype(np.uint64)), length, lambda a, b: mixed(a * np.uint64(0x9E3779B97F4A7C15) + b))
-    keys = codes[at * AROUND + REACH + offsets[k]]
-    return row, offsets[k], keys.view(np.int64)
+    return (inside & ~shared) @ (np.int64(1) << np.arange(REACH + 1))
+
+
+def open_stretches(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Cut the stretches out of texts that consist of open passages.
+
+    ``first`` is the place of a stretch in its text, ``words`` has a code of two bytes for
+    each word and ``open`` a byte that tells whether an open passage starts there.
+    """
+    asked = windows.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("place", "open")).alias("asked"))
+    joined = docs.join(asked, docs["doc_id"] == asked["id"]).select("doc_id", "text", "asked")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, asked = Words(batch.column("text")), batch.column("asked")
+            codes = (mixed(words.hashes, 9) >> np.uint64(48)).astype("<u2") | 1
+            row = pa.compute.list_parent_indices(asked).to_numpy()
+            place, bits = (asked.flatten().field(name).to_numpy() for name in ("place", "open"))
+            starts = np.zeros(len(codes), bool)
+            for k in range(REACH + 1):
+                some = np.flatnonzero(bits >> k & 1)
+                at = words.first[row[some]] + place[some] - REACH + k
+                # Rows that share a doc_id can be of different lengths.
+                starts[at[at + PASSAGE <= words.first[row[some] + 1]]] = True
+            at = np.flatnonzero(starts)
+            apart = np.ones(len(at) + 1, bool)
+            apart[1:-1] = (np.diff(at) > PASSAGE) | (np.diff(words.rows[at]) > 0)
+            begin, end = at[apart[:-1]], at[apart[1:]] + PASSAGE
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(pa.array(words.rows[begin])),
+                    pa.array((begin - words.first[words.rows[begin]]).astype(np.int32)),
+                    pa.array([codes[i:j].tobytes() for i, j in zip(begin, end)], pa.binary()),
+                    pa.array([starts[i:j].tobytes() for i, j in zip(begin, end)], pa.binary()),
+                ],
+                ["doc_id", "first", "words", "open"],
+            )
+
+    return joined.mapInArrow(run, "doc_id bigint, first int, words binary, open binary")
+
+
+def stretch_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The word codes of all stretches, one after the other, and where each stretch begins."""
+    words = batch.column("words").to_pylist()
+    return np.frombuffer(b"".join(words), "<u2"), np.cumsum([0, *(len(w) // 2 for w in words)])
+
+
+def passage_halves(stretches: DataFrame) -> DataFrame:
+    """Return a row for each open passage, with a hash of its first and of its last words."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "words"):
+            words, begin = stretch_words(batch)
+            at = np.flatnonzero(np.frombuffer(b"".join(batch.column("open").to_pylist()), bool))
+            row = np.searchsorted(begin, at, side="right") - 1
+            middle, hashes = at + PASSAGE // 2, span_hasher(words)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(hashes(at, middle).view(np.int64)),
+                    pa.array(hashes(middle, at + PASSAGE).view(np.int64)),
+                    batch.column("doc_id").take(pa.array(row)),
+                    batch.column("first").take(pa.array(row)),
+                    pa.array((at - begin[row]).astype(np.int32)),
+                ],
+                ["head", "tail", "doc_id", "first", "at"],
+            )
+
+    return stretches.mapInArrow(run, "head bigint, tail bigint, doc_id bigint, first int, at int")
+
+
+def edited_keys(stretches: DataFrame, passages: DataFrame, known: list[tuple[int, int]], ranges: list[tuple[int, int]]) -> DataFrame:
+    """Return keys of passages that leave out the words where an edit can be.
+
+    The edit of a passage is in the range of ``known`` that begins at ``low``; there is a key
+    for each of ``ranges`` within it. Two passages that differ by a word changed, added or
+    left out have a key in common for the range around it. To allow for the word that
+    only one of them has, a key covers one word less than a passage: with the edit
+    (``extra`` = 1) it spans the whole passage, without it all but the word at the far end.
+    """
+    asked = passages.groupBy(F.col("doc_id").alias("id"), F.col("first").alias("id_first"))
+    asked = asked.agg(F.collect_set(F.struct("at", "low")).alias("asked"))
+    joined = stretches.join(asked, (F.col("doc_id") == F.col("id")) & (F.col("first") == F.col("id_first")))
+    parts = [(start, low, high) for start, end in known for low, high in ranges if start <= low and high <= end]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "words"):
+            words, begin = stretch_words(batch)
+            asked = batch.column("asked")
+            row = pa.compute.list_parent_indices(asked).to_numpy()
+            at, within = (asked.flatten().field(name).to_numpy() for name in ("at", "low"))
+            # Rows that share a doc_id can have stretches of different lengths.
+            fits = begin[row] + at + PASSAGE <= begin[row + 1]
+            row, at, within = row[fits], at[fits], within[fits]
+            hashes = span_hasher(words)
+            for part_of, low, high in parts:
+                some = np.flatnonzero(within == part_of)
+                for extra in (0, 1) if low > 0 and high < PASSAGE else (1,):
+                    # The longer unchanged half lies at the same end in both passages.
+                    start = begin[row[some]] + at[some] + (1 - extra if low < PASSAGE // 2 else 0)
+                    end = start + PASSAGE - 1 + extra
+                    left = hashes(start, start + low)
+                    right = hashes(end - (PASSAGE - high), end)
+                    place = batch.column("first").to_numpy()[row[some]] - begin[row[some]]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(mixed(left * np.uint64(0x9E3779B97F4A7C15) + right, low * PASSAGE + high).view(np.int64)),
+                            batch.column("doc_id").take(pa.array(row[some])),
+                            batch.column("first").take(pa.array(row[some])),
+                            pa.array(at[some]),
+                            pa.array(np.full(len(some), low, np.int32)),
+                            pa.array((place + (start if low else end - PASSAGE + high)).astype(np.int32)),
+                            pa.array((place + (end if high < PASSAGE else start + low)).astype(np.int32)),
+                        ],
+                        ["key", "doc_id", "first", "at", "low", "start", "end"],
+                    )
+
+    return joined.mapInArrow(run, "key bigint, doc_id bigint, first int, at int, low int, start int, end int")
+
+
+def joined_passages(stretches: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Find open passages that an earlier document has too, as they are or with one edit.
+
+    Passages are joined on all their words, each with the first document that has them.
+    Of equal passages only the first goes on. It is joined on all words but those in the
+    half with the edit, then a tenth or fifth, then the edited word, so that few passages
+    need a key for each word. Each document with the last key has the passage but for the
+    edit, so the first of them will do, however many there are.
+    """
+    passages = passage_halves(stretches)
+    firsts = passages.groupBy("head", "tail").agg(F.min(F.struct("doc_id", "first", "at")).alias("held"), F.max("doc_id").alias("last"))
+    firsts = write(firsts, "first-passages")
+    repeated = firsts.where("held.doc_id < last").select("head", "tail", F.col("held.doc_id").alias("source_id"))
+    start = F.col("first") + F.col("at")
+    exact = passages.join(repeated, ["head", "tail"]).select("doc_id", start.alias("start"), (start + PASSAGE).alias("end"), "source_id")
+    halves = F.array(*(F.struct(F.col(name).alias("key"), F.lit(low).alias("low")) for name, (low, _) in zip(("tail", "head"), HALVES)))
+    near = linked_to_first(firsts.select("held.*", F.inline(halves)), write)
+    near = write(linked_to_first(edited_keys(stretches, near, HALVES, ENDS + PARTS), write), "edited-parts")
+    ends = F.col("low").isin([low for low, _ in ENDS])
+    edited = linked_to_first(edited_keys(stretches, near.where(~ends), PARTS, SINGLE_WORDS), write)
+    found = exact.union(near.where(ends).select(exact.columns)).union(edited.select(exact.columns))
+    return found.where("doc_id != source_id")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -263,31 +394,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Windows with a key in common are each compared with one window of the first document,
     never with each other, so a passage in a third of all documents costs one comparison
-    per document. Passages that this one window lacks are joined again on longer runs, at
-    last on all their words, each with the first document that holds them. So an exact
-    repeat is always found, also where it includes a line that many documents have.
-    An edited repeat is found if one of its smallest shingles has unchanged words around
-    it and the first document with these words holds the passage too. If that document
-    has only the words, an edited repeat of a later document can be missed. Words are lower-cased alphanumeric runs. Null ids and texts take no part, and
-    rows that repeat a doc_id count as one document.
+    per document. Passages that this one window lacks are joined on all their words, then
+    on all but one, each with the first document that holds them. So an exact repeat is
+    always found, also where it includes a line that many documents have. An edited repeat
+    is found if one of its smallest shingles has unchanged words around it, whatever other
+    documents have these words too. Words are lower-cased alphanumeric runs. Null ids and
+    texts take no part, and rows that repeat a doc_id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null and text is not null")
-    found = None
     with scratch_tables(docs.sparkSession, "repeat-windows") as write:
-        windows = write(surroundings(docs, linked_to_first(window_keys(docs), write)), "windows")
-        for next_run in JOINED_RUNS[1:]:
-            result = materialize(compared(windows, next_run, write), "repeat-passages")
-            passages = result.where("end > 0").select("doc_id", "start", "end", "source_id")
-            found = passages if found is None else found.union(passages)
-            rest = result.select("doc_id", "place", "around", F.explode("runs").alias("run"))
-            if next_run < PASSAGE:
-                windows = linked_to_first(rest.select("doc_id", "place", "around", "run.key"), write)
-    whole = linked_to_first(rest.select("doc_id", "run.start", "run.key").distinct(), materialize).where("doc_id != source_id")
-    found = found.union(whole.select("doc_id", "start", (F.col("start") + PASSAGE).alias("end"), "source_id"))
+        with scratch_tables(docs.sparkSession, "repeat-windows") as write_first:
+            windows = write_first(surroundings(docs, linked_to_first(window_keys(docs), write_first)), "windows")
+            result = write(compared(windows, write_first), "compared")
+        stretches = write(open_stretches(docs, result.where("open != 0")), "stretches")
+        found = result.where("end > 0").select("doc_id", "start", "end", "source_id")
+        found = materialize(found.union(joined_passages(stretches, write)).distinct(), "repeat-passages")
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     island = F.sum(F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)).over(order)
-    merged = found.distinct().withColumn("reached", reached).withColumn("island", island).groupBy("doc_id", "island")
+    merged = found.withColumn("reached", reached).withColumn("island", island).groupBy("doc_id", "island")
     return merged.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id")).drop("island")
 
 

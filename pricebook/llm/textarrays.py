@@ -8,7 +8,7 @@ matching and sorting words needs no Python object per word.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -119,12 +119,20 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``values[start:end]`` for each span; it depends on the content alone."""
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that gives a 64-bit hash of ``values[start:end]`` for each span.
+
+    The hash depends on the content alone.
+    """
     up, down = _powers(max(20, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``values[start:end]`` for each span; it depends on the content alone."""
+    return span_hasher(values)(starts, ends)
 
 
 def mixed(hashes: np.ndarray, seed: int = 0) -> np.ndarray:

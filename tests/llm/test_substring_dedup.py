@@ -85,6 +85,20 @@ def test_edited_passages(spark):
     assert got <= {(i, i + 1) for i in range(0, 200, 2)} and len(got) >= 95
 
 
+def test_edited_passages_of_known_lines(spark):
+    """Still earlier documents hold the lines before and after the edit, but not the passage."""
+    rng = random.Random(13)
+    docs, expected = [], set()
+    for i in range(0, 1200, 4):
+        p, at = make(rng, 50), rng.randrange(50)
+        edited = p[:at] + [["edited"], [], ["edited", p[at]]][i // 4 % 3] + p[at + 1 :]
+        docs += [(i, make(rng, 9) + p[:at] + make(rng, 60) + p[at + 1 :] + make(rng, 9))]
+        docs += [(i + 1, make(rng, 60) + p + make(rng, 60)), (i + 2, make(rng, 60) + edited + make(rng, 60))]
+        expected.add(i + 2)
+    got = {r.doc_id for r in repeated_passages(frame(spark, [(i, " ".join(words)) for i, words in docs])).collect()}
+    assert len(got & expected) >= 290
+
+
 def test_cut(spark):
     rng = random.Random(10)
     p, a, b = (" ".join(make(rng, n)) for n in (60, 20, 20))
